@@ -29,6 +29,7 @@ from decimal import Decimal
 from fractions import Fraction
 import math
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -176,14 +177,20 @@ def mine_itemsets(
     max_size: int | None = None,
     store: LevelStore | None = None,
     stop_after: int | None = None,
-) -> DataFrame:
+    max_total: int | None = None,
+) -> DataFrame | None:
     """Every non-empty itemset held by at least ``min_support`` baskets, per group.
 
     ``group_cols`` mine independent partitions of the baskets at once (chunks,
     states, months): support is counted within each group. ``max_size`` stops
     after that itemset size. ``store`` keeps each finished level; with
     ``stop_after`` the run stops after that many levels, as an interrupted run
-    would, and a later call with the same store resumes it.
+    would, and a later call with the same store resumes it. With
+    ``max_total`` the run gives up and returns ``None`` as soon as more than
+    that many itemsets have been found.
+
+    Per level there are two jobs: the level's counts (kept, small) and the
+    next occurrence table, written to reliable storage.
     """
     check_support(min_support)
     spark = pairs.sparkSession
@@ -192,7 +199,8 @@ def mine_itemsets(
     group_fields = [f for f in pairs.schema.fields if f.name in g]
 
     levels: list[DataFrame] = []
-    start = 1
+    total = 0
+    level = 1
     occ = items_at = None
     if store is not None and store.finished_levels() > 0:
         done = store.finished_levels()
@@ -200,62 +208,48 @@ def mine_itemsets(
         if store.is_complete():
             return _union_levels(spark, levels, group_fields)
         occ, items_at = store.occurrences(done)
-        start = done + 1
-
-    if start == 1:
-        occ1 = materialize(basket_pairs(pairs, basket_cols, item_col, g))
-        first = occ1.groupBy(*g, ITEM).agg(F.count(F.lit(1)).alias(SUPPORT)).where(F.col(SUPPORT) >= min_support)
-        level1 = first.select(*g, F.array(ITEM).alias(ITEMSET), F.lit(1).alias(SIZE), SUPPORT)
-        level1 = _cut(level1, store, None)
-        items_at = occ1.join(level1.select(*g, F.col(ITEMSET)[0].alias(ITEM)), [*g, ITEM], "left_semi")
-        items_at = _cut(items_at, None, None)
-        occ = items_at.select(*keys, F.array(ITEM).alias(ITEMSET), F.col(ITEM).alias(TAIL))
-        empty = level1.isEmpty()
-        if store is not None:
-            store.save(1, level1, occ, items_at, last=empty)
-            level1 = store.frequent(1)
-            if not empty:
-                occ, items_at = store.occurrences(1)
-        levels.append(level1)
-        if empty:
-            return _union_levels(spark, levels, group_fields)
-        start = 2
-        if stop_after is not None and stop_after <= 1:
-            return _union_levels(spark, levels, group_fields)
+        level = done + 1
+        total = sum(n for _, n, _ in store.manifest())
 
-    level = start
     while max_size is None or level <= max_size:
-        ext = _extend(occ, items_at, keys)
-        found = _count_level(ext, g, level, min_support)
-        if store is None:
-            found = materialize(found)
+        if level == 1:
+            base = materialize(basket_pairs(pairs, basket_cols, item_col, g))
+            counted = base.groupBy(*g, ITEM).agg(F.count(F.lit(1)).alias(SUPPORT))
+            found = counted.where(F.col(SUPPORT) >= min_support).select(
+                *g, F.array(ITEM).alias(ITEMSET), F.lit(1).alias(SIZE), SUPPORT
+            )
+            ext = None
         else:
-            found = materialize(found)
-        empty = found.isEmpty()
-        if not empty:
-            occ = ext.join(found.select(*g, ITEMSET), [*g, ITEMSET], "left_semi")
-            items_at = items_at.join(_items_of(found, g), [*g, ITEM], "left_semi")
-            if store is None:
-                occ = materialize(occ)
-                items_at = materialize(items_at)
+            ext = _extend(occ, items_at, keys)
+            found = _count_level(ext, g, level, min_support)
+        found = found.persist(StorageLevel.MEMORY_AND_DISK)
+        n_found = found.count()
+        last = n_found == 0
+        if not last:
+            if level == 1:
+                items_at = base.join(found.select(*g, F.col(ITEMSET)[0].alias(ITEM)), [*g, ITEM], "left_semi")
+                occ = materialize(items_at.select(*keys, F.array(ITEM).alias(ITEMSET), F.col(ITEM).alias(TAIL)))
+            else:
+                occ = materialize(ext.join(found.select(*g, ITEMSET), [*g, ITEMSET], "left_semi"))
+                items_at = items_at.join(_items_of(found, g), [*g, ITEM], "left_semi")
         if store is not None:
-            store.save(level, found, occ, items_at, last=empty)
+            store.save(level, found, occ, items_at, last=last)
+            found.unpersist()
             found = store.frequent(level)
-            if not empty:
+            if not last:
                 occ, items_at = store.occurrences(level)
-        if empty:
+        if last:
             break
         levels.append(found)
+        total += n_found
+        if max_total is not None and total > max_total:
+            return None
         if stop_after is not None and level >= stop_after:
             break
         level += 1
     return _union_levels(spark, levels, group_fields)
 
 
-def _cut(df: DataFrame, store: LevelStore | None, name: str | None) -> DataFrame:
-    return materialize(df)
-
-
 def _union_levels(spark: SparkSession, levels: list[DataFrame], group_fields) -> DataFrame:
     out = _empty_itemsets(spark, group_fields)
     cols = [f.name for f in group_fields] + [ITEMSET, SIZE, SUPPORT]
@@ -271,18 +265,17 @@ def _union_levels(spark: SparkSession, levels: list[DataFrame], group_fields) ->
 # --------------------------------------------------------------------------------------------
 
 
-def count_support(
+def match_itemsets(
     pairs: DataFrame,
     candidates: DataFrame,
     *,
     basket_cols: Sequence[str] = ("user_id",),
     item_col: str = "business_id",
     group_cols: Sequence[str] = (),
-    min_support: int = 1,
 ) -> DataFrame:
-    """Exact number of baskets holding each candidate (only candidates held by at least one).
+    """Containment join: one ``(*group_cols, *basket_cols, itemset)`` row per basket and candidate it holds.
 
-    Candidates are de-duplicated and their items sorted. Counting walks the
+    Candidates are de-duplicated and their items sorted. The join walks the
     candidates' prefixes level by level with the same occurrence joins as the
     miner, so containment is decided by equi-joins on the basket key, never by
     comparing every basket with every candidate.
@@ -290,21 +283,20 @@ def count_support(
     spark = pairs.sparkSession
     g = list(group_cols)
     keys = g + list(basket_cols)
-    group_fields = [f for f in pairs.schema.fields if f.name in g]
     cands = candidates.select(*g, F.array_sort(F.array_distinct(F.col(ITEMSET))).alias(ITEMSET))
     cands = materialize(cands.where(F.size(ITEMSET) > 0).dropDuplicates())
     top = cands.agg(F.max(F.size(ITEMSET))).first()[0]
+    occ1 = basket_pairs(pairs, basket_cols, item_col, g)
     if top is None:
-        return _empty_itemsets(spark, group_fields)
-    occ1 = materialize(basket_pairs(pairs, basket_cols, item_col, g))
+        return occ1.select(*keys, F.array(ITEM).alias(ITEMSET)).limit(0)
+    occ1 = materialize(occ1)
     firsts = cands.select(*g, F.col(ITEMSET)[0].alias(ITEM)).distinct()
     at = occ1.join(firsts, [*g, ITEM], "left_semi")
     occ = materialize(at.select(*keys, F.array(ITEM).alias(ITEMSET), F.col(ITEM).alias(TAIL)))
-    results = []
+    matched = []
     for k in range(1, top + 1):
-        counted = _count_level(occ, g, k, min_support)
-        counted = counted.join(cands.where(F.size(ITEMSET) == k), [*g, ITEMSET], "left_semi")
-        results.append(materialize(counted))
+        hit = occ.select(*keys, ITEMSET).join(cands.where(F.size(ITEMSET) == k), [*g, ITEMSET], "left_semi")
+        matched.append(hit)
         if k == top:
             break
         prefixes = cands.where(F.size(ITEMSET) > k).select(*g, F.slice(ITEMSET, 1, k + 1).alias(ITEMSET)).distinct()
@@ -315,7 +307,32 @@ def count_support(
         occ = materialize(ext.join(prefixes, [*g, ITEMSET], "left_semi"))
         if occ.isEmpty():
             break
-    return _union_levels(spark, results, group_fields)
+    out = matched[0]
+    for more in matched[1:]:
+        out = out.unionByName(more)
+    return out.select(*keys, ITEMSET)
+
+
+def count_support(
+    pairs: DataFrame,
+    candidates: DataFrame,
+    *,
+    basket_cols: Sequence[str] = ("user_id",),
+    item_col: str = "business_id",
+    group_cols: Sequence[str] = (),
+    min_support: int = 1,
+) -> DataFrame:
+    """Second pass: exact number of baskets holding each candidate, for candidates held by at least one.
+
+    The containment rows of ``match_itemsets`` are counted with a grouped
+    aggregate whose map-side partial counts absorb a hot itemset.
+    """
+    g = list(group_cols)
+    hits = match_itemsets(pairs, candidates, basket_cols=basket_cols, item_col=item_col, group_cols=g)
+    counted = hits.groupBy(*g, ITEMSET).agg(F.count(F.lit(1)).alias(SUPPORT))
+    return counted.where(F.col(SUPPORT) >= min_support).select(
+        *g, ITEMSET, F.size(ITEMSET).cast("int").alias(SIZE), F.col(SUPPORT).cast("long")
+    )
 
 
 # --------------------------------------------------------------------------------------------
