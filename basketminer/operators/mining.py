@@ -3,8 +3,9 @@
 The miner is level-wise (Apriori). Level ``k`` is held as an *occurrence*
 table: one row per basket and frequent k-itemset it holds, with the set's
 last item as ``tail``. Level ``k+1`` is found by joining occurrences to the
-basket's own (trimmed) items on the basket key, keeping items greater than
-the tail, and counting the extended sets with a grouped aggregate. Every step
+basket's own items on the basket key, keeping items greater than the tail,
+and counting the extended sets with a grouped aggregate. A basket's items
+are trimmed at each level to those in one of its frequent sets. Every step
 is an equi-join or a hash aggregate with map-side partial counts, so a hot
 itemset is pre-aggregated before the shuffle and a hot basket is split by
 adaptive skew-join handling; nothing is collected to the driver except one
@@ -112,10 +113,6 @@ def _extend(occ: DataFrame, items_at: DataFrame, keys: Sequence[str]) -> DataFra
     )
 
 
-def _items_of(level: DataFrame, group_cols: Sequence[str]) -> DataFrame:
-    return level.select(*group_cols, F.explode(ITEMSET).alias(ITEM)).distinct()
-
-
 class LevelStore:
     """Parquet store of finished levels, so a stopped mining run resumes where it stopped.
 
@@ -231,7 +228,8 @@ def mine_itemsets(
                 occ = materialize(items_at.select(*keys, F.array(ITEM).alias(ITEMSET), F.col(ITEM).alias(TAIL)))
             else:
                 occ = materialize(ext.join(found.select(*g, ITEMSET), [*g, ITEMSET], "left_semi"))
-                items_at = items_at.join(_items_of(found, g), [*g, ITEM], "left_semi")
+                # An item can only extend a basket's frequent sets if it is in one of them.
+                items_at = occ.select(*keys, F.explode(ITEMSET).alias(ITEM)).distinct()
         if store is not None:
             store.save(level, found, occ, items_at, last=last)
             found.unpersist()
