@@ -401,8 +401,8 @@ GROUP BY 1, 2, 3 HAVING count(*) >= 2
 
 LATE_REVIEW_AUDIT_SQL = """
 SELECT review_id, review_ts, ingested_ts,
-       (epoch(ingested_ts) - epoch(CAST(CAST(timezone('UTC', review_ts) AS DATE) + 1 AS TIMESTAMP) AT TIME ZONE 'UTC'))
-         / 3600.0 AS lateness_hours
+       (epoch_us(ingested_ts) - epoch_us(CAST(CAST(timezone('UTC', review_ts) AS DATE) + 1 AS TIMESTAMP) AT TIME ZONE 'UTC'))
+         / 3600000000.0 AS lateness_hours
 FROM reviews
 WHERE ingested_ts > CAST(CAST(timezone('UTC', review_ts) AS DATE) + 3 AS TIMESTAMP) AT TIME ZONE 'UTC'
 """
