@@ -22,7 +22,7 @@ from basketminer.operators.mining import (
     basket_pairs,
     mine_itemsets,
 )
-from basketminer.session import materialize
+from basketminer.session import keep, materialize
 
 
 def expand_subsets(
@@ -36,7 +36,7 @@ def expand_subsets(
     if isinstance(n, bool) or not isinstance(n, int) or n < 1:
         raise ValueError(f"n must be an integer of at least 1, got {n!r}")
     keys = list(basket_cols)
-    base = materialize(basket_pairs(pairs, keys, item_col))
+    base = keep(basket_pairs(pairs, keys, item_col))
     occ = base.select(*keys, F.array(ITEM).alias(ITEMSET), F.col(ITEM).alias(TAIL))
     for _ in range(n - 1):
         occ = materialize(_extend(occ, base, keys))
@@ -104,11 +104,11 @@ def apriori_gen(frequent: DataFrame, n: int, group_cols: Sequence[str] = ()) ->
     is frequent, tested by a semi join and a count.
     """
     g = list(group_cols)
-    level = materialize(frequent.where(F.size(ITEMSET) == n).select(*g, ITEMSET))
+    level = keep(frequent.where(F.size(ITEMSET) == n).select(*g, ITEMSET))
     a = level.select(*g, F.slice(ITEMSET, 1, n - 1).alias("prefix"), F.element_at(ITEMSET, n).alias("a_last"), ITEMSET)
     b = level.select(*g, F.slice(ITEMSET, 1, n - 1).alias("prefix"), F.element_at(ITEMSET, n).alias("b_last"))
     joined = a.join(b, [*g, "prefix"]).where(F.col("a_last") < F.col("b_last"))
-    cands = materialize(joined.select(*g, F.array_append(ITEMSET, F.col("b_last")).alias(ITEMSET)))
+    cands = keep(joined.select(*g, F.array_append(ITEMSET, F.col("b_last")).alias(ITEMSET)))
     if n == 1:
         return cands
     subsets = cands.select(

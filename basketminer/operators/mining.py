@@ -36,7 +36,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from basketminer.session import materialize
+from basketminer.session import keep, materialize
 
 ITEM = "item"
 ITEMSET = "itemset"
@@ -210,7 +210,7 @@ def mine_itemsets(
 
     while max_size is None or level <= max_size:
         if level == 1:
-            base = materialize(basket_pairs(pairs, basket_cols, item_col, g))
+            base = keep(basket_pairs(pairs, basket_cols, item_col, g))
             counted = base.groupBy(*g, ITEM).agg(F.count(F.lit(1)).alias(SUPPORT))
             found = counted.where(F.col(SUPPORT) >= min_support).select(
                 *g, F.array(ITEM).alias(ITEMSET), F.lit(1).alias(SIZE), SUPPORT
@@ -225,7 +225,7 @@ def mine_itemsets(
         if not last:
             if level == 1:
                 items_at = base.join(found.select(*g, F.col(ITEMSET)[0].alias(ITEM)), [*g, ITEM], "left_semi")
-                occ = materialize(items_at.select(*keys, F.array(ITEM).alias(ITEMSET), F.col(ITEM).alias(TAIL)))
+                occ = keep(items_at.select(*keys, F.array(ITEM).alias(ITEMSET), F.col(ITEM).alias(TAIL)))
             else:
                 occ = materialize(ext.join(found.select(*g, ITEMSET), [*g, ITEMSET], "left_semi"))
                 # An item can only extend a basket's frequent sets if it is in one of them.
@@ -287,7 +287,7 @@ def match_itemsets(
     occ1 = basket_pairs(pairs, basket_cols, item_col, g)
     if top is None:
         return occ1.select(*keys, F.array(ITEM).alias(ITEMSET)).limit(0)
-    occ1 = materialize(occ1)
+    occ1 = keep(occ1)
     firsts = cands.select(*g, F.col(ITEMSET)[0].alias(ITEM)).distinct()
     at = occ1.join(firsts, [*g, ITEM], "left_semi")
     occ = materialize(at.select(*keys, F.array(ITEM).alias(ITEMSET), F.col(ITEM).alias(TAIL)))
@@ -298,13 +298,10 @@ def match_itemsets(
         if k == top:
             break
         prefixes = cands.where(F.size(ITEMSET) > k).select(*g, F.slice(ITEMSET, 1, k + 1).alias(ITEMSET)).distinct()
-        prefixes = materialize(prefixes)
         nxt = prefixes.select(*g, F.element_at(ITEMSET, k + 1).alias(ITEM)).distinct()
         items_at = occ1.join(nxt, [*g, ITEM], "left_semi")
         ext = _extend(occ, items_at, keys)
         occ = materialize(ext.join(prefixes, [*g, ITEMSET], "left_semi"))
-        if occ.isEmpty():
-            break
     out = matched[0]
     for more in matched[1:]:
         out = out.unionByName(more)
@@ -409,7 +406,7 @@ def son_frequent_itemsets(
     earlier output) and the returned frames read them back.
     """
     spark = pairs.sparkSession
-    base = materialize(basket_pairs(pairs, basket_cols, item_col))
+    base = keep(basket_pairs(pairs, basket_cols, item_col))
     base_cols = list(basket_cols)
     renamed = base.withColumnRenamed(ITEM, "_item")
     cands = son_candidates(
@@ -419,7 +416,7 @@ def son_frequent_itemsets(
         cands.write.mode("overwrite").parquet(candidates_path)
         cands = spark.read.parquet(candidates_path)
     else:
-        cands = materialize(cands)
+        cands = keep(cands)
     frequent = count_support(renamed, cands, basket_cols=base_cols, item_col="_item", min_support=min_support)
     if frequent_path:
         frequent.write.mode("overwrite").parquet(frequent_path)
@@ -450,7 +447,7 @@ def fpgrowth_itemsets(
     spark = pairs.sparkSession
     base = basket_pairs(pairs, basket_cols, item_col)
     baskets = base.groupBy(*basket_cols).agg(F.collect_list(ITEM).alias("items"))
-    baskets = materialize(baskets)
+    baskets = keep(baskets)
     n = baskets.count()
     if n == 0 or min_support > n:
         return _empty_itemsets(spark)

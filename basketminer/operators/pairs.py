@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketminer.operators.mining import ITEM, ITEMSET, SUPPORT, TAIL, _extend, basket_pairs, check_support
-from basketminer.session import materialize
+from basketminer.session import keep, materialize
 
 # Hash buckets of the pair-counting pre-pass. The bucket table has at most
 # this many rows, which bounds what is broadcast.
@@ -40,7 +40,7 @@ def pair_support(
     if min_support > 1:
         frequent_items = base.groupBy(ITEM).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_support)
         base = base.join(frequent_items.select(ITEM), ITEM, "left_semi")
-    base = materialize(base)
+    base = keep(base)
     counted = _pair_rows(base, keys).groupBy("business_a", "business_b").agg(F.count(F.lit(1)).alias(SUPPORT))
     return counted.where(F.col(SUPPORT) >= min_support)
 
@@ -67,7 +67,7 @@ def pair_support_by_period(
     """For the given pairs, the number of ``(basket, period)`` baskets holding both, per period."""
     keys = [period_col, basket_col]
     wanted_items = frequent_pairs.select(F.explode(F.array("business_a", "business_b")).alias(ITEM)).distinct()
-    base = materialize(basket_pairs(pairs, keys, item_col).join(wanted_items, ITEM, "left_semi"))
+    base = keep(basket_pairs(pairs, keys, item_col).join(wanted_items, ITEM, "left_semi"))
     rows = _pair_rows(base, keys).join(frequent_pairs.select("business_a", "business_b"), ["business_a", "business_b"], "left_semi")
     return rows.groupBy("business_a", "business_b", period_col).agg(F.count(F.lit(1)).alias(SUPPORT))
 
@@ -90,12 +90,12 @@ def hashed_pair_support(
     keys = [basket_col]
     base = basket_pairs(pairs, keys, item_col)
     frequent_items = base.groupBy(ITEM).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_support)
-    base = materialize(base.join(frequent_items.select(ITEM), ITEM, "left_semi"))
+    base = keep(base.join(frequent_items.select(ITEM), ITEM, "left_semi"))
     rows = _pair_rows(base, keys).withColumn(
         "bucket", F.pmod(F.xxhash64("business_a", "business_b"), F.lit(int(buckets)))
     )
     heavy = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_support).select("bucket")
-    heavy = materialize(heavy)
+    heavy = keep(heavy)
     survivors = rows.join(F.broadcast(heavy), "bucket", "left_semi")
     counted = survivors.groupBy("business_a", "business_b").agg(F.count(F.lit(1)).alias(SUPPORT))
     return counted.where(F.col(SUPPORT) >= min_support)

@@ -28,7 +28,7 @@ from basketminer.operators.mining import (
     count_support,
     mine_itemsets,
 )
-from basketminer.session import materialize
+from basketminer.session import keep, materialize
 
 # Resolution of the hash used to draw the sample.
 SAMPLE_RESOLUTION = 1_000_000
@@ -47,7 +47,7 @@ def lowered_threshold(min_support: int, fraction: float, slack: float = 0.8) ->
 
 def negative_border(sample_frequent: DataFrame, all_items: DataFrame) -> DataFrame:
     """Itemsets not frequent in the sample whose every one-smaller subset is."""
-    freq = materialize(sample_frequent.select(ITEMSET, SIZE))
+    freq = keep(sample_frequent.select(ITEMSET, SIZE))
     top = freq.agg(F.max(SIZE)).first()[0] or 0
     singles = all_items.select(F.array(ITEM).alias(ITEMSET)).join(freq.select(ITEMSET), ITEMSET, "left_anti")
     border = singles
@@ -70,13 +70,13 @@ def sample_then_verify(
     check_support(min_support)
     if not (0 < fraction <= 1):
         raise ValueError("fraction must be above 0 and at most 1")
-    base = materialize(basket_pairs(pairs, basket_cols, item_col))
+    base = keep(basket_pairs(pairs, basket_cols, item_col))
     sample = sample_baskets(base, fraction, basket_cols, seed)
     t = lowered_threshold(min_support, fraction)
-    found = materialize(mine_itemsets(sample, t, basket_cols=basket_cols, item_col=ITEM))
-    border = materialize(negative_border(found, base.select(ITEM).distinct()))
+    found = keep(mine_itemsets(sample, t, basket_cols=basket_cols, item_col=ITEM))
+    border = keep(negative_border(found, base.select(ITEM).distinct()))
     to_count = found.select(ITEMSET).unionByName(border.select(ITEMSET))
-    counted = materialize(count_support(base, to_count, basket_cols=basket_cols, item_col=ITEM, min_support=min_support))
+    counted = keep(count_support(base, to_count, basket_cols=basket_cols, item_col=ITEM, min_support=min_support))
     missed = counted.join(border, ITEMSET, "left_semi")
     if not missed.isEmpty():
         return mine_itemsets(base, min_support, basket_cols=basket_cols, item_col=ITEM)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketminer.operators.mining import ITEMSET, SIZE, SUPPORT
-from basketminer.session import materialize
+from basketminer.session import keep
 
 
 def _immediate_subsets(frequent: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
@@ -147,6 +147,6 @@ def smallest_support_within_budget(
             ok_at, res = mid, got
     if res is None:
         return ok_at, 0
-    supports = materialize(res.select(SUPPORT))
+    supports = keep(res.select(SUPPORT))
     n_at = supports.where(F.col(SUPPORT) >= ok_at).count()
     return ok_at, n_at

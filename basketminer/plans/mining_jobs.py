@@ -34,7 +34,7 @@ from basketminer.operators.mining import (
     support_for_fraction,
 )
 from basketminer.plans import reporting
-from basketminer.session import materialize, work_path
+from basketminer.session import keep, work_path
 from basketminer.sources import lines as L
 from basketminer.sources import reviews as R
 from basketminer.sources import tables
@@ -82,7 +82,7 @@ def line_frequent_itemsets(spark: SparkSession, tables_dir: str, s: int = 10) ->
 
 def frequent_itemsets_by_fraction(spark: SparkSession, tables_dir: str, f: float = 0.002) -> DataFrame:
     """Frequent business sets with the support given as a fraction of all user baskets."""
-    pairs = materialize(basket_pairs(_pairs(spark, tables_dir), ["user_id"], "business_id"))
+    pairs = keep(basket_pairs(_pairs(spark, tables_dir), ["user_id"], "business_id"))
     n = pairs.select("user_id").distinct().count()
     if n == 0:
         return mine_itemsets(pairs, 1, item_col=ITEM)
@@ -134,7 +134,7 @@ def chunk_count_tradeoff(
     spark: SparkSession, tables_dir: str, s: int = 20, chunk_counts=(1, 2, 4, 8)
 ) -> DataFrame:
     """First-pass candidate counts for several chunk counts at one support, next to the frequent count."""
-    pairs = materialize(basket_pairs(_pairs(spark, tables_dir), ["user_id"], "business_id"))
+    pairs = keep(basket_pairs(_pairs(spark, tables_dir), ["user_id"], "business_id"))
     n_frequent = mine_itemsets(pairs, s, item_col=ITEM).count()
     rows = []
     for p in chunk_counts:
@@ -217,7 +217,7 @@ def closed_itemsets(spark: SparkSession, tables_dir: str, s: int = 20) -> DataFr
 
 def association_rules(spark: SparkSession, tables_dir: str, s: int = 20, min_confidence: float = 0.3) -> DataFrame:
     """Rules 'users who reviewed these also reviewed that' with confidence and lift."""
-    pairs = materialize(basket_pairs(_pairs(spark, tables_dir), ["user_id"], "business_id"))
+    pairs = keep(basket_pairs(_pairs(spark, tables_dir), ["user_id"], "business_id"))
     n = pairs.select("user_id").distinct().count()
     frequent = mine_itemsets(pairs, check_support(s, "s"), item_col=ITEM)
     return SM.association_rules(frequent, n, min_confidence)
@@ -231,7 +231,7 @@ def itemset_counts_by_size(spark: SparkSession, tables_dir: str, s: int = 20, k:
 def support_sweep(spark: SparkSession, tables_dir: str, supports=(5, 10, 20, 40, 80)) -> DataFrame:
     """Itemset counts by size at several supports, from one run at the lowest."""
     lowest = min(int(x) for x in supports)
-    mined = materialize(frequent_itemsets(spark, tables_dir, lowest))
+    mined = keep(frequent_itemsets(spark, tables_dir, lowest))
     return SM.sweep_counts(mined, supports)
 
 
@@ -241,7 +241,7 @@ class _Budget(Exception):
 
 def support_threshold_search(spark: SparkSession, tables_dir: str, budget: int = 1000) -> DataFrame:
     """Smallest support whose number of frequent business sets is at most ``budget``."""
-    pairs = materialize(basket_pairs(_pairs(spark, tables_dir), ["user_id"], "business_id"))
+    pairs = keep(basket_pairs(_pairs(spark, tables_dir), ["user_id"], "business_id"))
     n = pairs.select("user_id").distinct().count()
     singles = pairs.groupBy(ITEM).agg(F.count(F.lit(1)).alias(SUPPORT))
 
@@ -276,7 +276,7 @@ def pair_support_by_year(spark: SparkSession, tables_dir: str, s: int = 20) -> D
     pairs = reviews.select("user_id", "business_id", F.year("review_ts").alias("year")).where(
         F.col("user_id").isNotNull() & F.col("business_id").isNotNull()
     )
-    frequent = materialize(PR.pair_support(pairs.select("user_id", "business_id"), check_support(s, "s")))
+    frequent = keep(PR.pair_support(pairs.select("user_id", "business_id"), check_support(s, "s")))
     out = PR.pair_support_by_period(pairs, "year", frequent)
     return out.select("business_a", "business_b", F.col("year").cast("int"), SUPPORT)
 
@@ -323,7 +323,7 @@ def itemsets_by_state(spark: SparkSession, tables_dir: str, s: int = 10) -> Data
 
 def category_itemsets(spark: SparkSession, tables_dir: str, f: float = 0.02) -> DataFrame:
     """Sets of categories carried together by at least a fraction ``f`` of businesses."""
-    cats = materialize(R.business_categories(tables.businesses(spark, tables_dir)))
+    cats = keep(R.business_categories(tables.businesses(spark, tables_dir)))
     n = cats.select("business_id").distinct().count()
     if n == 0:
         return mine_itemsets(cats, 1, basket_cols=["business_id"], item_col="category")
@@ -334,7 +334,7 @@ def user_category_itemsets(spark: SparkSession, tables_dir: str, f: float = 0.2)
     """Sets of categories that at least a fraction ``f`` of users all reviewed through some business."""
     cats = R.business_categories(tables.businesses(spark, tables_dir))
     pairs = R.review_pairs(tables.reviews(spark, tables_dir)).join(cats, "business_id")
-    user_cats = materialize(basket_pairs(pairs, ["user_id"], "category"))
+    user_cats = keep(basket_pairs(pairs, ["user_id"], "category"))
     n = user_cats.select("user_id").distinct().count()
     if n == 0:
         return mine_itemsets(user_cats, 1, item_col=ITEM)
@@ -343,7 +343,7 @@ def user_category_itemsets(spark: SparkSession, tables_dir: str, f: float = 0.2)
 
 def named_frequent_itemsets(spark: SparkSession, tables_dir: str, s: int = 20) -> DataFrame:
     """Frequent business sets with the current names and cities, aligned with the items."""
-    frequent = materialize(frequent_itemsets(spark, tables_dir, s))
+    frequent = keep(frequent_itemsets(spark, tables_dir, s))
     current = R.latest_businesses(
         tables.businesses(spark, tables_dir).select("business_id", "name", "city", "updated_ts")
     ).select(F.col("business_id").alias(ITEM), "name", "city")
@@ -374,7 +374,7 @@ def state_large_basket_itemsets(
     check_support(s, "s")
     base = out_dir or work_path(spark, f"state-{state}")
     pairs = state_pairs_extract(spark, tables_dir, state, f"{base}/pairs")
-    kept = materialize(basket_pairs(keep_large_baskets(pairs, k), ["user_id"], "business_id"))
+    kept = keep(basket_pairs(keep_large_baskets(pairs, k), ["user_id"], "business_id"))
     frequent, candidates = _son_frequent(kept, s, 2, item_col=ITEM)
     reporting.write_report(candidates, frequent, f"{base}/report")
     return frequent
@@ -394,7 +394,7 @@ def sampled_frequent_itemsets(spark: SparkSession, tables_dir: str, s: int = 20,
 
 def order_itemsets(spark: SparkSession, tables_dir: str, s: int = 20) -> DataFrame:
     """Frequent itemsets with their place in the report's order."""
-    return reporting.order_itemsets(materialize(frequent_itemsets(spark, tables_dir, s)))
+    return reporting.order_itemsets(keep(frequent_itemsets(spark, tables_dir, s)))
 
 
 def group_by_size(spark: SparkSession, tables_dir: str, s: int = 20) -> DataFrame:
@@ -419,7 +419,7 @@ def write_report(spark: SparkSession, tables_dir: str, s: int = 20, out_dir: str
 def _line_report(spark, tables_dir, s, out_dir, name, basket, item, k=0):
     check_support(s, "s")
     pairs = L.parse_pairs(tables.review_lines(spark, tables_dir), on_malformed="drop", keep=())
-    pairs = materialize(basket_pairs(keep_large_baskets(pairs, k, [basket], item), [basket], item))
+    pairs = keep(basket_pairs(keep_large_baskets(pairs, k, [basket], item), [basket], item))
     frequent, candidates = _son_frequent(pairs, s, 2, basket_cols=[basket], item_col=ITEM)
     base = out_dir or work_path(spark, name)
     reporting.write_report(candidates, frequent, base)
