@@ -146,6 +146,15 @@ def chunk_count_tradeoff(
     )
 
 
+def reference_candidate_parity(
+    spark: SparkSession, tables_dir: str, s: int = 10, num_chunks: int = 2, input_partitions: int = 2
+) -> DataFrame:
+    """Candidates of the raw lines with baskets chunked by Spark's runtime partitions, as an RDD job forms them."""
+    from basketminer.operators.runtime_chunks import runtime_candidates
+
+    return runtime_candidates(tables.review_lines(spark, tables_dir), check_support(s, "s"), num_chunks, input_partitions)
+
+
 def _capital_chunk():
     return initial_capital_chunk("user_id")
 
