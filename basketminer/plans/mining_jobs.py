@@ -62,6 +62,13 @@ def frequent_itemsets(spark: SparkSession, tables_dir: str, s: int = 20) -> Data
     return mine_itemsets(_pairs(spark, tables_dir), check_support(s, "s"))
 
 
+def frequent_itemsets_fpgrowth(spark: SparkSession, tables_dir: str, s: int = 20) -> DataFrame:
+    """The same sets as ``frequent_itemsets``, mined with Spark MLlib's parallel FP-growth."""
+    from basketminer.operators.mining import fpgrowth_itemsets
+
+    return fpgrowth_itemsets(_pairs(spark, tables_dir), check_support(s, "s"))
+
+
 def frequent_itemsets_transposed(spark: SparkSession, tables_dir: str, s: int = 10) -> DataFrame:
     """Sets of users that at least ``s`` businesses share as reviewers."""
     return mine_itemsets(

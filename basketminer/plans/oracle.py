@@ -427,6 +427,7 @@ def oracle_queries() -> dict[str, str]:
         "upsert_reviews": DEDUPE_REVIEWS_SQL,
         "frequent_itemsets": FREQUENT_ITEMSETS_SQL,
         "frequent_itemsets_transposed": FREQUENT_ITEMSETS_TRANSPOSED_SQL,
+        "frequent_itemsets_fpgrowth": FREQUENT_ITEMSETS_SQL,
         "frequent_itemsets_large_baskets": FREQUENT_ITEMSETS_LARGE_BASKETS_SQL,
         "line_frequent_itemsets": LINE_FREQUENT_ITEMSETS_SQL,
         "frequent_itemsets_by_fraction": FREQUENT_ITEMSETS_BY_FRACTION_SQL,

@@ -36,6 +36,7 @@ JOBS = {
     "state_pairs_extract": bj.state_pairs_extract,
     "frequent_itemsets": mj.frequent_itemsets,
     "frequent_itemsets_transposed": mj.frequent_itemsets_transposed,
+    "frequent_itemsets_fpgrowth": mj.frequent_itemsets_fpgrowth,
     "frequent_itemsets_large_baskets": mj.frequent_itemsets_large_baskets,
     "line_frequent_itemsets": mj.line_frequent_itemsets,
     "frequent_itemsets_by_fraction": mj.frequent_itemsets_by_fraction,
