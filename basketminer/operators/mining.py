@@ -36,7 +36,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from basketminer.session import keep, materialize
+from basketminer.session import materialize
 
 ITEM = "item"
 ITEMSET = "itemset"
@@ -196,6 +196,7 @@ def mine_itemsets(
     group_fields = [f for f in pairs.schema.fields if f.name in g]
 
     levels: list[DataFrame] = []
+    cached: list[DataFrame] = []
     total = 0
     level = 1
     occ = items_at = None
@@ -210,7 +211,7 @@ def mine_itemsets(
 
     while max_size is None or level <= max_size:
         if level == 1:
-            base = keep(basket_pairs(pairs, basket_cols, item_col, g))
+            base = materialize(basket_pairs(pairs, basket_cols, item_col, g))
             counted = base.groupBy(*g, ITEM).agg(F.count(F.lit(1)).alias(SUPPORT))
             found = counted.where(F.col(SUPPORT) >= min_support).select(
                 *g, F.array(ITEM).alias(ITEMSET), F.lit(1).alias(SIZE), SUPPORT
@@ -220,12 +221,13 @@ def mine_itemsets(
             ext = _extend(occ, items_at, keys)
             found = _count_level(ext, g, level, min_support)
         found = found.persist(StorageLevel.MEMORY_AND_DISK)
+        cached.append(found)
         n_found = found.count()
         last = n_found == 0
         if not last:
             if level == 1:
                 items_at = base.join(found.select(*g, F.col(ITEMSET)[0].alias(ITEM)), [*g, ITEM], "left_semi")
-                occ = keep(items_at.select(*keys, F.array(ITEM).alias(ITEMSET), F.col(ITEM).alias(TAIL)))
+                occ = materialize(items_at.select(*keys, F.array(ITEM).alias(ITEMSET), F.col(ITEM).alias(TAIL)))
             else:
                 occ = materialize(ext.join(found.select(*g, ITEMSET), [*g, ITEMSET], "left_semi"))
                 # An item can only extend a basket's frequent sets if it is in one of them.
@@ -241,11 +243,22 @@ def mine_itemsets(
         levels.append(found)
         total += n_found
         if max_total is not None and total > max_total:
+            _release(cached)
             return None
         if stop_after is not None and level >= stop_after:
             break
         level += 1
-    return _union_levels(spark, levels, group_fields)
+    result = _union_levels(spark, levels, group_fields)
+    if store is None:
+        result = materialize(result)
+    _release(cached)
+    return result
+
+
+def _release(frames: list[DataFrame]) -> None:
+    """Drop the level caches once the result no longer needs them."""
+    for df in frames:
+        df.unpersist()
 
 
 def _union_levels(spark: SparkSession, levels: list[DataFrame], group_fields) -> DataFrame:
@@ -287,7 +300,7 @@ def match_itemsets(
     occ1 = basket_pairs(pairs, basket_cols, item_col, g)
     if top is None:
         return occ1.select(*keys, F.array(ITEM).alias(ITEMSET)).limit(0)
-    occ1 = keep(occ1)
+    occ1 = materialize(occ1)
     firsts = cands.select(*g, F.col(ITEMSET)[0].alias(ITEM)).distinct()
     at = occ1.join(firsts, [*g, ITEM], "left_semi")
     occ = materialize(at.select(*keys, F.array(ITEM).alias(ITEMSET), F.col(ITEM).alias(TAIL)))
@@ -406,7 +419,7 @@ def son_frequent_itemsets(
     earlier output) and the returned frames read them back.
     """
     spark = pairs.sparkSession
-    base = keep(basket_pairs(pairs, basket_cols, item_col))
+    base = materialize(basket_pairs(pairs, basket_cols, item_col))
     base_cols = list(basket_cols)
     renamed = base.withColumnRenamed(ITEM, "_item")
     cands = son_candidates(
@@ -416,7 +429,7 @@ def son_frequent_itemsets(
         cands.write.mode("overwrite").parquet(candidates_path)
         cands = spark.read.parquet(candidates_path)
     else:
-        cands = keep(cands)
+        cands = materialize(cands)
     frequent = count_support(renamed, cands, basket_cols=base_cols, item_col="_item", min_support=min_support)
     if frequent_path:
         frequent.write.mode("overwrite").parquet(frequent_path)
@@ -447,7 +460,7 @@ def fpgrowth_itemsets(
     spark = pairs.sparkSession
     base = basket_pairs(pairs, basket_cols, item_col)
     baskets = base.groupBy(*basket_cols).agg(F.collect_list(ITEM).alias("items"))
-    baskets = keep(baskets)
+    baskets = materialize(baskets)
     n = baskets.count()
     if n == 0 or min_support > n:
         return _empty_itemsets(spark)

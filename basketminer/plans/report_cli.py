@@ -22,7 +22,7 @@ from pyspark.sql import SparkSession
 from basketminer.operators.baskets import keep_large_baskets
 from basketminer.operators.mining import ITEM, basket_pairs, check_support, son_frequent_itemsets
 from basketminer.plans import reporting
-from basketminer.session import keep
+from basketminer.session import materialize
 from basketminer.sources.lines import read_pairs
 
 
@@ -35,7 +35,7 @@ def run(spark: SparkSession, mode: str, support: int, input_path: str, output_pa
         basket, item = "user_id", "business_id"
     if mode.startswith("large:"):
         pairs = keep_large_baskets(pairs, int(mode.split(":", 1)[1]))
-    base = keep(basket_pairs(pairs, [basket], item))
+    base = materialize(basket_pairs(pairs, [basket], item))
     frequent, candidates = son_frequent_itemsets(base, support, chunks, basket_cols=[basket], item_col=ITEM)
     reporting.write_report(candidates, frequent, output_path, parquet_path=parquet)
     return frequent

@@ -44,15 +44,3 @@ def materialize(df: DataFrame) -> DataFrame:
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
-
-def keep(df: DataFrame) -> DataFrame:
-    """Cache ``df`` (memory, spilling to disk) and compute it once.
-
-    For frames whose lineage is short (a scan and a shuffle): if an executor
-    is lost, its part is recomputed from that lineage.
-    """
-    from pyspark import StorageLevel
-
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    kept.count()
-    return kept
