@@ -427,13 +427,15 @@ def son_frequent_itemsets(
     )
     if candidates_path:
         cands.write.mode("overwrite").parquet(candidates_path)
-        cands = spark.read.parquet(candidates_path)
+        cands = spark.read.parquet(candidates_path).select(ITEMSET, SIZE)
     else:
         cands = materialize(cands)
     frequent = count_support(renamed, cands, basket_cols=base_cols, item_col="_item", min_support=min_support)
     if frequent_path:
         frequent.write.mode("overwrite").parquet(frequent_path)
-        frequent = spark.read.parquet(frequent_path)
+        frequent = spark.read.parquet(frequent_path).select(ITEMSET, SIZE, SUPPORT)
+    else:
+        frequent = materialize(frequent)
     return frequent, cands
 
 

@@ -99,3 +99,32 @@ def hashed_pair_support(
     survivors = rows.join(F.broadcast(heavy), "bucket", "left_semi")
     counted = survivors.groupBy("business_a", "business_b").agg(F.count(F.lit(1)).alias(SUPPORT))
     return counted.where(F.col(SUPPORT) >= min_support)
+
+
+def pair_lift(
+    pairs: DataFrame,
+    min_support: int = 5,
+    basket_col: str = "user_id",
+    item_col: str = "business_id",
+) -> DataFrame:
+    """For pairs held by at least ``min_support`` baskets: lift and Jaccard similarity of their baskets.
+
+    ``lift = N * s_ab / (s_a * s_b)`` compares co-occurrence with what
+    independent items would give; ``jaccard = s_ab / (s_a + s_b - s_ab)`` is
+    the overlap of the two items' basket sets. Item supports and ``N`` come
+    from grouped counts joined back on the item ids.
+    """
+    base = materialize(basket_pairs(pairs, [basket_col], item_col))
+    singles = base.groupBy(ITEM).agg(F.count(F.lit(1)).alias("n"))
+    n_baskets = F.lit(float(base.select(basket_col).distinct().count()))
+    counted = pair_support(base, min_support, [basket_col], ITEM)
+    a = singles.select(F.col(ITEM).alias("business_a"), F.col("n").alias("support_a"))
+    b = singles.select(F.col(ITEM).alias("business_b"), F.col("n").alias("support_b"))
+    joined = counted.join(a, "business_a").join(b, "business_b")
+    return joined.select(
+        "business_a",
+        "business_b",
+        SUPPORT,
+        (n_baskets * F.col(SUPPORT) / (F.col("support_a") * F.col("support_b"))).cast("double").alias("lift"),
+        (F.col(SUPPORT) / (F.col("support_a") + F.col("support_b") - F.col(SUPPORT))).cast("double").alias("jaccard"),
+    )

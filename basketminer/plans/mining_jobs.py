@@ -281,6 +281,11 @@ def business_pair_support(spark: SparkSession, tables_dir: str, s: int = 5) -> D
     return PR.pair_support(_pairs(spark, tables_dir), check_support(s, "s"))
 
 
+def business_pair_lift(spark: SparkSession, tables_dir: str, s: int = 5) -> DataFrame:
+    """Co-reviewed business pairs with lift and Jaccard similarity of their reviewer sets."""
+    return PR.pair_lift(_pairs(spark, tables_dir), check_support(s, "s"))
+
+
 def top_business_pairs(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` business pairs reviewed together by the most users."""
     return PR.top_pairs(_pairs(spark, tables_dir), k)

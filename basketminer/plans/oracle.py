@@ -207,6 +207,16 @@ PAIR_COUNTS = f"SELECT business_a, business_b, count(*)::BIGINT AS support FROM
 
 BUSINESS_PAIR_SUPPORT_SQL = f"SELECT * FROM ({PAIR_COUNTS}) WHERE support >= 5"
 
+BUSINESS_PAIR_LIFT_SQL = f"""
+WITH singles AS (SELECT business_id, count(*) AS n FROM ({DISTINCT_PAIRS}) GROUP BY business_id),
+nb AS (SELECT count(DISTINCT user_id) AS n FROM ({DISTINCT_PAIRS}))
+SELECT p.business_a, p.business_b, p.support,
+       ((SELECT n FROM nb) * p.support / (a.n * b.n))::DOUBLE AS lift,
+       (p.support / (a.n + b.n - p.support))::DOUBLE AS jaccard
+FROM ({PAIR_COUNTS}) p JOIN singles a ON a.business_id = p.business_a JOIN singles b ON b.business_id = p.business_b
+WHERE p.support >= 5
+"""
+
 TOP_BUSINESS_PAIRS_SQL = f"""
 SELECT * FROM (
   SELECT row_number() OVER (ORDER BY support DESC, business_a, business_b)::INTEGER AS rank, business_a, business_b, support
@@ -445,6 +455,7 @@ def oracle_queries() -> dict[str, str]:
         "association_rules": ASSOCIATION_RULES_SQL,
         "business_pair_support": BUSINESS_PAIR_SUPPORT_SQL,
         "top_business_pairs": TOP_BUSINESS_PAIRS_SQL,
+        "business_pair_lift": BUSINESS_PAIR_LIFT_SQL,
         "approx_pair_support": APPROX_PAIR_SUPPORT_SQL,
         "heavy_hitter_businesses": HEAVY_HITTER_BUSINESSES_SQL,
         "named_frequent_itemsets": NAMED_FREQUENT_ITEMSETS_SQL,

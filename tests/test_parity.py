@@ -48,6 +48,7 @@ JOBS = {
     "association_rules": mj.association_rules,
     "business_pair_support": mj.business_pair_support,
     "top_business_pairs": mj.top_business_pairs,
+    "business_pair_lift": mj.business_pair_lift,
     "approx_pair_support": mj.approx_pair_support,
     "named_frequent_itemsets": mj.named_frequent_itemsets,
     "expand_subsets": mj.expand_subsets,
