@@ -48,11 +48,27 @@ def pair_support(
 def top_pairs(pairs: DataFrame, k: int = 100, basket_col: str = "user_id", item_col: str = "business_id") -> DataFrame:
     """The ``k`` pairs held by most baskets, ties broken by the two ids; ``rank`` 1 to k.
 
-    ``orderBy().limit(k)`` keeps at most k rows per task before the final
-    merge, so the ranking window only ever sees k rows.
+    Pairs are counted only among items whose own support reaches a threshold
+    ``T``, starting at half the largest item support and halving until at
+    least ``k`` pairs reach ``T``. Every pair at or above the k-th best
+    support then has both items above ``T`` and was counted, ties included,
+    so the ranking is exact without counting every co-occurring pair.
+    ``orderBy().limit(k)`` keeps at most k rows per task before the merge,
+    so the ranking window only sees k rows.
     """
-    counted = pair_support(pairs, 1, [basket_col], item_col)
-    best = counted.orderBy(F.col(SUPPORT).desc(), "business_a", "business_b").limit(int(k))
+    k = int(k)
+    base = materialize(basket_pairs(pairs, [basket_col], item_col))
+    top_single = base.groupBy(ITEM).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
+    if top_single is None or k <= 0:
+        counted = pair_support(base, 1, [basket_col], ITEM).limit(0)
+    else:
+        threshold = max(1, top_single // 2)
+        while True:
+            counted = materialize(pair_support(base, threshold, [basket_col], ITEM))
+            if threshold == 1 or counted.count() >= k:
+                break
+            threshold = max(1, threshold // 2)
+    best = counted.orderBy(F.col(SUPPORT).desc(), "business_a", "business_b").limit(k)
     w = Window.orderBy(F.col(SUPPORT).desc(), "business_a", "business_b")
     return best.select(F.row_number().over(w).cast("int").alias("rank"), "business_a", "business_b", SUPPORT)
 

@@ -247,3 +247,17 @@ def test_methods_agree_with_brute_force(spark, baskets, s):
     cand = {tuple(r["itemset"]) for r in candidates.collect()}
     assert set(want) <= cand
     assert as_dict(M.fpgrowth_itemsets(pairs, s)) == want
+
+
+@pytest.mark.parametrize("k", [1, 2, 3, 5, 50])
+def test_top_pairs_match_brute_force_with_ties(spark, k):
+    from basketminer.operators.pairs import top_pairs
+
+    counts = {}
+    for items in FIXTURE.values():
+        for a, b in itertools.combinations(sorted(set(items)), 2):
+            counts[(a, b)] = counts.get((a, b), 0) + 1
+    ranked = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0][0], kv[0][1]))[:k]
+    want = [(i + 1, a, b, n) for i, ((a, b), n) in enumerate(ranked)]
+    got = [(r["rank"], r["business_a"], r["business_b"], r["support"]) for r in top_pairs(pairs_of(spark, FIXTURE), k).orderBy("rank").collect()]
+    assert got == want
