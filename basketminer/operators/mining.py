@@ -227,7 +227,8 @@ def mine_itemsets(
         if not last:
             if level == 1:
                 items_at = base.join(found.select(*g, F.col(ITEMSET)[0].alias(ITEM)), [*g, ITEM], "left_semi")
-                occ = materialize(items_at.select(*keys, F.array(ITEM).alias(ITEMSET), F.col(ITEM).alias(TAIL)))
+                # Short lineage (checkpointed pairs, cached counts): no cut needed yet.
+                occ = items_at.select(*keys, F.array(ITEM).alias(ITEMSET), F.col(ITEM).alias(TAIL))
             else:
                 occ = materialize(ext.join(found.select(*g, ITEMSET), [*g, ITEMSET], "left_semi"))
                 # An item can only extend a basket's frequent sets if it is in one of them.
