@@ -10,6 +10,7 @@ Pre-tokens are never shuffled; only bounded summaries of the frequent ones are.
 from __future__ import annotations
 
 import json
+import re
 import sys
 import unicodedata
 from collections import Counter
@@ -21,11 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-#: How byte-level BPE tokenizers cut a text into pre-tokens.
-PRE_TOKEN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-
-_LETTER_OR_NUMBER = regex.compile(r"[\p{L}\p{N}]")
-_BLOCK_END = regex.compile(r"(?<=\S)\s")
+#: How byte-level BPE tokenizers cut a text into pre-tokens: letters, numbers, other signs, white space.
+PRE_TOKEN = re.compile(r"'(?:[stmd]|re|ve|ll)| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
+_BLOCK_END = re.compile(r"(?<=\S)\s")
 _BLOCK_CHARS = 1 << 18
 #: Entries of the broadcast table, of one task's summary, and of a worker's cache.
 TABLE_SIZE = 1 << 16
@@ -52,20 +51,25 @@ def _special_strings(tokenizer_json: str) -> list[str]:
     return sorted((t["content"] for t in added), key=len, reverse=True)
 
 
-def _new_letters() -> frozenset[str]:
-    """Letters and numbers newer than Python's own Unicode tables, on which ``regex`` and a tokenizer may disagree."""
-    every = "".join(chr(c) for c in range(sys.maxunicode + 1) if not 0xD800 <= c < 0xE000)
-    return frozenset(c for c in _LETTER_OR_NUMBER.findall(every) if unicodedata.category(c) == "Cn")
+def _unsure_signs() -> frozenset[str]:
+    """Signs that ``re`` and the tokenizer may class differently; text with one is left to the tokenizer.
+
+    They are numerals other than decimal digits, four separators, and the
+    letters and numerals that are newer than Python's own Unicode tables.
+    """
+    signs = "".join(chr(c) for c in range(sys.maxunicode + 1) if not 0xD800 <= c < 0xE000)
+    newer = (c for c in regex.findall(r"[\p{L}\p{N}]", signs) if unicodedata.category(c) == "Cn")
+    return frozenset(newer) | {c for c in signs if c.isnumeric() and not c.isdecimal() or "\x1c" <= c <= "\x1f"}
 
 
-def _segments(text: str, special: regex.Pattern | None) -> tuple[list[str], int]:
+def _segments(text: str, special: re.Pattern | None) -> tuple[list[str], int]:
     """The text between special strings, and how many special strings it has."""
     parts = special.split(text) if special else [text]
     return parts, len(parts) - 1
 
 
 def frequent_pre_tokens(
-    docs: DataFrame, text_col: str, special: regex.Pattern | None, table_size: int = TABLE_SIZE
+    docs: DataFrame, text_col: str, special: re.Pattern | None, table_size: int = TABLE_SIZE
 ) -> list[str]:
     """The pre-tokens that occur most often, from all texts.
 
@@ -106,22 +110,22 @@ def count_tokens(
     Repeated rows and null ids are kept; other columns are not returned.
     """
     strings = _special_strings(tokenizer_json)
-    special = regex.compile("|".join(map(regex.escape, strings))) if strings else None
+    special = re.compile("|".join(map(re.escape, strings))) if strings else None
     frequent = frequent_pre_tokens(docs, text_col, special)
     encoded = Tokenizer.from_str(tokenizer_json).encode_batch(frequent, add_special_tokens=False)
     shared = docs.sparkSession.sparkContext.broadcast(
-        (tokenizer_json, {t: len(e) for t, e in zip(frequent, encoded, strict=True)}, _new_letters())
+        (tokenizer_json, {t: len(e) for t, e in zip(frequent, encoded, strict=True)}, _unsure_signs())
     )
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spec, table, new_letters = shared.value
+        spec, table, unsure = shared.value
         tokenizer, cache = Tokenizer.from_str(spec), {}
 
         def size(text: str) -> int:
             nonlocal cache
             parts, total = _segments(text, special)
             for block in (b for p in parts for b in _blocks(p)):
-                if not block.isascii() and not new_letters.isdisjoint(block):
+                if not block.isascii() and not unsure.isdisjoint(block):
                     total += len(tokenizer.encode(block, add_special_tokens=False))
                     continue
                 pieces = PRE_TOKEN.findall(block)
