@@ -17,7 +17,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import accumulate, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -83,7 +83,11 @@ class Vocabulary:
     @classmethod
     def of(cls, counts: DataFrame) -> Vocabulary:
         total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-        top = counts.orderBy(F.desc("n"), "token").limit(TABLE_SIZE).collect()
+        # Whole levels of counts go into the table while it has room, so the driver gets no more than it holds.
+        level = F.floor(8 * F.log2("n"))
+        sizes = sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True)
+        room = [r.level for r, held in zip(sizes, accumulate(r["count"] for r in sizes), strict=True) if held <= TABLE_SIZE]
+        top = counts.where((level >= min(room, default=1 << 30)) | (F.col("token") == END_TOKEN)).collect()
         ordered = sorted((r for r in top if r.token != END_TOKEN), key=lambda r: (-r.n, r.token))
         end = sum(r.n for r in top if r.token == END_TOKEN)
         own = ordered[: MODEL_SIZE - _CLASSES]
