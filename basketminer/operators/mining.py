@@ -2,10 +2,10 @@
 
 The miner is level-wise (Apriori). Level ``k`` is held as an *occurrence*
 table: one row per basket and frequent k-itemset it holds, with the set's
-last item as ``tail``. Level ``k+1`` is found by joining occurrences to the
-basket's own items on the basket key, keeping items greater than the tail,
-and counting the extended sets with a grouped aggregate. A basket's items
-are trimmed at each level to those in one of its frequent sets. Every step
+last item as ``tail``. Level ``k+1`` is found by joining occurrences to each
+other on the basket and the first ``k-1`` items, keeping greater tails, and
+counting the joined sets with a grouped aggregate. So both parts of a set are
+frequent, and a large basket is spread over many keys. Every step
 is an equi-join or a hash aggregate with map-side partial counts, so a hot
 itemset is pre-aggregated before the shuffle and a hot basket is split by
 adaptive skew-join handling; nothing is collected to the driver except one
@@ -45,9 +45,6 @@ SUPPORT = "support"
 TAIL = "tail"
 CHUNK = "chunk_id"
 
-# Seed of the chunk hash; fixed so chunk membership is the same on every run.
-CHUNK_HASH_SEED = 42
-
 
 def check_support(min_support: int, name: str = "min_support") -> int:
     """Validate an absolute support: an integer of at least 1."""
@@ -113,18 +110,44 @@ def _extend(occ: DataFrame, items_at: DataFrame, keys: Sequence[str]) -> DataFra
     )
 
 
+def _grow(occ: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join a basket's k-sets that differ in the last item only: its (k+1)-set occurrences."""
+    prefix = F.slice(ITEMSET, 1, F.size(ITEMSET) - 1)
+    o = occ.withColumn("_prefix", prefix).alias("o")
+    p = occ.select(*keys, prefix.alias("_prefix"), TAIL).alias("p")
+    cond = [F.col(f"o.{k}") == F.col(f"p.{k}") for k in [*keys, "_prefix"]] + [F.col(f"p.{TAIL}") > F.col(f"o.{TAIL}")]
+    return o.join(p, cond, "inner").select(
+        *[F.col(f"o.{k}").alias(k) for k in keys],
+        F.array_append(F.col(f"o.{ITEMSET}"), F.col(f"p.{TAIL}")).alias(ITEMSET),
+        F.col(f"p.{TAIL}").alias(TAIL),
+    )
+
+
 class LevelStore:
     """Parquet store of finished levels, so a stopped mining run resumes where it stopped.
 
-    Layout under ``path``: ``level=<k>/frequent``, ``level=<k>/occ`` and
-    ``level=<k>/items`` hold level ``k``; ``manifest`` gets one row per
-    finished level once all three are written. A level without a manifest row
-    is rewritten whole on resume; a finished level is read back, never recounted.
+    Layout under ``path``: ``level=<k>/frequent`` and ``level=<k>/occ`` hold
+    level ``k``; ``manifest`` gets one row per finished level once both are
+    written. A level without a manifest row is rewritten whole on resume; a
+    finished level is read back, never recounted. The manifest also names the
+    run's input (``label``), support and columns, and a run with others is refused.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, label: str = ""):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.label = label
+        self.run = label
+
+    def claim(self, **parameters) -> None:
+        """Name the run that uses the store; raise if its levels belong to another."""
+        self.run = f"input={self.label!r} " + " ".join(f"{k}={v!r}" for k, v in sorted(parameters.items()))
+        if not self.manifest():
+            return
+        stored = self.spark.read.parquet(f"{self.path}/manifest")
+        other = stored.where(F.col("run") != self.run).first() if "run" in stored.columns else ("run", "unknown")
+        if other:
+            raise ValueError(f"{self.path} holds levels of another run ({other[-1]}), not of {self.run}")
 
     def _part(self, level: int, name: str) -> str:
         return f"{self.path}/level={level}/{name}"
@@ -143,25 +166,28 @@ class LevelStore:
     def is_complete(self) -> bool:
         return any(last for _, _, last in self.manifest())
 
-    def save(self, level: int, frequent: DataFrame, occ: DataFrame, items_at: DataFrame, last: bool) -> None:
+    def save(self, level: int, frequent: DataFrame, occ: DataFrame, last: bool) -> None:
         frequent.write.mode("overwrite").parquet(self._part(level, "frequent"))
         if not last:
             occ.write.mode("overwrite").parquet(self._part(level, "occ"))
-            items_at.write.mode("overwrite").parquet(self._part(level, "items"))
         n = self.spark.read.parquet(self._part(level, "frequent")).count()
         row = self.spark.createDataFrame(
-            [(level, n, last)], "level int, n_itemsets bigint, last boolean"
+            [(level, n, last, self.run)], "level int, n_itemsets bigint, last boolean, run string"
         )
         row.write.mode("append").parquet(f"{self.path}/manifest")
 
     def frequent(self, level: int) -> DataFrame:
         return self.spark.read.parquet(self._part(level, "frequent"))
 
-    def occurrences(self, level: int) -> tuple[DataFrame, DataFrame]:
-        return (
-            self.spark.read.parquet(self._part(level, "occ")),
-            self.spark.read.parquet(self._part(level, "items")),
-        )
+    def occurrences(self, level: int) -> DataFrame:
+        return self.spark.read.parquet(self._part(level, "occ"))
+
+
+def _stored_pairs(pairs: DataFrame, basket_cols, item_col: str, group_cols, stored: bool) -> DataFrame:
+    """Distinct pairs, written once; ``stored`` pairs are distinct and written already."""
+    if stored:
+        return pairs.select(*group_cols, *basket_cols, F.col(item_col).alias(ITEM))
+    return materialize(basket_pairs(pairs, basket_cols, item_col, group_cols))
 
 
 def mine_itemsets(
@@ -175,6 +201,7 @@ def mine_itemsets(
     store: LevelStore | None = None,
     stop_after: int | None = None,
     max_total: int | None = None,
+    stored: bool = False,
 ) -> DataFrame | None:
     """Every non-empty itemset held by at least ``min_support`` baskets, per group.
 
@@ -184,7 +211,8 @@ def mine_itemsets(
     ``stop_after`` the run stops after that many levels, as an interrupted run
     would, and a later call with the same store resumes it. With
     ``max_total`` the run gives up and returns ``None`` as soon as more than
-    that many itemsets have been found.
+    that many itemsets have been found. ``stored`` says that the pairs are
+    distinct, without nulls, and cut from their lineage already.
 
     Per level there are two jobs: the level's counts (kept, small) and the
     next occurrence table, written to reliable storage.
@@ -199,31 +227,37 @@ def mine_itemsets(
     cached: list[DataFrame] = []
     total = 0
     level = 1
-    occ = items_at = None
+    occ = None
+    if store is not None:
+        store.claim(min_support=min_support, baskets=keys, item=item_col, max_size=max_size)
     if store is not None and store.finished_levels() > 0:
         done = store.finished_levels()
         levels = [store.frequent(k) for k in range(1, done + 1)]
         if store.is_complete():
             return _union_levels(spark, levels, group_fields)
-        occ, items_at = store.occurrences(done)
+        occ = store.occurrences(done)
         level = done + 1
         total = sum(n for _, n, _ in store.manifest())
 
     while max_size is None or level <= max_size:
         if level == 1:
-            base = materialize(basket_pairs(pairs, basket_cols, item_col, g))
+            base = _stored_pairs(pairs, basket_cols, item_col, g, stored)
             counted = base.groupBy(*g, ITEM).agg(F.count(F.lit(1)).alias(SUPPORT))
             found = counted.where(F.col(SUPPORT) >= min_support).select(
                 *g, F.array(ITEM).alias(ITEMSET), F.lit(1).alias(SIZE), SUPPORT
             )
             ext = None
         else:
-            ext = _extend(occ, items_at, keys)
+            ext = _grow(occ, keys)
             found = _count_level(ext, g, level, min_support)
         found = found.persist(StorageLevel.MEMORY_AND_DISK)
         cached.append(found)
         n_found = found.count()
         last = n_found == 0
+        total += n_found
+        if max_total is not None and total > max_total:
+            _release(cached)
+            return None
         if not last:
             if level == 1:
                 items_at = base.join(found.select(*g, F.col(ITEMSET)[0].alias(ITEM)), [*g, ITEM], "left_semi")
@@ -231,21 +265,15 @@ def mine_itemsets(
                 occ = items_at.select(*keys, F.array(ITEM).alias(ITEMSET), F.col(ITEM).alias(TAIL))
             else:
                 occ = materialize(ext.join(found.select(*g, ITEMSET), [*g, ITEMSET], "left_semi"))
-                # An item can only extend a basket's frequent sets if it is in one of them.
-                items_at = occ.select(*keys, F.explode(ITEMSET).alias(ITEM)).distinct()
         if store is not None:
-            store.save(level, found, occ, items_at, last=last)
+            store.save(level, found, occ, last=last)
             found.unpersist()
             found = store.frequent(level)
             if not last:
-                occ, items_at = store.occurrences(level)
+                occ = store.occurrences(level)
         if last:
             break
         levels.append(found)
-        total += n_found
-        if max_total is not None and total > max_total:
-            _release(cached)
-            return None
         if stop_after is not None and level >= stop_after:
             break
         level += 1
@@ -284,6 +312,7 @@ def match_itemsets(
     basket_cols: Sequence[str] = ("user_id",),
     item_col: str = "business_id",
     group_cols: Sequence[str] = (),
+    stored: bool = False,
 ) -> DataFrame:
     """Containment join: one ``(*group_cols, *basket_cols, itemset)`` row per basket and candidate it holds.
 
@@ -298,10 +327,9 @@ def match_itemsets(
     cands = candidates.select(*g, F.array_sort(F.array_distinct(F.col(ITEMSET))).alias(ITEMSET))
     cands = materialize(cands.where(F.size(ITEMSET) > 0).dropDuplicates())
     top = cands.agg(F.max(F.size(ITEMSET))).first()[0]
-    occ1 = basket_pairs(pairs, basket_cols, item_col, g)
     if top is None:
-        return occ1.select(*keys, F.array(ITEM).alias(ITEMSET)).limit(0)
-    occ1 = materialize(occ1)
+        return pairs.select(*keys, F.array(F.col(item_col).cast("string")).alias(ITEMSET)).limit(0)
+    occ1 = _stored_pairs(pairs, basket_cols, item_col, g, stored)
     firsts = cands.select(*g, F.col(ITEMSET)[0].alias(ITEM)).distinct()
     at = occ1.join(firsts, [*g, ITEM], "left_semi")
     occ = materialize(at.select(*keys, F.array(ITEM).alias(ITEMSET), F.col(ITEM).alias(TAIL)))
@@ -330,6 +358,7 @@ def count_support(
     item_col: str = "business_id",
     group_cols: Sequence[str] = (),
     min_support: int = 1,
+    stored: bool = False,
 ) -> DataFrame:
     """Second pass: exact number of baskets holding each candidate, for candidates held by at least one.
 
@@ -337,7 +366,7 @@ def count_support(
     aggregate whose map-side partial counts absorb a hot itemset.
     """
     g = list(group_cols)
-    hits = match_itemsets(pairs, candidates, basket_cols=basket_cols, item_col=item_col, group_cols=g)
+    hits = match_itemsets(pairs, candidates, basket_cols=basket_cols, item_col=item_col, group_cols=g, stored=stored)
     counted = hits.groupBy(*g, ITEMSET).agg(F.count(F.lit(1)).alias(SUPPORT))
     return counted.where(F.col(SUPPORT) >= min_support).select(
         *g, ITEMSET, F.size(ITEMSET).cast("int").alias(SIZE), F.col(SUPPORT).cast("long")
@@ -392,12 +421,13 @@ def son_candidates(
     basket_cols: Sequence[str] = ("user_id",),
     item_col: str = "business_id",
     chunk: Column | None = None,
+    stored: bool = False,
 ) -> DataFrame:
     """First pass: the distinct itemsets locally frequent in at least one of ``P`` chunks."""
     t = local_threshold(min_support, num_chunks, local_support)
     chunk_expr = chunk if chunk is not None else hash_chunk(basket_cols, num_chunks)
     chunked = pairs.withColumn(CHUNK, chunk_expr)
-    local = mine_itemsets(chunked, t, basket_cols=basket_cols, item_col=item_col, group_cols=[CHUNK])
+    local = mine_itemsets(chunked, t, basket_cols=basket_cols, item_col=item_col, group_cols=[CHUNK], stored=stored)
     return local.select(ITEMSET, SIZE).distinct()
 
 
@@ -412,6 +442,7 @@ def son_frequent_itemsets(
     chunk: Column | None = None,
     candidates_path: str | None = None,
     frequent_path: str | None = None,
+    stored: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Both SON passes; returns ``(frequent, candidates)``.
 
@@ -420,18 +451,17 @@ def son_frequent_itemsets(
     earlier output) and the returned frames read them back.
     """
     spark = pairs.sparkSession
-    base = materialize(basket_pairs(pairs, basket_cols, item_col))
+    base = _stored_pairs(pairs, basket_cols, item_col, (), stored)
     base_cols = list(basket_cols)
-    renamed = base.withColumnRenamed(ITEM, "_item")
     cands = son_candidates(
-        renamed, min_support, num_chunks, local_support, basket_cols=base_cols, item_col="_item", chunk=chunk
+        base, min_support, num_chunks, local_support, basket_cols=base_cols, item_col=ITEM, chunk=chunk, stored=True
     )
     if candidates_path:
         cands.write.mode("overwrite").parquet(candidates_path)
         cands = spark.read.parquet(candidates_path).select(ITEMSET, SIZE)
     else:
         cands = materialize(cands)
-    frequent = count_support(renamed, cands, basket_cols=base_cols, item_col="_item", min_support=min_support)
+    frequent = count_support(base, cands, basket_cols=base_cols, item_col=ITEM, min_support=min_support, stored=True)
     if frequent_path:
         frequent.write.mode("overwrite").parquet(frequent_path)
         frequent = spark.read.parquet(frequent_path).select(ITEMSET, SIZE, SUPPORT)

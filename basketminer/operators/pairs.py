@@ -12,7 +12,6 @@ from basketminer.session import materialize
 
 # Hash buckets of the pair-counting pre-pass. The bucket table has at most
 # this many rows, which bounds what is broadcast.
-PAIR_BUCKETS = 1 << 16
 
 
 def _pair_rows(distinct_pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -88,35 +87,6 @@ def pair_support_by_period(
     return rows.groupBy("business_a", "business_b", period_col).agg(F.count(F.lit(1)).alias(SUPPORT))
 
 
-def hashed_pair_support(
-    pairs: DataFrame,
-    min_support: int,
-    basket_col: str = "user_id",
-    item_col: str = "business_id",
-    buckets: int = PAIR_BUCKETS,
-) -> DataFrame:
-    """Pair supports with a hashed pre-pass (PCY), listing pairs held by at least ``min_support`` baskets.
-
-    Pass 1 counts items and, in a fixed number of hash buckets, pairs; a pair
-    can only be frequent if both items and its bucket are. Pass 2 counts
-    exactly the pairs that pass both tests. The bucket table is bounded by
-    ``buckets`` rows, so it is broadcast.
-    """
-    check_support(min_support)
-    keys = [basket_col]
-    base = basket_pairs(pairs, keys, item_col)
-    frequent_items = base.groupBy(ITEM).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_support)
-    base = materialize(base.join(frequent_items.select(ITEM), ITEM, "left_semi"))
-    rows = _pair_rows(base, keys).withColumn(
-        "bucket", F.pmod(F.xxhash64("business_a", "business_b"), F.lit(int(buckets)))
-    )
-    heavy = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_support).select("bucket")
-    heavy = materialize(heavy)
-    survivors = rows.join(F.broadcast(heavy), "bucket", "left_semi")
-    counted = survivors.groupBy("business_a", "business_b").agg(F.count(F.lit(1)).alias(SUPPORT))
-    return counted.where(F.col(SUPPORT) >= min_support)
-
-
 def pair_lift(
     pairs: DataFrame,
     min_support: int = 5,

@@ -10,15 +10,14 @@ from pyspark.sql import functions as F
 from basketminer.operators.mining import ITEM, basket_pairs
 
 
-def approx_reach(pairs: DataFrame, basket_col: str = "user_id", item_col: str = "business_id", rsd: float = 0.01) -> DataFrame:
-    """Per item, an estimate of its distinct baskets from a HyperLogLog++ sketch.
+def approx_reach(pairs: DataFrame, basket_col: str = "user_id", item_col: str = "business_id", lg_k: int = 14) -> DataFrame:
+    """Per item, an estimate of its distinct baskets from a HyperLogLog sketch.
 
-    The sketch has a fixed size per item and is merged map-side, so a hot item
-    costs no more memory than a rare one. ``rsd`` is the relative standard
-    deviation of the estimate.
+    Sketches are merged map-side and have at most 2 ** ``lg_k`` slots, so a hot
+    item's memory is bounded; a rare item's sketch is small and nearly exact.
     """
     staged = pairs.select(basket_col, item_col).dropna()
-    return staged.groupBy(item_col).agg(F.approx_count_distinct(basket_col, rsd=rsd).cast("double").alias("approx_users"))
+    return staged.groupBy(item_col).agg(F.hll_sketch_estimate(F.hll_sketch_agg(basket_col, lg_k)).cast("double").alias("approx_users"))
 
 
 def basket_size_quantiles(

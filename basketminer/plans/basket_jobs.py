@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from basketminer.operators import baskets as B
 from basketminer.operators import sketches
 from basketminer.operators.mining import initial_capital_chunk
-from basketminer.session import work_path
+from basketminer.session import materialize, work_path
 from basketminer.sources import lines as L
 from basketminer.sources import reviews as R
 from basketminer.sources import tables
@@ -144,10 +144,13 @@ def state_pairs_extract(
     """Distinct (user, business) pairs of one state's businesses, written as CSV text with a header.
 
     Every part file starts with the header line; readers drop every header
-    line, so the parts read back as one file would.
+    line, so the parts read back as one file would. Ids are written and
+    returned exactly as stored, blanks and quotes included.
     """
     pairs = R.reviews_in_state(tables.reviews(spark, tables_dir), tables.businesses(spark, tables_dir), state)
-    pairs = pairs.select("user_id", "business_id").distinct()
+    pairs = materialize(pairs.select("user_id", "business_id").distinct())
     path = out_path or work_path(spark, f"pairs-{state}")
-    pairs.write.mode("overwrite").option("header", True).option("quote", "").csv(path)
-    return spark.read.schema("user_id string, business_id string").option("header", True).option("quote", "").csv(path)
+    pairs.write.mode("overwrite").csv(
+        path, header=True, quote="", emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    )
+    return pairs

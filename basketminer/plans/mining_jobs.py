@@ -33,6 +33,7 @@ from basketminer.operators.mining import (
     son_frequent_itemsets as _son_frequent,
     support_for_fraction,
 )
+from basketminer.functions.dates import utc_day
 from basketminer.plans import reporting
 from basketminer.session import materialize, work_path
 from basketminer.sources import lines as L
@@ -48,10 +49,6 @@ def _line_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.parse_pairs(tables.review_lines(spark, tables_dir), on_malformed="drop", keep=())
 
 
-def _n_baskets(pairs: DataFrame, basket_cols) -> int:
-    return basket_pairs(pairs, basket_cols, pairs.columns[-1]).select(*basket_cols).distinct().count()
-
-
 # ------------------------------------------------------------------------------------------
 # The three reference queries
 # ------------------------------------------------------------------------------------------
@@ -93,14 +90,14 @@ def frequent_itemsets_by_fraction(spark: SparkSession, tables_dir: str, f: float
     n = pairs.select("user_id").distinct().count()
     if n == 0:
         return mine_itemsets(pairs, 1, item_col=ITEM)
-    return mine_itemsets(pairs, support_for_fraction(f, n), item_col=ITEM)
+    return mine_itemsets(pairs, support_for_fraction(f, n), item_col=ITEM, stored=True)
 
 
 def resumable_level_mining(
     spark: SparkSession, tables_dir: str, s: int = 20, store_path: str | None = None, stop_after: int | None = None
 ) -> DataFrame:
     """Level-wise mining that stores each finished level under ``store_path`` and resumes from it."""
-    store = LevelStore(spark, store_path or work_path(spark, "levels"))
+    store = LevelStore(spark, store_path or work_path(spark, "levels"), tables_dir)
     return mine_itemsets(_pairs(spark, tables_dir), check_support(s, "s"), store=store, stop_after=stop_after)
 
 
@@ -142,26 +139,17 @@ def chunk_count_tradeoff(
 ) -> DataFrame:
     """First-pass candidate counts for several chunk counts at one support, next to the frequent count."""
     pairs = materialize(basket_pairs(_pairs(spark, tables_dir), ["user_id"], "business_id"))
-    n_frequent = mine_itemsets(pairs, s, item_col=ITEM).count()
+    n_frequent = mine_itemsets(pairs, s, item_col=ITEM, stored=True).count()
     rows = []
     for p in chunk_counts:
         t = local_threshold(s, p)
-        n_cands = _son_candidates(pairs, s, p, item_col=ITEM).count()
+        n_cands = _son_candidates(pairs, s, p, item_col=ITEM, stored=True).count()
         rows.append((int(p), int(t), int(n_cands), int(n_frequent)))
     return spark.createDataFrame(
         rows, "num_chunks int, local_support int, n_candidates bigint, n_frequent bigint"
     )
 
 
-def reference_candidate_parity(
-    spark: SparkSession, tables_dir: str, s: int = 10, num_chunks: int = 2, input_partitions: int = 2
-) -> DataFrame:
-    """Candidates of the raw lines with baskets chunked by Spark's runtime partitions, as an RDD job forms them."""
-    from basketminer.operators.runtime_chunks import runtime_candidates
-
-    return runtime_candidates(tables.review_lines(spark, tables_dir), check_support(s, "s"), num_chunks, input_partitions)
-
-
 def _capital_chunk():
     return initial_capital_chunk("user_id")
 
@@ -235,7 +223,7 @@ def association_rules(spark: SparkSession, tables_dir: str, s: int = 20, min_con
     """Rules 'users who reviewed these also reviewed that' with confidence and lift."""
     pairs = materialize(basket_pairs(_pairs(spark, tables_dir), ["user_id"], "business_id"))
     n = pairs.select("user_id").distinct().count()
-    frequent = mine_itemsets(pairs, check_support(s, "s"), item_col=ITEM)
+    frequent = mine_itemsets(pairs, check_support(s, "s"), item_col=ITEM, stored=True)
     return SM.association_rules(frequent, n, min_confidence)
 
 
@@ -251,10 +239,6 @@ def support_sweep(spark: SparkSession, tables_dir: str, supports=(5, 10, 20, 40,
     return SM.sweep_counts(mined, supports)
 
 
-class _Budget(Exception):
-    pass
-
-
 def support_threshold_search(spark: SparkSession, tables_dir: str, budget: int = 1000) -> DataFrame:
     """Smallest support whose number of frequent business sets is at most ``budget``."""
     pairs = materialize(basket_pairs(_pairs(spark, tables_dir), ["user_id"], "business_id"))
@@ -264,7 +248,7 @@ def support_threshold_search(spark: SparkSession, tables_dir: str, budget: int =
     def probe(s: int, limit: int):
         if s > n:
             return mine_itemsets(pairs.limit(0), 1, item_col=ITEM)
-        res = mine_itemsets(pairs, s, item_col=ITEM, max_total=limit)
+        res = mine_itemsets(pairs, s, item_col=ITEM, max_total=limit, stored=True)
         return res
 
     s_best, n_best = SM.smallest_support_within_budget(probe, singles, n, budget)
@@ -294,7 +278,7 @@ def top_business_pairs(spark: SparkSession, tables_dir: str, k: int = 100) -> Da
 def pair_support_by_year(spark: SparkSession, tables_dir: str, s: int = 20) -> DataFrame:
     """Yearly co-review counts of the pairs frequent over all years."""
     reviews = tables.reviews(spark, tables_dir)
-    pairs = reviews.select("user_id", "business_id", F.year("review_ts").alias("year")).where(
+    pairs = reviews.select("user_id", "business_id", F.year(utc_day(F.col("review_ts"))).alias("year")).where(
         F.col("user_id").isNotNull() & F.col("business_id").isNotNull()
     )
     frequent = materialize(PR.pair_support(pairs.select("user_id", "business_id"), check_support(s, "s")))
@@ -303,8 +287,8 @@ def pair_support_by_year(spark: SparkSession, tables_dir: str, s: int = 20) -> D
 
 
 def approx_pair_support(spark: SparkSession, tables_dir: str, s: int = 50) -> DataFrame:
-    """Pairs reaching support ``s``, counted after a hashed pre-pass that bounds memory."""
-    out = PR.hashed_pair_support(_pairs(spark, tables_dir), check_support(s, "s"))
+    """Pairs reaching support ``s``; the counts are exact, as partial sums keep memory small."""
+    out = PR.pair_support(_pairs(spark, tables_dir), check_support(s, "s"))
     return out.select("business_a", "business_b", F.col(SUPPORT).cast("double").alias("approx_support"))
 
 
@@ -323,14 +307,14 @@ def high_rating_itemsets(spark: SparkSession, tables_dir: str, s: int = 10) -> D
 def user_day_itemsets(spark: SparkSession, tables_dir: str, s: int = 5) -> DataFrame:
     """Sets of businesses reviewed by one user on one UTC day, held by at least ``s`` such baskets."""
     reviews = tables.reviews(spark, tables_dir)
-    pairs = reviews.select("user_id", F.to_date("review_ts").alias("day"), "business_id")
+    pairs = reviews.select("user_id", utc_day(F.col("review_ts")).alias("day"), "business_id")
     return mine_itemsets(pairs, check_support(s, "s"), basket_cols=["user_id", "day"])
 
 
 def itemsets_by_month(spark: SparkSession, tables_dir: str, s: int = 5) -> DataFrame:
     """Per month, the business sets held by at least ``s`` of that month's user baskets."""
     reviews = tables.reviews(spark, tables_dir)
-    pairs = reviews.select(F.date_format("review_ts", "yyyy-MM").alias("month"), "user_id", "business_id")
+    pairs = reviews.select(F.date_format(utc_day(F.col("review_ts")), "yyyy-MM").alias("month"), "user_id", "business_id")
     return mine_itemsets(pairs, check_support(s, "s"), group_cols=["month"])
 
 
@@ -359,7 +343,7 @@ def user_category_itemsets(spark: SparkSession, tables_dir: str, f: float = 0.2)
     n = user_cats.select("user_id").distinct().count()
     if n == 0:
         return mine_itemsets(user_cats, 1, item_col=ITEM)
-    return mine_itemsets(user_cats, support_for_fraction(f, n), item_col=ITEM)
+    return mine_itemsets(user_cats, support_for_fraction(f, n), item_col=ITEM, stored=True)
 
 
 def named_frequent_itemsets(spark: SparkSession, tables_dir: str, s: int = 20) -> DataFrame:
@@ -396,7 +380,7 @@ def state_large_basket_itemsets(
     base = out_dir or work_path(spark, f"state-{state}")
     pairs = state_pairs_extract(spark, tables_dir, state, f"{base}/pairs")
     kept = materialize(basket_pairs(keep_large_baskets(pairs, k), ["user_id"], "business_id"))
-    frequent, candidates = _son_frequent(kept, s, 2, item_col=ITEM)
+    frequent, candidates = _son_frequent(kept, s, 2, item_col=ITEM, stored=True)
     reporting.write_report(candidates, frequent, f"{base}/report")
     return frequent
 
@@ -441,7 +425,7 @@ def _line_report(spark, tables_dir, s, out_dir, name, basket, item, k=0):
     check_support(s, "s")
     pairs = L.parse_pairs(tables.review_lines(spark, tables_dir), on_malformed="drop", keep=())
     pairs = materialize(basket_pairs(keep_large_baskets(pairs, k, [basket], item), [basket], item))
-    frequent, candidates = _son_frequent(pairs, s, 2, basket_cols=[basket], item_col=ITEM)
+    frequent, candidates = _son_frequent(pairs, s, 2, basket_cols=[basket], item_col=ITEM, stored=True)
     base = out_dir or work_path(spark, name)
     reporting.write_report(candidates, frequent, base)
     return reporting.format_itemsets(frequent)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from basketminer.functions.dates import utc_day, utc_day_end
 from basketminer.operators.mining import mine_itemsets
 from basketminer.sources import lines as L
 from basketminer.sources.tables import REVIEW_LINES_SCHEMA, REVIEWS_SCHEMA
@@ -183,8 +184,8 @@ DAY_PAIR_SCHEMA = "day date, business_a string, business_b string, support bigin
 
 
 def day_end(review_ts) -> F.Column:
-    """The next UTC midnight after ``review_ts`` (sessions run in UTC)."""
-    return F.to_timestamp(F.date_add(F.to_date(review_ts), 1))
+    """The next UTC midnight after ``review_ts``."""
+    return utc_day_end(utc_day(review_ts))
 
 
 def is_late(review_ts, ingested_ts) -> F.Column:
@@ -246,7 +247,7 @@ class DailyPairSupport:
     def _emit(self, batch_id: int, upper, lower) -> None:
         """Write supports of days whose deadline passed in (lower, upper]; ``upper=None`` closes all."""
         pairs = read_table(self.spark, self.table("day_pairs"), "day date, user_id string, business_id string")
-        deadline = F.to_timestamp(F.date_add(F.col("day"), 1)) + F.expr(LATENESS)
+        deadline = utc_day_end(F.col("day")) + F.expr(LATENESS)
         chosen = pairs
         if upper is not None:
             chosen = chosen.where(deadline < F.lit(upper))
@@ -260,7 +261,7 @@ class DailyPairSupport:
         on_time = rows.where(
             F.col("user_id").isNotNull() & F.col("business_id").isNotNull() & ~is_late(F.col("review_ts"), F.col("ingested_ts"))
         )
-        day_pairs = on_time.select(F.to_date("review_ts").alias("day"), "user_id", "business_id").distinct()
+        day_pairs = on_time.select(utc_day(F.col("review_ts")).alias("day"), "user_id", "business_id").distinct()
         _write_batch(day_pairs, self.table("day_pairs"), batch_id)
         previous = self._clock_before(batch_id)
         latest = batch.agg(F.max("ingested_ts")).first()[0]

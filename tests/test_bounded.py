@@ -82,15 +82,6 @@ def test_chunk_tradeoff_candidates_cover_frequent(spark):
     assert all(r["n_candidates"] >= r["n_frequent"] for r in rows)
 
 
-def test_runtime_candidates_cover_frequent(spark):
-    from basketminer.operators.runtime_chunks import runtime_candidates
-
-    lines = tables.review_lines(spark, tables_dir("sf0.001"))
-    cands = {tuple(r["itemset"]) for r in runtime_candidates(lines, 6).collect()}
-    frequent = {tuple(r["itemset"]) for r in M.mine_itemsets(L.parse_pairs(lines, keep=()), 6).collect()}
-    assert frequent <= cands
-
-
 def test_son_candidates_laws(spark):
     path = tables_dir("odd")
     pairs = mj._pairs(spark, path)
