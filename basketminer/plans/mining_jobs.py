@@ -318,6 +318,12 @@ def itemsets_by_month(spark: SparkSession, tables_dir: str, s: int = 5) -> DataF
     return mine_itemsets(pairs, check_support(s, "s"), group_cols=["month"])
 
 
+def closed_itemsets_by_month(spark: SparkSession, tables_dir: str, s: int = 3) -> DataFrame:
+    """Per month, the frequent business sets whose every proper superset has a smaller support in that month."""
+    frequent = itemsets_by_month(spark, tables_dir, s)
+    return SM.closed_itemsets(frequent, ["month"]).select("month", ITEMSET, SIZE, SUPPORT)
+
+
 def itemsets_by_state(spark: SparkSession, tables_dir: str, s: int = 10) -> DataFrame:
     """Per state, the business sets held by at least ``s`` of that state's user baskets."""
     current = R.latest_businesses(tables.businesses(spark, tables_dir).select("business_id", "state", "updated_ts"))

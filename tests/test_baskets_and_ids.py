@@ -11,7 +11,7 @@ from basketminer.functions.dates import utc_day
 from basketminer.operators import levels as LV
 from basketminer.operators import mining as M
 from basketminer.operators.sketches import approx_reach
-from basketminer.plans import basket_jobs
+from basketminer.plans import basket_jobs, mining_jobs
 from tests.conftest import tables_dir
 
 
@@ -77,3 +77,15 @@ def test_chunks_are_mined_apart(spark):
         for c, n in brute({u: i for u, i in baskets.items() if u[0] == first}, 2).items()
     }
     assert {(r.chunk_id, tuple(r.itemset), r.support) for r in got.withColumnRenamed("local_count", "support").collect()} == want
+
+
+def test_closed_sets_of_each_month(spark):
+    path = tables_dir("sf0.001")
+    frequent = {(r.month, frozenset(r.itemset)): r.support for r in mining_jobs.itemsets_by_month(spark, path, 3).collect()}
+    closed = {
+        (m, c): n
+        for (m, c), n in frequent.items()
+        if not any(m == other and c < d and n == k for (other, d), k in frequent.items())
+    }
+    got = mining_jobs.closed_itemsets_by_month(spark, path).collect()
+    assert {(r.month, frozenset(r.itemset)): r.support for r in got} == closed
