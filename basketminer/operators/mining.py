@@ -316,38 +316,39 @@ def match_itemsets(
 ) -> DataFrame:
     """Containment join: one ``(*group_cols, *basket_cols, itemset)`` row per basket and candidate it holds.
 
-    Candidates are de-duplicated and their items sorted. The join walks the
-    candidates' prefixes level by level with the same occurrence joins as the
-    miner, so containment is decided by equi-joins on the basket key, never by
-    comparing every basket with every candidate.
+    Candidates are de-duplicated and their items sorted. Each candidate is
+    walked from its rarest item to its commonest: the baskets that hold the
+    items so far are joined to the candidates' next items, and those to the
+    pairs. So the work follows the support of the rarest items, and neither a
+    very large basket nor a very common item is paired with everything.
     """
-    spark = pairs.sparkSession
     g = list(group_cols)
     keys = g + list(basket_cols)
     cands = candidates.select(*g, F.array_sort(F.array_distinct(F.col(ITEMSET))).alias(ITEMSET))
     cands = materialize(cands.where(F.size(ITEMSET) > 0).dropDuplicates())
-    top = cands.agg(F.max(F.size(ITEMSET))).first()[0]
-    if top is None:
-        return pairs.select(*keys, F.array(F.col(item_col).cast("string")).alias(ITEMSET)).limit(0)
-    occ1 = _stored_pairs(pairs, basket_cols, item_col, g, stored)
-    firsts = cands.select(*g, F.col(ITEMSET)[0].alias(ITEM)).distinct()
-    at = occ1.join(firsts, [*g, ITEM], "left_semi")
-    occ = materialize(at.select(*keys, F.array(ITEM).alias(ITEMSET), F.col(ITEM).alias(TAIL)))
-    matched = []
+    base = _stored_pairs(pairs, basket_cols, item_col, g, stored)
+    common = base.groupBy(*g, ITEM).agg(F.count(F.lit(1)).alias("n"))
+    ranked = cands.select(*g, ITEMSET, F.explode(ITEMSET).alias(ITEM)).join(common, [*g, ITEM])
+    walks = ranked.groupBy(*g, ITEMSET).agg(F.array_sort(F.collect_list(F.struct("n", ITEM))).alias("walk"))
+    # A candidate with an item that no basket holds has a shorter walk.
+    walks = walks.where(F.size("walk") == F.size(ITEMSET)).select(*g, F.col(f"walk.{ITEM}").alias("walk"))
+    walks = materialize(walks)
+    top = walks.agg(F.max(F.size("walk"))).first()[0] or 0
+    out = base.select(*keys, F.array(ITEM).alias("walk"))
+    if not top:
+        return out.limit(0).withColumnRenamed("walk", ITEMSET)
+    firsts = walks.select(*g, F.slice("walk", 1, 1).alias("walk")).distinct()
+    held = out.join(firsts, [*g, "walk"], "left_semi")
+    matched = None
     for k in range(1, top + 1):
-        hit = occ.select(*keys, ITEMSET).join(cands.where(F.size(ITEMSET) == k), [*g, ITEMSET], "left_semi")
-        matched.append(hit)
-        if k == top:
-            break
-        prefixes = cands.where(F.size(ITEMSET) > k).select(*g, F.slice(ITEMSET, 1, k + 1).alias(ITEMSET)).distinct()
-        nxt = prefixes.select(*g, F.element_at(ITEMSET, k + 1).alias(ITEM)).distinct()
-        items_at = occ1.join(nxt, [*g, ITEM], "left_semi")
-        ext = _extend(occ, items_at, keys)
-        occ = materialize(ext.join(prefixes, [*g, ITEMSET], "left_semi"))
-    out = matched[0]
-    for more in matched[1:]:
-        out = out.unionByName(more)
-    return out.select(*keys, ITEMSET)
+        hit = held.join(walks.where(F.size("walk") == k), [*g, "walk"], "left_semi").select(*keys, "walk")
+        matched = hit if matched is None else matched.unionByName(hit)
+        if k < top:
+            longer = walks.where(F.size("walk") > k)
+            nexts = longer.select(*g, F.slice("walk", 1, k).alias("walk"), F.element_at("walk", k + 1).alias(ITEM)).distinct()
+            wanted = held.join(nexts, [*g, "walk"]).join(base, [*keys, ITEM], "left_semi")
+            held = materialize(wanted.select(*keys, F.array_append("walk", F.col(ITEM)).alias("walk")))
+    return matched.select(*keys, F.array_sort("walk").alias(ITEMSET))
 
 
 def count_support(
@@ -373,6 +374,30 @@ def count_support(
     )
 
 
+def mine_around_largest(
+    pairs: DataFrame,
+    min_support: int,
+    apart: int = 1,
+    *,
+    basket_cols: Sequence[str] = ("user_id",),
+    item_col: str = "business_id",
+) -> DataFrame:
+    """The result of ``mine_itemsets``, without listing the item pairs of the ``apart`` largest baskets.
+
+    An itemset of support ``s`` is held by at least ``s - apart`` of the other
+    baskets. Those are mined at that support, and what they share is counted
+    over all baskets. ``apart`` is lowered to ``s - 1`` where it is above.
+    """
+    apart = min(apart, check_support(min_support) - 1)
+    base = _stored_pairs(pairs, basket_cols, item_col, (), False)
+    largest = base.groupBy(*basket_cols).count().orderBy(F.desc("count"), *basket_cols).limit(apart)
+    rest = materialize(base.join(largest, list(basket_cols), "left_anti"))
+    shared = mine_itemsets(rest, min_support - apart, basket_cols=basket_cols, item_col=ITEM, stored=True)
+    return materialize(
+        count_support(base, shared, basket_cols=basket_cols, item_col=ITEM, min_support=min_support, stored=True)
+    )
+
+
 # --------------------------------------------------------------------------------------------
 # SON: local candidates per chunk, then exact global counts.
 # --------------------------------------------------------------------------------------------

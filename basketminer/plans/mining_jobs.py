@@ -28,6 +28,7 @@ from basketminer.operators.mining import (
     initial_capital_chunk,
     local_threshold,
     match_itemsets,
+    mine_around_largest,
     mine_itemsets,
     son_candidates as _son_candidates,
     son_frequent_itemsets as _son_frequent,
@@ -68,7 +69,7 @@ def frequent_itemsets_fpgrowth(spark: SparkSession, tables_dir: str, s: int = 20
 
 def frequent_itemsets_transposed(spark: SparkSession, tables_dir: str, s: int = 10) -> DataFrame:
     """Sets of users that at least ``s`` businesses share as reviewers."""
-    return mine_itemsets(
+    return mine_around_largest(
         _pairs(spark, tables_dir), check_support(s, "s"), basket_cols=["business_id"], item_col="user_id"
     )
 

@@ -1,55 +1,29 @@
 """A stored review table kept current by merging later batches into it.
 
-The table is partitioned by a hash bucket of review_id. A merge reads only
-the buckets its batch touches, keeps the latest version of each review
-(greatest ingested_ts) and rewrites those buckets with dynamic partition
-overwrite. Keeping the latest version is idempotent, so applying a batch
-twice, or rerunning a merge that stopped midway, gives the same table.
+A merge keeps the latest version of each review (greatest ingested_ts), so
+applying a batch twice gives the same table.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from basketminer.session import materialize
-from basketminer.sources.reviews import latest_by
+from basketminer.sources import bucket_store
+from basketminer.sources.reviews import dedupe_reviews
 from basketminer.sources.tables import REVIEWS_SCHEMA
 
-# Hash buckets of the stored table; a merge rewrites only touched buckets.
-REVIEW_BUCKETS = 64
-
 COLUMNS = [f.name for f in REVIEWS_SCHEMA.fields]
 
 
-def _bucket(buckets: int) -> Column:
-    return F.pmod(F.xxhash64(F.col("review_id")), F.lit(buckets)).cast("int")
-
-
-def write_reviews(reviews: DataFrame, path: str, buckets: int = REVIEW_BUCKETS) -> None:
-    """Store reviews partitioned by bucket, replacing earlier content."""
-    reviews.select(*COLUMNS).withColumn("bucket", _bucket(buckets)).write.mode("overwrite").partitionBy("bucket").parquet(path)
+def write_reviews(reviews: DataFrame, path: str, buckets: int = bucket_store.DEFAULT_BUCKETS) -> None:
+    """Store reviews, replacing earlier content."""
+    bucket_store.write_table(reviews.select(*COLUMNS), path, "review_id", buckets)
 
 
 def read_reviews(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*COLUMNS)
+    return bucket_store.read_table(spark, path, REVIEWS_SCHEMA)
 
 
-def merge_reviews(spark: SparkSession, path: str, batch: DataFrame, buckets: int = REVIEW_BUCKETS) -> DataFrame:
+def merge_reviews(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
     """Merge ``batch`` into the stored table by review_id, newer ingested_ts replacing older; return the table."""
-    incoming = batch.select(*COLUMNS).withColumn("bucket", _bucket(buckets))
-    try:
-        stored = spark.read.parquet(path)
-        touched = stored.join(incoming.select("bucket").distinct(), "bucket", "left_semi").select(*COLUMNS, "bucket")
-        combined = incoming.unionByName(touched)
-    except AnalysisException:
-        combined = incoming
-    merged = materialize(latest_by(combined, "review_id", "ingested_ts"))
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        merged.write.mode("overwrite").partitionBy("bucket").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    return read_reviews(spark, path)
+    return bucket_store.merge_table(batch.select(*COLUMNS), path, "review_id", dedupe_reviews)

@@ -261,3 +261,54 @@ def test_top_pairs_match_brute_force_with_ties(spark, k):
     want = [(i + 1, a, b, n) for i, ((a, b), n) in enumerate(ranked)]
     got = [(r["rank"], r["business_a"], r["business_b"], r["support"]) for r in top_pairs(pairs_of(spark, FIXTURE), k).orderBy("rank").collect()]
     assert got == want
+
+
+# Made up for the test: capital initials form chunk 0, the others chunk 1, and each has frequent sets of its own.
+CHUNKED = {
+    "Ann": ["a", "b", "c"],
+    "Bob": ["a", "b"],
+    "Cy": ["a", "b", "c", "e"],
+    "dan": ["c", "d"],
+    "eve": ["b", "c", "d"],
+    "fay": ["a", "c", "d"],
+    "gil": ["b"],
+}
+
+
+def test_level_steps_keep_chunks_apart(spark):
+    from basketminer.operators import levels as LV
+    from basketminer.operators.baskets import profile_chunks
+
+    pairs, chunk = pairs_of(spark, CHUNKED), M.initial_capital_chunk("user_id")
+    chunks = [{u: b for u, b in CHUNKED.items() if u[0].isupper() == (c == 0)} for c in (0, 1)]
+    local = [brute_force(c, 2) for c in chunks]
+    assert local[0].keys() - local[1].keys() and local[1].keys() - local[0].keys()
+
+    found = LV.local_frequent(pairs, 2, 2, chunk).collect()
+    assert {(r.chunk_id, tuple(r.itemset)): r.local_count for r in found} == {
+        (c, s): n for c in (0, 1) for s, n in local[c].items() if len(s) == 2
+    }
+    trimmed = {(r.chunk_id, r.user_id): r["items"] for r in LV.trim_baskets(pairs, 2, 2, chunk).collect()}
+    alive = [{i for s in local[c] if len(s) == 2 for i in s} for c in (0, 1)]
+    want = {(c, u): sorted(alive[c] & set(b)) for c in (0, 1) for u, b in chunks[c].items()}
+    assert trimmed == {k: v for k, v in want.items() if v}
+    for n in (1, 2):
+        pruned = {(r.chunk_id, tuple(r.itemset)) for r in LV.prune_candidates(pairs, n, 2, chunk).collect()}
+        assert pruned == {
+            (c, s)
+            for c in (0, 1)
+            for s in itertools.combinations("abcde", n + 1)
+            if all(part in local[c] for part in itertools.combinations(s, n))
+        }
+    union = LV.union_candidates(LV.apriori_chunks(pairs, 2, chunk)).collect()
+    assert sorted(tuple(r.itemset) for r in union) == sorted({*local[0], *local[1]})
+    profile = {r.chunk_id: (r.n_baskets, r.n_items, r.max_basket_size) for r in profile_chunks(pairs, chunk).collect()}
+    assert profile == {c: (len(b), len(set().union(*b.values())), max(map(len, b.values()))) for c, b in enumerate(chunks)}
+
+
+@pytest.mark.parametrize("apart", [0, 1, 2, 9])
+def test_one_very_large_basket(spark, apart):
+    items = [f"i{n:03d}" for n in range(300)]
+    baskets = {"all": items} | {f"u{n}": items[n % 7 : n % 7 + 4] for n in range(20)}
+    got = as_dict(M.mine_around_largest(pairs_of(spark, baskets), 4, apart))
+    assert got == brute_force({b: [i for i in held if i < "i012"] for b, held in baskets.items()}, 4)
