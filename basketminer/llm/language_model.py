@@ -268,32 +268,50 @@ def score_texts(
     counts = materialize(corpus_counts(training, text_col))
     vocabulary = Vocabulary.of(counts)
     model = train_model(training, vocabulary, text_col)
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, model))
+    # A worker keeps the scorer, with the normalisers it has computed, for all its tasks.
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, Scorer(model)))
     fields = {"row": pa.int64(), "token": pa.string(), "n": pa.int64(), "known": pa.int64(), "base": pa.float64(), "score": pa.float64()}
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row for each text, and one for each of its tokens that the table lacks."""
-        known, own = shared.value
-        scorer = Scorer(own)
-        seen = np.flatnonzero(known.counts > 0)
-        base = known.base_log10(known.counts)
-        rare = np.where(np.arange(len(base)) >= MODEL_SIZE, known.rare_log10(known.counts), 0.0)
-        is_seen = np.zeros(len(base), np.int64)
-        is_seen[seen] = 1
+        known, scorer = shared.value
+        # The last places are for tokens that the table lacks, at -1; their parts of the sums are joined.
+        base = np.append(known.base_log10(known.counts), 0.0)
+        rare = np.append(np.where(np.arange(len(known.counts)) >= MODEL_SIZE, known.rare_log10(known.counts), 0.0), 0.0)
+        is_seen = np.append(known.counts > 0, False).astype(np.int64)
+
+        def record(*columns) -> pa.RecordBatch:
+            missing = [pa.nulls(len(columns[0]), t) for t in list(fields.values())[len(columns) :]]
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, fields.values())] + missing, list(fields))
+
+        def text_sums(ids: list[int], texts: list[np.ndarray]) -> pa.RecordBatch:
+            at = np.concatenate([part for text in texts for part in ((BEGIN, BEGIN), text)])
+            scores, at = scorer.log10(_classes(at)), at[at != BEGIN]
+            lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+            starts = np.cumsum(lengths) - lengths
+            sums = (np.add.reduceat(values, starts) for values in (is_seen[at], base[at], scores + rare[at]))
+            return record(ids, [f" {i}" for i in ids], lengths, *sums)
+
+        ids, texts, size = [], [], 0
+        owners, others, times = [], [], []
         for batch in batches:
-            out: list[tuple] = []
             for row, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()), strict=True):
                 words, found = known.tokens(text.as_py())
-                held = found[found >= 0]
-                total = scorer.log10(np.concatenate(([BEGIN, BEGIN], _classes(found)))).sum() + rare[held].sum()
-                out.append((row, f" {row}", len(found), int(is_seen[held].sum()), float(base[held].sum()), float(total)))
-                others = Counter(words[i] for i in np.flatnonzero(found < 0).tolist())
-                out += [(row, w.decode(), n, None, None, None) for w, n in others.items()]
-                if len(out) > 1 << 16:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), fields.values())], list(fields))
-                    out = []
-            if out:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), fields.values())], list(fields))
+                lacking = Counter(words[i] for i in np.flatnonzero(found < 0).tolist())
+                owners.extend(repeat(row, len(lacking)))
+                others.extend(lacking)
+                times.extend(lacking.values())
+                ids.append(row)
+                texts.append(found)
+                size += len(found)
+                if size > _FLUSH:
+                    yield text_sums(ids, texts)
+                    yield record(owners, pa.array(others, pa.binary()).cast(pa.string()), times)
+                    ids, texts, size = [], [], 0
+                    owners, others, times = [], [], []
+        if ids:
+            yield text_sums(ids, texts)
+            yield record(owners, pa.array(others, pa.binary()).cast(pa.string()), times)
 
     rows = docs.select(
         F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), (~learns).alias("held_out"), F.col(text_col).alias("text")
