@@ -1,4 +1,4 @@
-"""Counting of business pairs: supports, top pairs, yearly tracks and hashed pre-filtering."""
+"""Counting of business pairs: supports, top pairs, yearly tracks and similarity."""
 
 from __future__ import annotations
 
@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 from basketminer.operators.mining import ITEM, ITEMSET, SUPPORT, TAIL, _extend, basket_pairs, check_support
 from basketminer.session import materialize
 
-# Hash buckets of the pair-counting pre-pass. The bucket table has at most
-# this many rows, which bounds what is broadcast.
-
 
 def _pair_rows(distinct_pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each basket's pairs of distinct items: ``(*keys, a, b)`` with ``a < b``, by a self join on the key."""

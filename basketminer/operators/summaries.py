@@ -55,29 +55,42 @@ def closed_itemsets(frequent: DataFrame, group_cols: Sequence[str] = ()) -> Data
     return frequent.join(absorbed, [*g, ITEMSET, SUPPORT], "left_anti")
 
 
-def association_rules(frequent: DataFrame, n_baskets: int, min_confidence: float = 0.3) -> DataFrame:
-    """Rules ``antecedent -> consequent`` with one-item consequents, confidence and lift.
+def confident_rules(frequent: DataFrame, min_confidence: float, group_cols: Sequence[str] = ()) -> DataFrame:
+    """Rules ``antecedent -> consequent`` with one-item consequents: ``(*group_cols, antecedent, consequent, support, confidence)``.
 
-    Both supports it divides by are supports of frequent sets (subsets of a
-    frequent set), so they come from equi joins on the result itself.
+    Both supports it divides are supports of frequent sets (subsets of a
+    frequent set), so they come from an equi join of the result with itself.
     """
-    parts = _immediate_subsets(frequent)
-    by_set = frequent.select(F.col(ITEMSET).alias("subset"), F.col(SUPPORT).alias("antecedent_support"))
-    singles = frequent.where(F.col(SIZE) == 1).select(
-        F.col(ITEMSET)[0].alias("dropped"), F.col(SUPPORT).alias("consequent_support")
-    )
-    rules = parts.join(by_set, "subset").join(singles, "dropped")
-    confidence = F.col("super_support") / F.col("antecedent_support")
-    lift = confidence / (F.col("consequent_support") / F.lit(float(n_baskets)))
+    g = list(group_cols)
+    by_set = frequent.select(*g, F.col(ITEMSET).alias("subset"), F.col(SUPPORT).alias("antecedent_support"))
+    rules = _immediate_subsets(frequent, g).join(by_set, [*g, "subset"])
     return rules.select(
+        *g,
         F.col("subset").alias("antecedent"),
         F.col("dropped").alias("consequent"),
-        F.col("super_support").cast("long").alias("support"),
-        confidence.cast("double").alias("confidence"),
-        lift.cast("double").alias("lift"),
+        F.col("super_support").cast("long").alias(SUPPORT),
+        (F.col("super_support") / F.col("antecedent_support")).cast("double").alias("confidence"),
     ).where(F.col("confidence") >= float(min_confidence))
 
 
+def association_rules(
+    frequent: DataFrame, n_baskets: int | DataFrame, min_confidence: float = 0.3, group_cols: Sequence[str] = ()
+) -> DataFrame:
+    """``confident_rules`` with their lift against the consequent's own support.
+
+    ``n_baskets`` is the number of baskets, or with ``group_cols`` a frame
+    ``(*group_cols, n_baskets)`` with one row per group.
+    """
+    g = list(group_cols)
+    singles = frequent.where(F.col(SIZE) == 1).select(
+        *g, F.col(ITEMSET)[0].alias("consequent"), F.col(SUPPORT).alias("consequent_support")
+    )
+    rules = confident_rules(frequent, min_confidence, g).join(singles, [*g, "consequent"])
+    rules = rules.join(n_baskets, g) if g else rules.withColumn("n_baskets", F.lit(n_baskets))
+    lift = F.col("confidence") / (F.col("consequent_support") / F.col("n_baskets"))
+    return rules.select(*g, "antecedent", "consequent", SUPPORT, "confidence", lift.cast("double").alias("lift"))
+
+
 def counts_by_size(frequent: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
     """Per itemset size: how many frequent itemsets and the sum of their supports."""
     return frequent.groupBy(*group_cols, SIZE).agg(

@@ -381,6 +381,106 @@ FROM s JOIN fr ON fr.support >= s.min_support GROUP BY 1, 2
 """
 
 # Final tables of the streaming jobs, once the whole table has arrived.
+# Rules of frequent sets ``fr`` (g, itemset, size, support): antecedent, consequent, support, confidence.
+RULES_OF_SETS = """
+SELECT p.g, list_filter(p.itemset, lambda x: x <> p.y) AS antecedent, p.y AS consequent, p.support,
+       p.support / a.support AS confidence
+FROM (SELECT g, itemset, support, unnest(itemset) AS y FROM fr WHERE size >= 2) p
+JOIN fr a ON a.g = p.g AND a.itemset = list_filter(p.itemset, lambda x: x <> p.y)
+"""
+
+BASKET_LISTS = "SELECT user_id, list(DISTINCT business_id) AS held FROM ({pairs}) GROUP BY user_id"
+
+BUSINESS_RECOMMENDATIONS_SQL = f"""
+WITH fr AS MATERIALIZED ({itemsets_sql(USER_PAIRS, "20")}),
+rules AS (SELECT * FROM ({RULES_OF_SETS}) WHERE confidence >= 0.1),
+scored AS (
+  SELECT u.user_id, r.consequent AS business_id, max(r.confidence)::DOUBLE AS score
+  FROM ({BASKET_LISTS.format(pairs=REVIEW_PAIRS_SQL)}) u
+  JOIN rules r ON list_has_all(u.held, r.antecedent) AND NOT list_contains(u.held, r.consequent)
+  GROUP BY u.user_id, r.consequent
+)
+SELECT user_id, rank::INTEGER AS rank, business_id, score
+FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, business_id) AS rank FROM scored)
+WHERE rank <= 5
+"""
+
+EARLIER_REVIEW = "timezone('UTC', review_ts) < TIMESTAMP '2021-01-01'"
+
+RULE_HOLDOUT_CHECK_SQL = f"""
+WITH fr AS MATERIALIZED ({itemsets_sql(f"{USER_PAIRS} AND {EARLIER_REVIEW}", "10")}),
+rules AS (SELECT * FROM ({RULES_OF_SETS}) WHERE confidence >= 0.3),
+test AS ({BASKET_LISTS.format(pairs=f"{REVIEW_PAIRS_SQL} AND NOT ({EARLIER_REVIEW})")}),
+checked AS (
+  SELECT r.antecedent, r.consequent, r.support, r.confidence, count(t.user_id) AS n_antecedent,
+         count(t.user_id) FILTER (list_contains(t.held, r.consequent)) AS n_both
+  FROM rules r LEFT JOIN test t ON list_has_all(t.held, r.antecedent)
+  GROUP BY ALL
+)
+SELECT antecedent, consequent, support::BIGINT AS train_support, confidence::DOUBLE AS train_confidence,
+       n_antecedent::BIGINT AS test_antecedents, n_both::BIGINT AS test_support,
+       (n_both / nullif(n_antecedent, 0))::DOUBLE AS test_confidence
+FROM checked
+"""
+
+STATE_PAIRS = (
+    f"SELECT upper(trim(b.state)) AS g, r.user_id AS b, r.business_id AS i FROM ({REVIEW_PAIRS_SQL}) r "
+    f"JOIN ({LATEST_BUSINESSES_SQL}) b ON b.business_id = r.business_id"
+)
+
+RULE_LIFT_BY_STATE_SQL = f"""
+WITH fr AS MATERIALIZED ({itemsets_sql(STATE_PAIRS, "10")}),
+n AS (SELECT g, count(DISTINCT b) AS n FROM ({STATE_PAIRS}) GROUP BY g)
+SELECT r.g AS state, r.antecedent, r.consequent, r.support::BIGINT AS support, r.confidence::DOUBLE AS confidence,
+       (r.confidence / (y.support / n.n))::DOUBLE AS lift
+FROM ({RULES_OF_SETS}) r JOIN fr y ON y.g = r.g AND y.itemset = [r.consequent] JOIN n ON n.g = r.g
+WHERE r.confidence >= 0.3
+"""
+
+FREQUENT_BUSINESS_SEQUENCES_SQL = """
+WITH RECURSIVE e AS (
+  SELECT user_id AS u, business_id AS i, min(review_ts) AS ts FROM reviews
+  WHERE user_id IS NOT NULL AND business_id IS NOT NULL GROUP BY user_id, business_id
+),
+occ(u, ts, sequence) AS (
+  SELECT u, ts, [i] FROM e QUALIFY count(*) OVER (PARTITION BY i) >= 10
+  UNION ALL
+  SELECT o.u, e.ts, list_append(o.sequence, e.i) FROM occ o JOIN e ON e.u = o.u AND e.ts > o.ts
+  QUALIFY count(*) OVER (PARTITION BY o.sequence, e.i) >= 10
+)
+SELECT sequence, len(sequence)::INTEGER AS length, count(*)::BIGINT AS support FROM occ GROUP BY sequence
+"""
+
+COORDINATED_REVIEWERS_SQL = """
+WITH e AS (
+  SELECT DISTINCT user_id AS u, business_id AS i, review_ts AS ts FROM reviews
+  WHERE user_id IS NOT NULL AND business_id IS NOT NULL
+),
+met AS (
+  SELECT DISTINCT a.u AS user_a, b.u AS user_b, a.i
+  FROM e a JOIN e b ON a.i = b.i AND a.u < b.u
+  AND b.ts BETWEEN a.ts - INTERVAL 168 HOUR AND a.ts + INTERVAL 168 HOUR
+)
+SELECT user_a, user_b, count(*)::INTEGER AS n_businesses, list(i ORDER BY i) AS businesses
+FROM met GROUP BY user_a, user_b HAVING count(*) >= 3
+"""
+
+BUSINESS_COMMUNITIES_SQL = f"""
+WITH RECURSIVE n AS (SELECT business_id, count(*) AS n FROM ({DISTINCT_PAIRS}) GROUP BY business_id),
+link AS MATERIALIZED (
+  SELECT p.business_a AS a, p.business_b AS b FROM ({PAIR_COUNTS}) p
+  JOIN n x ON x.business_id = p.business_a JOIN n y ON y.business_id = p.business_b
+  WHERE p.support >= 5 AND p.support / (x.n + y.n - p.support) >= 0.12
+),
+reach(a, b) AS (
+  SELECT business_id, business_id FROM n
+  UNION
+  SELECT r.a, l.b FROM reach r JOIN (SELECT a, b FROM link UNION ALL SELECT b, a FROM link) l ON l.a = r.b
+)
+SELECT a AS business_id, min(b) AS community_id, count(*)::BIGINT AS n_businesses FROM reach GROUP BY a
+"""
+
+
 STREAM_REVIEW_PAIRS_SQL = """
 SELECT review_id, user_id, business_id, ingested_ts AS first_ingested_ts FROM (
   SELECT * FROM reviews QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY ingested_ts) = 1
@@ -486,6 +586,12 @@ def oracle_queries() -> dict[str, str]:
         "high_rating_itemsets": HIGH_RATING_ITEMSETS_SQL,
         "pair_support_by_year": PAIR_SUPPORT_BY_YEAR_SQL,
         "support_sweep": SUPPORT_SWEEP_SQL,
+        "business_recommendations": BUSINESS_RECOMMENDATIONS_SQL,
+        "rule_holdout_check": RULE_HOLDOUT_CHECK_SQL,
+        "rule_lift_by_state": RULE_LIFT_BY_STATE_SQL,
+        "frequent_business_sequences": FREQUENT_BUSINESS_SEQUENCES_SQL,
+        "coordinated_reviewers": COORDINATED_REVIEWERS_SQL,
+        "business_communities": BUSINESS_COMMUNITIES_SQL,
         "stream_review_pairs": STREAM_REVIEW_PAIRS_SQL,
         "stream_line_ingest": STREAM_LINE_INGEST_SQL,
         "stream_user_baskets": STREAM_USER_BASKETS_SQL,

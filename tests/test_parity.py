@@ -9,6 +9,7 @@ from __future__ import annotations
 import pytest
 
 from basketminer.plans import basket_jobs as bj
+from basketminer.plans import insight_jobs as ij
 from basketminer.plans import mining_jobs as mj
 from basketminer.plans.oracle import oracle_queries
 
@@ -77,6 +78,12 @@ JOBS = {
     "high_rating_itemsets": mj.high_rating_itemsets,
     "pair_support_by_year": mj.pair_support_by_year,
     "support_sweep": mj.support_sweep,
+    "business_recommendations": ij.business_recommendations,
+    "rule_holdout_check": ij.rule_holdout_check,
+    "rule_lift_by_state": ij.rule_lift_by_state,
+    "frequent_business_sequences": ij.frequent_business_sequences,
+    "coordinated_reviewers": ij.coordinated_reviewers,
+    "business_communities": ij.business_communities,
 }
 
 SQL = oracle_queries()
