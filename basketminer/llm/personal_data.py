@@ -1,7 +1,8 @@
 """Personal data in texts: patterns propose spans, checksums confirm them, nearby words weigh in.
 
-Each kind has a pattern, a check and a starting score. Context words just before
-a span raise its score; a span counts if its score reaches ``THRESHOLD``. E-mail
+Each kind has a pattern, a check and a starting score. Context words close before
+or after a span raise its score, and so that of every number in the same list; a
+span counts if its score reaches ``THRESHOLD``. E-mail
 addresses, IP addresses, payment cards and international phone numbers pass on
 their own form and checks; weaker kinds need a checksum or a context word.
 
@@ -22,6 +23,10 @@ from basketminer.llm.documents import free_name
 THRESHOLD = 0.5
 CONTEXT_CHARS = 40
 CONTEXT_SCORE = 0.3
+#: What stands between the entries of a list: signs, and at most one short word.
+_BETWEEN = r"[^\p{L}\p{N}]{1,8}(?:\p{L}{1,4}[^\p{L}\p{N}]{1,8})?"
+#: Matches that a context window can reach across; those of kinds with context have 11 characters or more.
+_BESIDE = 4
 
 
 def _digits(value: Column) -> Column:
@@ -67,6 +72,11 @@ class Kind:
     score: float = 1.0
     context: str = ""
 
+    @property
+    def searched(self) -> str:
+        """The pattern that texts are cut at: whole lists of matches, if context counts."""
+        return f"{self.pattern}(?:{_BETWEEN}{self.pattern})*+" if self.context else self.pattern
+
 
 #: The kinds in the order in which spans are listed and texts are redacted.
 KINDS = [
@@ -111,33 +121,75 @@ KINDS = [
 PLAIN_KINDS = ("email", "ip", "card", "phone")
 
 
-def _confirmed(kind: Kind, before: Column, value: Column) -> Column:
-    """Whether a match passes its check and its score, given the text before it, reaches the threshold."""
+def _matches(text: Column, kind: Kind) -> Column:
+    """All matches of a kind, lists as one; texts that can't have one aren't searched."""
+    return F.when(text.rlike(f"[{kind.hint}]"), F.regexp_extract_all(text, F.lit(kind.searched), 0))
+
+
+def _cut(text: Column, pattern: str, matches: Column) -> Column:
+    """Array of (before, value): each match and the text since the one before it; the last piece has no value."""
+    return F.arrays_zip(F.split(text, pattern).alias("before"), matches.alias("value"))
+
+
+def _near_context(pieces: Column, piece: Column, i: Column, context: str) -> Column:
+    """Whether a context word lies within reach of the i-th piece's value, on either side, across other matches too."""
+    # One character more than the reach shows whether a word at the edge is whole.
+    size = F.lit(CONTEXT_CHARS + 1)
+
+    def whole(p: Column) -> Column:
+        return F.concat(p["before"], F.coalesce(p["value"], F.lit("")))
+
+    earlier = F.slice(pieces, F.greatest(i + 1 - _BESIDE, F.lit(1)), F.least(i, F.lit(_BESIDE)))
+    earlier = F.array_join(F.transform(earlier, lambda p: F.right(whole(p), size)), "")
+    later = F.array_join(F.transform(F.slice(pieces, i + 2, F.lit(_BESIDE)), lambda p: F.left(whole(p), size)), "")
+    before = F.right(F.concat(F.lit(" "), earlier, F.right(piece["before"], size)), size)
+    after = F.left(F.concat(later, F.lit(" ")), size)
+    return before.rlike(rf"(?!\A){context}") | after.rlike(rf"{context}(?!\z)")
+
+
+def _pieces(text: Column, kind: Kind, matches: Column) -> Column:
+    """The whole text as an array of (before, value, near), in order; ``near``: a context word is close to the value."""
+    pieces = _cut(text, kind.searched, matches)
+
+    def piece(before: Column, value: Column, near: Column) -> Column:
+        return F.struct(before.alias("before"), value.alias("value"), near.alias("near"))
+
     if not kind.context:
-        return kind.check(value)
-    near = F.right(before, F.lit(CONTEXT_CHARS)).rlike(kind.context)
-    return kind.check(value) & (F.lit(kind.score) + F.when(near, CONTEXT_SCORE).otherwise(0.0) >= THRESHOLD)
+        return F.transform(pieces, lambda p: piece(p["before"], p["value"], F.lit(False)))
 
+    def entries(p: Column) -> Column:
+        """The text before a list, then each of its entries."""
+        listed = _cut(p["value"], kind.pattern, F.regexp_extract_all(p["value"], F.lit(kind.pattern), 0))
+        each = F.transform(listed, lambda e: piece(e["before"], e["value"], p["near"]))
+        first = F.array(piece(p["before"], F.lit(None).cast("string"), F.lit(False)))
+        return F.when(p["value"].isNull(), first).otherwise(F.concat(first, each))
 
-def _matches(text: Column, kind: Kind) -> Column:
-    """All matches of a kind's pattern; texts that can't have one aren't searched."""
-    return F.when(text.rlike(f"[{kind.hint}]"), F.regexp_extract_all(text, F.lit(kind.pattern), 0))
+    # A one-element array names the pieces, so that the text is cut once.
+    marked = F.transform(
+        F.array(pieces),
+        lambda all_: F.transform(all_, lambda p, i: piece(p["before"], p["value"], _near_context(all_, p, i, kind.context))),
+    )
+    return F.flatten(F.transform(F.element_at(marked, 1), entries))
+
+
+def _confirmed(kind: Kind, piece: Column) -> Column:
+    """Whether a piece's value passes its check and its score reaches the threshold."""
+    score = F.lit(kind.score) + F.when(piece["near"], CONTEXT_SCORE).otherwise(0.0)
+    return piece["value"].isNotNull() & kind.check(piece["value"]) & (score >= THRESHOLD)
 
 
 def _spans(text: Column, kind: Kind, matches: Column) -> Column:
     """Array of (start, end) in code points of the confirmed matches."""
-    pieces = F.arrays_zip(F.split(text, kind.pattern).alias("before"), matches.alias("value"))
     empty = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start: int, end: int>>").alias("found"))
 
     def step(state: Column, piece: Column) -> Column:
         start = state["at"] + F.char_length(piece["before"])
-        end = start + F.char_length(piece["value"])
+        end = start + F.coalesce(F.char_length(piece["value"]), F.lit(0))
         span = F.array(F.struct(start.alias("start"), end.alias("end")))
-        found = F.when(_confirmed(kind, piece["before"], piece["value"]), F.concat(state["found"], span)).otherwise(state["found"])
+        found = F.when(_confirmed(kind, piece), F.concat(state["found"], span)).otherwise(state["found"])
         return F.struct(end.alias("at"), found.alias("found"))
 
-    # The piece after the last match has no value.
-    found = F.aggregate(F.filter(pieces, lambda p: p["value"].isNotNull()), empty, step, lambda s: s["found"])
+    found = F.aggregate(_pieces(text, kind, matches), empty, step, lambda s: s["found"])
     return F.when(F.size(matches) > 0, found).otherwise(empty["found"])
 
 
@@ -156,11 +208,11 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 def _without(text: Column, kind: Kind, matches: Column) -> Column:
     """The text with its confirmed matches replaced by the kind's name."""
 
-    def put(before: Column, value: Column) -> Column:
-        confirmed = F.when(_confirmed(kind, before, value), f"<{kind.name.upper()}>").otherwise(value)
-        return F.concat(before, F.coalesce(confirmed, F.lit("")))
+    def put(piece: Column) -> Column:
+        shown = F.when(_confirmed(kind, piece), f"<{kind.name.upper()}>").otherwise(piece["value"])
+        return F.concat(piece["before"], F.coalesce(shown, F.lit("")))
 
-    return F.array_join(F.zip_with(F.split(text, kind.pattern), matches, put), "")
+    return F.array_join(F.transform(_pieces(text, kind, matches), put), "")
 
 
 def redact(docs: DataFrame, text_col: str = "text") -> DataFrame:
