@@ -29,15 +29,15 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _IDENTIFIER = re.compile(
-    r"""\b(?:user(?:name)?|login|client_?id|account|access_?key(?:_?id)?)["']?\x20*[:=]\x20*["']?([\w.@-]{3,128})""",
+    r"""\b(?:user(?:name)?|login|client_?id|account|access_?key(?:_?id)?)["']?\x20*[:=]\x20*["']?([\w.@-]{3,}+)""",
     re.IGNORECASE | re.ASCII,
 )
-_OPAQUE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,200}(?![A-Za-z0-9+/_-])", re.ASCII)
-_ENDPOINT = re.compile(r"\b(?:https?|wss?|ftp|jdbc:\w+|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\s\"'<>]{4,500}", re.ASCII)
+_OPAQUE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+", re.ASCII)
+_ENDPOINT = re.compile(r"\b(?:https?|wss?|ftp|jdbc:\w+|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\s\"'<>]{4,}+", re.ASCII)
 _SCOPE_END = re.compile(r"\n[ \t\r]*\n")
 #: The part that each kind plays in a credential.
 ROLES = {"assign": "secret", "hex": "secret", "opaque": "secret", "access": "identifier", "identifier": "identifier", "endpoint": "endpoint"}
-#: Parts of one credential start at most this many characters apart.
+#: Between two parts of one credential lie at most this many characters.
 REACH = 400
 
 
@@ -104,11 +104,15 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     role = F.create_map(*(F.lit(x) for i, k in enumerate(KINDS) for x in (i, ROLES[k])))
     parts = rows.where(F.exists("parts", lambda p: p["kind"] >= _STRONG)).select("row", F.inline("parts"))
     parts = parts.withColumn("role", role[F.col("kind")])
-    # The interval join: what lies within reach of each part, in its scope. The frame holds no pairs.
-    near = Window.partitionBy("row", "scope").orderBy("start").rangeBetween(-reach, reach)
+    # The interval join: what lies within reach of each part, in its scope. Of each role, the furthest
+    # end so far and the nearest start to come are enough, so the frames hold no pairs.
+    scope = Window.partitionBy("row", "scope")
+    so_far, to_come = (scope.orderBy(o).rangeBetween(Window.unboundedPreceding, Window.currentRow) for o in (F.asc("start"), F.desc("start")))
 
     def has(r: str):
-        return F.max(F.col("role") == r).over(near)
+        end = F.max(F.when(F.col("role") == r, F.col("end"))).over(so_far)
+        start = F.min(F.when(F.col("role") == r, F.col("start"))).over(to_come)
+        return F.coalesce(end >= F.col("start") - reach, F.lit(False)) | F.coalesce(start <= F.col("end") + reach, F.lit(False))
 
     other = F.when(F.col("role") == "secret", F.col("identifier") | F.col("endpoint")).otherwise(F.col("secret"))
     linked = (
