@@ -19,11 +19,15 @@ from basketminer.session import work_path
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents in a known language, and name it where ``lang`` is null.
+    """Keep documents whose text has a letter, and name their language where ``lang`` is null.
 
-    Texts that are null or have no letter go.
+    Texts that are null or have no letter go. If no document names its language,
+    there is nothing to learn from, and ``lang`` stays null.
     """
-    language = language_id.predict_language(docs, language_id.train_language_model(docs))["lang"]
+    model = language_id.train_language_model(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    language = language_id.predict_language(docs, model)["lang"]
     found = docs.withColumn("lang_found", language).where(F.col("lang_found") != language_id.UNKNOWN)
     return found.withColumn("lang", F.coalesce("lang", "lang_found")).drop("lang_found")
 

@@ -29,6 +29,16 @@ def test_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == len(seen["encode"])
 
 
+def test_corpus_without_languages_is_kept(spark, tmp_path):
+    texts = [*(prose(i, 120) for i in range(20)), "É", "12 34", "", None]
+    rows = [(i, t, None, "s", len(t or "")) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.identify_languages(spark, docs, str(tmp_path)).collect()
+    assert {(r.doc_id, r.lang) for r in kept} == {(i, None) for i in range(21)}
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() > 0
+
+
 def test_empty_corpus(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(
         str(tmp_path / "documents.parquet")
