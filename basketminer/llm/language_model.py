@@ -2,22 +2,28 @@
 
 The model predicts a token from the two before it: each context word's vector is
 scaled by its position, their sum is the predicted vector, and a token's score is
-that vector times its own, plus a bias. The commonest tokens have vectors of
-their own. All others form one class, inside which their corpus counts share out
-the probability, so every text gets a true, normalised probability.
+that vector times its own, plus a bias. Every word that the table has room for has
+vectors of its own. The others are dealt by a hash to many classes that have
+vectors, inside which their corpus counts share out the probability.
+
+Words and classes together are the model's units. They are grouped by frequency,
+and a unit's probability is that of its group times that of the unit within the
+group. Both steps are normalised over a few hundred scores, so every text gets a
+true probability at little cost.
 
 Training runs in the tasks that read the texts: each task takes gradient steps
 over all its texts from the same starting point, and the parameters are
-averaged, weighted by the number of tokens read.
+averaged, each unit's weighted by how often a task read it.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate, repeat
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +32,14 @@ from pyspark.sql import functions as F
 
 from basketminer.session import materialize
 
-#: Tokens whose counts every task holds; the counts of rarer tokens are joined.
+#: Words with vectors of their own, at most; every task holds them. The counts of rarer words are joined.
 TABLE_SIZE = 1 << 16
-#: Tokens with vectors of their own, with the three classes below.
-MODEL_SIZE = 1 << 10
-RARE, END, BEGIN = 0, 1, 2
-_CLASSES = 3
+#: Classes of the rarer words, at most, and the words that a class has at least, about.
+MAX_CLASSES = 1 << 12
+WORDS_PER_CLASS = 16
+#: The first units; the classes follow, then the words of the table.
+END, BEGIN = 0, 1
+_FIRST_CLASS = 2
 #: The token after the last word of a text. No word is empty.
 END_TOKEN = ""
 DIMENSIONS = 16
@@ -39,7 +47,9 @@ NOISE = 32
 LEARNING_RATE = 0.2
 _BATCH = 1024
 _FLUSH = 1 << 18
-_CONTEXTS_AT_ONCE = 2048
+_SCORES_AT_ONCE = 1 << 16
+#: Units whose parameters travel as one row.
+_BLOCK = 256
 
 
 def corpus_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -71,14 +81,13 @@ def corpus_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 @dataclass
 class Vocabulary:
-    """Corpus totals and the commonest tokens: their positions, and log10 probabilities by count."""
+    """Corpus totals, the units of the table's words, the counts of all units, and the distinct words of each class."""
 
     total: int
     distinct: int
     table: dict[bytes, int]
     counts: np.ndarray
-    rare_total: int
-    rare_distinct: int
+    class_words: np.ndarray
 
     @classmethod
     def of(cls, counts: DataFrame) -> Vocabulary:
@@ -87,146 +96,166 @@ class Vocabulary:
         level = F.floor(8 * F.log2("n"))
         sizes = sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True)
         room = [r.level for r, held in zip(sizes, accumulate(r["count"] for r in sizes), strict=True) if held <= TABLE_SIZE]
-        top = counts.where((level >= min(room, default=1 << 30)) | (F.col("token") == END_TOKEN)).collect()
+        in_table = (level >= min(room, default=1 << 30)) | (F.col("token") == END_TOKEN)
+        top = counts.where(in_table).collect()
         ordered = sorted((r for r in top if r.token != END_TOKEN), key=lambda r: (-r.n, r.token))
+        classes = max(1, min(MAX_CLASSES, (distinct - len(top)) // WORDS_PER_CLASS))
+        class_counts, class_words = np.zeros(classes), np.zeros(classes)
+        rare = counts.where(~in_table).groupBy((F.crc32("token") % classes).alias("at"))
+        for r in rare.agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
+            class_counts[r["at"]], class_words[r["at"]] = r.n, r.words
         end = sum(r.n for r in top if r.token == END_TOKEN)
-        own = ordered[: MODEL_SIZE - _CLASSES]
         return cls(
             total,
             distinct,
-            {r.token.encode(): i + _CLASSES for i, r in enumerate(ordered)},
-            np.array([0, end, 0, *(r.n for r in ordered)], np.float64),
-            total - end - sum(r.n for r in own),
-            distinct - (end > 0) - len(own),
+            {r.token.encode(): i for i, r in enumerate(ordered, _FIRST_CLASS + classes)},
+            np.concatenate(([end, 0], class_counts, [r.n for r in ordered])),
+            class_words,
         )
 
-    def base_log10(self, n):
-        """log10 probability of a token seen n times, among all tokens."""
-        return np.log10((n + 0.5) / (self.total + 0.5 * (self.distinct + 1)))
-
-    def rare_log10(self, n):
-        """log10 probability of a token seen n times, among those without a vector."""
-        return np.log10((n + 0.5) / (self.rare_total + 0.5 * (self.rare_distinct + 1)))
-
-    def class_shares(self) -> np.ndarray:
-        """Corpus share of each class of the model; no class has none, but for the begin."""
-        n = np.zeros(MODEL_SIZE)
-        n[: len(self.counts)] = self.counts[:MODEL_SIZE]
-        n[RARE] = self.rare_total
-        n += 0.5
+    def is_class(self, units: np.ndarray) -> np.ndarray:
+        """Which units are classes: their words aren't in the table."""
+        return (units >= _FIRST_CLASS) & (units < _FIRST_CLASS + len(self.class_words))
+
+    def base_log10(self) -> np.ndarray:
+        """log10 probability of each unit's token among all tokens; 0 for classes, whose words are joined."""
+        found = np.log10((self.counts + 0.5) / (self.total + 0.5 * (self.distinct + 1)))
+        return np.where(self.is_class(np.arange(len(found))), 0.0, found)
+
+    def class_log10(self) -> np.ndarray:
+        """For each class, what log10(n + 0.5) of a word seen n times lacks to its log10 probability in the class; else 0."""
+        found = np.zeros(len(self.counts))
+        classes = slice(_FIRST_CLASS, _FIRST_CLASS + len(self.class_words))
+        found[classes] = -np.log10(self.counts[classes] + 0.5 * (self.class_words + 1))
+        return found
+
+    def shares(self) -> np.ndarray:
+        """Corpus share of each unit; no unit has none, but for the begin."""
+        n = self.counts + 0.5
         n[BEGIN] = 0
-        n[max(_CLASSES, len(self.counts)) :] = 0
         return n / n.sum()
 
     def tokens(self, text: bytes | None) -> tuple[list[bytes], np.ndarray]:
-        """The words of a text, and their positions in the table with the end's; -1 where the table lacks one."""
+        """The words of a text, and their units with the end's."""
         words = (text or b"").lower().split()
         found = np.fromiter(map(self.table.get, words, repeat(-1)), np.int64, len(words))
+        for i in np.flatnonzero(found < 0).tolist():
+            found[i] = _FIRST_CLASS + crc32(words[i]) % len(self.class_words)
         return words, np.append(found, END)
 
 
-def _classes(found: np.ndarray) -> np.ndarray:
-    return np.where((found < 0) | (found >= MODEL_SIZE), RARE, found)
-
-
 class LogBilinear:
-    """Parameters of the model: context and token vectors, position scales and biases."""
+    """The model's parameters, one row for each unit, then for each group, then the position scales.
+
+    A row holds a context vector, a token vector and a bias; groups use no context
+    vector. By falling share, group k has the units from k * k on, 2 * k + 1 of
+    them, so that common units stand in small groups.
+    """
 
     def __init__(self, shares: np.ndarray):
         start = np.random.default_rng(11)
-        self.shares = shares
-        with np.errstate(divide="ignore"):
-            self.bias = np.log(shares).astype(np.float32)
-        self.context = start.normal(0, 0.1, (MODEL_SIZE, DIMENSIONS)).astype(np.float32)
-        self.token = start.normal(0, 0.1, (MODEL_SIZE, DIMENSIONS)).astype(np.float32)
-        self.scale = np.ones((2, DIMENSIONS), np.float32)
-
-    def parameters(self) -> list[np.ndarray]:
-        return [self.bias, self.context, self.token, self.scale]
-
-    def flat(self) -> np.ndarray:
-        return np.concatenate([p.ravel() for p in self.parameters()])
-
-    def load(self, flat: np.ndarray) -> None:
-        for p in self.parameters():
-            p[...] = flat[: p.size].reshape(p.shape)
-            flat = flat[p.size :]
+        self.shares, self.units = shares, len(shares)
+        self.ranked = np.argsort(-shares, kind="stable")[: np.count_nonzero(shares)]
+        rank = np.zeros(self.units, np.int64)
+        rank[self.ranked] = np.arange(len(self.ranked))
+        self.group = np.sqrt(rank).astype(np.int64)
+        self.place = rank - self.group**2
+        self.groups = int(self.group.max()) + 1
+        self.output_shares = np.concatenate((shares, np.bincount(self.group, shares, self.groups)))
+        self.rows = start.normal(0, 0.1, (self.units + self.groups + 1, 2 * DIMENSIONS + 1)).astype(np.float32)
+        self.rows[:-1, -1] = np.log(np.maximum(self.output_shares, 1e-30))
+        self.rows[-1] = 1
 
     def predicted(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        """The predicted vectors after each pair of context tokens."""
-        return self.scale[0] * self.context[first] + self.scale[1] * self.context[second]
-
-    def train(self, chunks: Iterator[np.ndarray]) -> int:
-        """One pass of Adagrad over texts, given as class sequences that start with two begins; returns the tokens read."""
-        random = np.random.default_rng(13)
-        past = [np.full(p.shape, 1e-2, np.float32) for p in self.parameters()]
-        seen, usable, reach = 0, np.flatnonzero(self.shares), np.cumsum(self.shares[self.shares > 0])
-        log_noise = np.log(NOISE * np.maximum(self.shares, 1e-30)).astype(np.float32)
-        columns = np.arange(DIMENSIONS)
-
-        def rows_sum(rows: np.ndarray, parts: np.ndarray) -> np.ndarray:
-            at = (rows[:, None] * DIMENSIONS + columns).ravel()
-            return np.bincount(at, parts.ravel(), MODEL_SIZE * DIMENSIONS).reshape(MODEL_SIZE, DIMENSIONS)
+        """The predicted vectors after each pair of context units."""
+        scale = self.rows[-1, :-1].reshape(2, DIMENSIONS)
+        return scale[0] * self.rows[first, :DIMENSIONS] + scale[1] * self.rows[second, :DIMENSIONS]
+
+    def train(self, chunks: Iterable[np.ndarray]) -> np.ndarray:
+        """One pass of Adagrad over texts, given as units that start with two begins; returns how often each row was read."""
+        random, reach = np.random.default_rng(13), np.cumsum(self.shares)
+        past, read = np.full(self.rows.shape, 1e-2, np.float32), np.zeros(len(self.rows))
+        log_noise = np.log(NOISE * np.maximum(self.output_shares, 1e-30)).astype(np.float32)
+        context, output = slice(0, DIMENSIONS), slice(DIMENSIONS, None)
+
+        def climb(rows: list[np.ndarray], columns: slice, gradients: list[np.ndarray], n: int) -> None:
+            at, which = np.unique(np.concatenate(rows), return_inverse=True)
+            parts = np.concatenate(gradients)
+            width = parts.shape[1]
+            cells = (which[:, None] * width + np.arange(width)).ravel()
+            gradient = np.bincount(cells, parts.ravel(), len(at) * width).reshape(-1, width) / math.sqrt(n)
+            sums = past[at, columns] + gradient**2
+            past[at, columns] = sums
+            self.rows[at, columns] += LEARNING_RATE * gradient / np.sqrt(sums)
 
         for chunk in chunks:
             places = np.flatnonzero(chunk != BEGIN)
+            read[: self.units] += np.bincount(chunk, minlength=self.units)
+            read[self.units : -1] += np.bincount(self.group[chunk[places]], minlength=self.groups)
+            read[-1] += len(places)
             for at in np.array_split(places, max(1, len(places) // _BATCH)):
                 if not len(at):
                     continue
-                first, second, true = chunk[at - 2], chunk[at - 1], chunk[at]
-                noise = usable[np.minimum(np.searchsorted(reach, random.random(NOISE)), len(usable) - 1)]
-                guess = self.predicted(first, second)
-                # NCE: tell the true token from NOISE draws, which the whole batch shares.
-                up = 1 / (1 + np.exp((guess * self.token[true]).sum(1) + self.bias[true] - log_noise[true]))
-                down = -1 / (1 + np.exp(-(guess @ self.token[noise].T + self.bias[noise] - log_noise[noise])))
-                pull = up[:, None] * self.token[true] + down @ self.token[noise]
-                bias = np.bincount(true, up, MODEL_SIZE)
-                np.add.at(bias, noise, down.sum(0))
-                token = rows_sum(true, up[:, None] * guess)
-                np.add.at(token, noise, down.T @ guess)
-                context = rows_sum(first, self.scale[0] * pull) + rows_sum(second, self.scale[1] * pull)
-                scale = np.stack([(pull * self.context[first]).sum(0), (pull * self.context[second]).sum(0)])
-                for value, gradient, sums in zip(self.parameters(), (bias, context, token, scale), past, strict=True):
-                    gradient = gradient / math.sqrt(len(at))
-                    sums += gradient**2
-                    value += LEARNING_RATE * gradient / np.sqrt(sums)
-                seen += len(at)
-        return seen
-
-
-class Scorer:
-    """Normalised class log-probabilities; the normaliser of each context is computed once."""
-
-    def __init__(self, model: LogBilinear):
-        self.model = model
-        self.normaliser = np.full(MODEL_SIZE * MODEL_SIZE, np.nan, np.float32)
+                first, second, unit = chunk[at - 2], chunk[at - 1], chunk[at]
+                drawn = np.searchsorted(reach, random.random(NOISE) * reach[-1], side="right")
+                guess, pull, rows, gradients = self.predicted(first, second), 0, [], []
+                # NCE: tell the true unit, and the true group, from NOISE draws, which the whole batch shares.
+                for true, noise in ((unit, drawn), (self.units + self.group[unit], self.units + self.group[drawn])):
+                    own, other = self.rows[true, output], self.rows[noise, output]
+                    up = 1 / (1 + np.exp((guess * own[:, :-1]).sum(1) + own[:, -1] - log_noise[true]))
+                    down = -1 / (1 + np.exp(-(guess @ other[:, :-1].T + other[:, -1] - log_noise[noise])))
+                    pull = pull + up[:, None] * own[:, :-1] + down @ other[:, :-1]
+                    rows += [true, noise]
+                    gradients += [np.column_stack((up[:, None] * guess, up)), np.column_stack((down.T @ guess, down.sum(0)))]
+                scale = self.rows[-1, :-1].reshape(2, DIMENSIONS).copy()
+                turn = [(pull * self.rows[c, context]).sum(0) for c in (first, second)]
+                climb(rows, output, gradients, len(at))
+                climb([first, second], context, [scale[0] * pull, scale[1] * pull], len(at))
+                climb([np.array([len(self.rows) - 1])], slice(0, -1), [np.concatenate(turn)[None]], len(at))
+        return read
+
+    def _log_share(self, guess: np.ndarray, outputs: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+        """Log-probability of the chosen one of some output rows, for each predicted vector."""
+        own, found = self.rows[outputs, DIMENSIONS:], np.empty(len(guess))
+        step = max(1, _SCORES_AT_ONCE // len(own))
+        for i in range(0, len(guess), step):
+            scores = guess[i : i + step] @ own[:, :-1].T + own[:, -1]
+            scores -= scores.max(1, keepdims=True)
+            true = scores[np.arange(len(scores)), chosen[i : i + step]]
+            found[i : i + step] = true - np.log(np.exp(scores, out=scores).sum(1))
+        return found
 
     def log10(self, chunk: np.ndarray) -> np.ndarray:
-        """For each token that isn't a begin, its log10 probability after the two before it."""
-        model, at = self.model, np.flatnonzero(chunk != BEGIN)
-        first, second, true = chunk[at - 2], chunk[at - 1], chunk[at]
-        context = first * MODEL_SIZE + second
-        new = np.unique(context[np.isnan(self.normaliser[context])])
-        for part in np.array_split(new, max(1, len(new) // _CONTEXTS_AT_ONCE)):
-            scores = model.predicted(part // MODEL_SIZE, part % MODEL_SIZE) @ model.token.T + model.bias
-            top = scores.max(1, initial=-np.inf, keepdims=True)
-            self.normaliser[part] = np.log(np.exp(scores - top).sum(1)) + top[:, 0]
-        scores = (model.predicted(first, second) * model.token[true]).sum(1) + model.bias[true]
-        return (scores - self.normaliser[context]).astype(np.float64) / math.log(10)
+        """For each unit that isn't a begin, its log10 probability after the two before it."""
+        at = np.flatnonzero(chunk != BEGIN)
+        guess, true = self.predicted(chunk[at - 2], chunk[at - 1]), chunk[at]
+        group = self.group[true]
+        found = self._log_share(guess, np.arange(self.units, self.units + self.groups), group)
+        order = np.argsort(group, kind="stable")
+        for same in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
+            k = group[same[0]]
+            found[same] += self._log_share(guess[same], self.ranked[k * k : (k + 1) ** 2], self.place[true[same]])
+        return found / math.log(10)
 
 
 def train_model(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> LogBilinear:
     """Train on every text; the tasks' parameters meet as one weighted average."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    width = 2 * DIMENSIONS + 1
+
+    def record(blocks: list[int], values: list[np.ndarray]) -> pa.RecordBatch:
+        packed = [v.astype(np.float32).tobytes() for v in values]
+        return pa.RecordBatch.from_arrays([pa.array(blocks, pa.int32()), pa.array(packed, pa.binary())], ["block", "rows"])
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The task's parameters, each row with how often it was read."""
         known = shared.value
 
         def chunks() -> Iterator[np.ndarray]:
             held, size = [], 0
             for batch in batches:
                 for text in batch.column(0).cast(pa.binary()):
-                    held += [[BEGIN, BEGIN], _classes(known.tokens(text.as_py())[1])]
+                    held += [[BEGIN, BEGIN], known.tokens(text.as_py())[1]]
                     size += len(held[-1])
                     if size > 1 << 20:
                         yield np.concatenate(held)
@@ -234,21 +263,30 @@ def train_model(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text")
             if held:
                 yield np.concatenate(held)
 
-        model = LogBilinear(known.class_shares())
-        n = model.train(chunks())
-        flat = model.flat().astype(np.float64)
-        place = pa.array(np.flatnonzero(np.isfinite(flat)), pa.int32())
-        yield pa.RecordBatch.from_arrays(
-            [place, pa.array(flat[np.isfinite(flat)] * n), pa.array(np.full(len(place), float(n)))], ["place", "value", "n"]
-        )
+        model = LogBilinear(known.shares())
+        read = model.train(chunks())
+        if read.any():
+            rows = np.column_stack((model.rows, read))
+            starts = range(0, len(rows), _BLOCK)
+            yield record([i // _BLOCK for i in starts], [rows[i : i + _BLOCK] for i in starts])
 
-    parts = docs.select(text_col).mapInArrow(fit, "place int, value double, n double")
-    mean = parts.groupBy("place").agg((F.sum("value") / F.nullif(F.sum("n"), F.lit(0.0))).alias("mean")).toArrow()
-    model = LogBilinear(vocabulary.class_shares())
-    flat = model.flat()
-    known = mean.filter(mean["mean"].is_valid())
-    flat[known["place"].to_numpy()] = known["mean"].to_numpy()
-    model.load(flat)
+    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, packed in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                rows = np.frombuffer(packed.as_py(), np.float32).reshape(-1, width + 1).astype(np.float64)
+                rows[:, :-1] *= rows[:, -1:]
+                sums[block] = sums.get(block, 0) + rows
+        yield record(list(sums), [np.column_stack((v[:, :-1] / np.maximum(v[:, -1:], 1), v[:, -1])) for v in sums.values()])
+
+    fields = "block int, rows binary"
+    means = docs.select(text_col).mapInArrow(fit, fields).repartition("block").mapInArrow(average, fields).toArrow()
+    model = LogBilinear(vocabulary.shares())
+    for block, packed in zip(means["block"].to_pylist(), means["rows"].to_pylist(), strict=True):
+        rows = np.frombuffer(packed, np.float32).reshape(-1, width + 1)
+        # What no task has read stays as it starts.
+        own = model.rows[block * _BLOCK : (block + 1) * _BLOCK]
+        own[...] = np.where(rows[:, -1:] > 0, rows[:, :-1], own)
     return model
 
 
@@ -268,17 +306,15 @@ def score_texts(
     counts = materialize(corpus_counts(training, text_col))
     vocabulary = Vocabulary.of(counts)
     model = train_model(training, vocabulary, text_col)
-    # A worker keeps the scorer, with the normalisers it has computed, for all its tasks.
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, Scorer(model)))
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, model))
     fields = {"row": pa.int64(), "token": pa.string(), "n": pa.int64(), "known": pa.int64(), "base": pa.float64(), "score": pa.float64()}
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row for each text, and one for each of its tokens that the table lacks."""
         known, scorer = shared.value
-        # The last places are for tokens that the table lacks, at -1; their parts of the sums are joined.
-        base = np.append(known.base_log10(known.counts), 0.0)
-        rare = np.append(np.where(np.arange(len(known.counts)) >= MODEL_SIZE, known.rare_log10(known.counts), 0.0), 0.0)
-        is_seen = np.append(known.counts > 0, False).astype(np.int64)
+        # Words that the table lacks are counted by their class here; the parts that need their counts are joined.
+        base, in_class = known.base_log10(), known.class_log10()
+        is_seen = ((known.counts > 0) & ~known.is_class(np.arange(len(known.counts)))).astype(np.int64)
 
         def record(*columns) -> pa.RecordBatch:
             missing = [pa.nulls(len(columns[0]), t) for t in list(fields.values())[len(columns) :]]
@@ -286,10 +322,10 @@ def score_texts(
 
         def text_sums(ids: list[int], texts: list[np.ndarray]) -> pa.RecordBatch:
             at = np.concatenate([part for text in texts for part in ((BEGIN, BEGIN), text)])
-            scores, at = scorer.log10(_classes(at)), at[at != BEGIN]
+            scores, at = scorer.log10(at), at[at != BEGIN]
             lengths = np.fromiter(map(len, texts), np.int64, len(texts))
             starts = np.cumsum(lengths) - lengths
-            sums = (np.add.reduceat(values, starts) for values in (is_seen[at], base[at], scores + rare[at]))
+            sums = (np.add.reduceat(values, starts) for values in (is_seen[at], base[at], scores + in_class[at]))
             return record(ids, [f" {i}" for i in ids], lengths, *sums)
 
         ids, texts, size = [], [], 0
@@ -297,7 +333,7 @@ def score_texts(
         for batch in batches:
             for row, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()), strict=True):
                 words, found = known.tokens(text.as_py())
-                lacking = Counter(words[i] for i in np.flatnonzero(found < 0).tolist())
+                lacking = Counter(words[i] for i in np.flatnonzero(known.is_class(found)).tolist())
                 owners.extend(repeat(row, len(lacking)))
                 others.extend(lacking)
                 times.extend(lacking.values())
@@ -321,8 +357,8 @@ def score_texts(
     c = F.coalesce("c", F.lit(0))
     is_text = F.col("known").isNotNull()
 
-    def log10(total: int, distinct: int) -> Column:
-        return F.col("n") * F.log10((c + 0.5) / (total + 0.5 * (distinct + 1)))
+    smoothed = F.col("n") * F.log10(c + 0.5)
+    base = smoothed - F.col("n") * math.log10(vocabulary.total + 0.5 * (vocabulary.distinct + 1))
 
     sums = (
         parts.join(seen, "token", "left")
@@ -330,10 +366,8 @@ def score_texts(
         .agg(
             F.sum(F.when(is_text, F.col("n"))).alias("n_tokens"),
             F.sum(F.when(is_text, F.col("known")).when(c > 0, F.col("n")).otherwise(0)).alias("n_known"),
-            F.sum(F.when(is_text, F.col("base")).otherwise(log10(vocabulary.total, vocabulary.distinct))).alias("base_score"),
-            F.sum(
-                F.when(is_text, F.col("score")).otherwise(log10(vocabulary.rare_total, vocabulary.rare_distinct))
-            ).alias("score"),
+            F.sum(F.when(is_text, F.col("base")).otherwise(base)).alias("base_score"),
+            F.sum(F.when(is_text, F.col("score")).otherwise(smoothed)).alias("score"),
         )
     )
     return rows.drop("text").join(sums, "row").select(
