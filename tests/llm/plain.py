@@ -6,6 +6,7 @@ import hashlib
 import math
 import re
 from collections import Counter
+from functools import cache
 
 from xxhash import xxh64_intdigest
 
@@ -125,3 +126,45 @@ def base_scores(texts: dict[int, str | None], learns: set[int]) -> dict[int, tup
     total = sum(count.values())
     log = lambda t: math.log10((count[t] + 0.5) / (total + 0.5 * (len(count) + 1)))
     return {i: (len(ts), sum(t in count for t in ts), total, sum(map(log, ts))) for i, ts in tokens.items()}
+
+
+def repaired_conversation(rows: list[tuple[int | None, str | None, str | None]]) -> tuple:
+    """(gaps, blank, duplicate, truncated, illegal, cost, audit, digest) of (turn, role, text) rows."""
+    order = lambda r: (r[0] is not None, r[0] or 0, r[1], r[2][:32], sha256(r[2]))
+    rows = sorted(((t, r or "", x or "") for t, r, x in rows), key=order)
+    faults = []
+    for i, (_, role, text) in enumerate(rows):
+        signs = re.sub(r"[\x20\x09-\x0D]", "", text)
+        seen = (role, text) in [r[1:] for r in rows[:i]]
+        faults.append("blank" if not signs else "duplicate" if seen else "truncated" if signs[-1] not in ".!?" else "")
+    begun = {"": "su", "s": "u", "u": "a", "a": "u"}
+
+    @cache
+    def best(i: int, last: str, put_in: int) -> tuple[float, str, tuple[str, ...]]:
+        """Cheapest, then ASCII-least, way to finish after a turn with the initial ``last``."""
+        ways = [(0, "", ())] if i == len(rows) and last in ("", "a") else []
+
+        def then(cost, edit, line, following):
+            ways.append((cost + following[0], edit + following[1], line + following[2]))
+
+        if i < len(rows):
+            then(2, "D", (), best(i + 1, last, 0))
+        for role in ("user", "assistant"):
+            if role[0] in begun[last] and put_in < 3:
+                then(5, "I", (f"{role}:",), best(i, role[0], put_in + 1))
+        if i < len(rows) and faults[i] in ("", "truncated"):
+            _, role, text = rows[i]
+            extra = 5 if faults[i] else 0
+            if role and role[0] in begun[last]:
+                then(extra, "K", (f"{role}:{text}",), best(i + 1, role[0], 0))
+            for other in ("user", "assistant"):
+                if other[0] in begun[last]:
+                    then(extra + 1, "R", (f"{other}:{text}",), best(i + 1, other[0], 0))
+        return min(ways, default=(math.inf, "", ()))
+
+    cost, audit, lines = best(0, "", 0)
+    turns = {t for t, _, _ in rows if t is not None}
+    initials = [r[:1] for _, r, _ in rows]
+    illegal = sum(a + b not in ("su", "ua", "au") for a, b in zip(initials, initials[1:], strict=False))
+    gaps = max(turns) - min(turns) + 1 - len(turns) if turns else 0
+    return gaps, *map(faults.count, ("blank", "duplicate", "truncated")), illegal, cost, audit, sha256("\n".join(lines))
