@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from basketminer.llm import credentials, language_id, language_model, merkle, mixing, personal_data, quality
 from basketminer.llm.documents import hash_remainder, read_documents
 from basketminer.llm.piece_transducer import encode_pieces
+from basketminer.llm.sharding import balanced_shards
 from basketminer.llm.simhash import simhash_groups
 from basketminer.llm.token_counts import count_tokens
 
@@ -110,3 +111,18 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(listed(base), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def document_shards(spark: SparkSession, tables_dir: str, shards: int = 40) -> DataFrame:
+    """A shard and a place in it for every document: equally many in each, equal texts together."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    docs = read_documents(spark, tables_dir).select(
+        "doc_id",
+        (F.octet_length(text) + 16).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.xxhash64("text").alias("text_hash"),
+    )
+    placed = balanced_shards(docs, ["text_hash"], shards)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
