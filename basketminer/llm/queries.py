@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from basketminer.llm import credentials, language_id, language_model, merkle, mixing, personal_data, quality
 from basketminer.llm.documents import hash_remainder, read_documents
 from basketminer.llm.piece_transducer import encode_pieces
+from basketminer.llm.ranked_search import search_documents
 from basketminer.llm.sharding import balanced_shards
 from basketminer.llm.simhash import simhash_groups
 from basketminer.llm.token_counts import count_tokens
@@ -126,3 +127,9 @@ def document_shards(spark: SparkSession, tables_dir: str, shards: int = 40) -> D
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFrame:
+    """The documents that resemble each benchmark item most, to find texts that give its answers away."""
+    items = spark.read.parquet(f"{tables_dir.rstrip('/')}/benchmark.parquet")
+    return search_documents(read_documents(spark, tables_dir), items, k)

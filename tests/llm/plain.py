@@ -168,3 +168,23 @@ def repaired_conversation(rows: list[tuple[int | None, str | None, str | None]])
     illegal = sum(a + b not in ("su", "ua", "au") for a, b in zip(initials, initials[1:], strict=False))
     gaps = max(turns) - min(turns) + 1 - len(turns) if turns else 0
     return gaps, *map(faults.count, ("blank", "duplicate", "truncated")), illegal, cost, audit, sha256("\n".join(lines))
+
+
+TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
+
+
+def ranked(texts: dict[int, str | None], queries: dict[int, str | None], k: int) -> dict[int, list[tuple[int, int]]]:
+    """The (id, score) of the k best documents for each query."""
+    held = {i: Counter(TERM.findall(lower(t or ""))) for i, t in texts.items()}
+    total, length = sum(map(bool, held.values())), sum(sum(c.values()) for c in held.values())
+    holding = Counter(t for c in held.values() for t in c)
+    weight = {t: math.floor(1000 * math.log((2 * total + 2) / (2 * n + 1))) for t, n in holding.items()}
+    found = {}
+    for q, text in queries.items():
+        scores = []
+        for i, c in held.items():
+            damping = 50 + 50 * sum(c.values()) * total // max(1, length)
+            score = sum(weight[t] * (10**9 * c[t] // (1000 * c[t] + 20 * damping)) for t in set(TERM.findall(lower(text or ""))) if c[t])
+            scores += [(-score, i)] if score > 0 else []
+        found[q] = [(i, -s) for s, i in sorted(scores)[:k]]
+    return found
