@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 
 from basketminer.operators import pairs as PR
 from basketminer.operators import summaries as SM
+from basketminer.operators.as_of import join_as_of
 from basketminer.operators.components import connected_components
 from basketminer.operators.meetings import users_meeting
 from basketminer.operators.mining import ITEM, ITEMSET, SUPPORT, basket_pairs, check_support, count_support, mine_itemsets
 from basketminer.operators.recommend import recommend_items
 from basketminer.operators.sequences import frequent_sequences
+from basketminer.operators.similarity import similar_baskets
+from basketminer.operators.utility import high_utility_itemsets as _high_utility
 from basketminer.session import materialize
 from basketminer.sources import reviews as R
 from basketminer.sources import tables
@@ -106,3 +109,34 @@ def business_communities(spark: SparkSession, tables_dir: str, s: int = 5, j: fl
     )
     sizes = labelled.groupBy("community_id").agg(F.count(F.lit(1)).alias("n_businesses"))
     return labelled.join(sizes, "community_id").select("business_id", "community_id", "n_businesses")
+
+
+def similar_users(spark: SparkSession, tables_dir: str, j: float = 0.5, m: int = 2) -> DataFrame:
+    """Pairs of users with a Jaccard similarity of at least ``j`` and ``m`` or more businesses in common."""
+    alike = similar_baskets(R.review_pairs(tables.reviews(spark, tables_dir)), j, m)
+    return alike.withColumnsRenamed({"basket_a": "user_a", "basket_b": "user_b"})
+
+
+def profile_at_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each review with the business profile that was valid when it was written."""
+    reviews = tables.reviews(spark, tables_dir).select("review_id", "business_id", "review_ts", "stars", "ingested_ts")
+    profiles = tables.businesses(spark, tables_dir).select("business_id", "updated_ts", "name", "stars", "is_open", "categories")
+    found = join_as_of(R.dedupe_reviews(reviews), profiles, "business_id", "review_ts", "updated_ts")
+    return found.select(
+        "review_id",
+        "business_id",
+        "review_ts",
+        F.col("stars").alias("review_stars"),
+        F.col("version.updated_ts").alias("profile_ts"),
+        "version.name",
+        F.col("version.stars").alias("profile_stars"),
+        "version.is_open",
+        "version.categories",
+    )
+
+
+def high_utility_itemsets(spark: SparkSession, tables_dir: str, s: int = 10, f: float = 0.002) -> DataFrame:
+    """Business sets that ``s`` users share and whose reviews by them got a share ``f`` of all ``useful`` votes."""
+    reviews = tables.reviews(spark, tables_dir).select("review_id", "user_id", "business_id", "useful", "ingested_ts")
+    votes = R.dedupe_reviews(reviews).select("user_id", "business_id", "useful")
+    return _high_utility(votes, f, check_support(s, "s")).withColumnRenamed("worth", "votes")

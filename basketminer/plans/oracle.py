@@ -518,6 +518,41 @@ WHERE ingested_ts > CAST(CAST(timezone('UTC', review_ts) AS DATE) + 3 AS TIMESTA
 """
 
 
+# Every pair of users with a business in common, compared in full.
+SIMILAR_USERS_SQL = """
+WITH e AS (SELECT DISTINCT user_id AS u, business_id AS i FROM reviews WHERE user_id IS NOT NULL AND business_id IS NOT NULL),
+n AS (SELECT u, count(*) AS n FROM e GROUP BY u),
+c AS (SELECT a.u AS user_a, b.u AS user_b, count(*) AS c FROM e a JOIN e b ON a.i = b.i AND a.u < b.u GROUP BY ALL HAVING count(*) >= 2)
+SELECT user_a, user_b, c::INTEGER AS n_common, c / (x.n + y.n - c) AS similarity
+FROM c JOIN n x ON x.u = user_a JOIN n y ON y.u = user_b WHERE 2 * c >= x.n + y.n - c
+"""
+
+PROFILE_AT_REVIEW_SQL = """
+WITH r AS (SELECT * FROM reviews QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY ingested_ts DESC) = 1),
+b AS (SELECT * FROM businesses QUALIFY row_number() OVER (PARTITION BY business_id, updated_ts) = 1)
+SELECT r.review_id, r.business_id, r.review_ts, r.stars AS review_stars, b.updated_ts AS profile_ts, b.name,
+  b.stars AS profile_stars, b.is_open, b.categories
+FROM r ASOF LEFT JOIN b ON r.business_id = b.business_id AND r.review_ts >= b.updated_ts
+"""
+
+# All itemsets of at least ten baskets, with the votes of their items there.
+HIGH_UTILITY_ITEMSETS_SQL = """
+WITH RECURSIVE r AS (
+  SELECT * FROM reviews QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY ingested_ts DESC) = 1
+), e AS (
+  SELECT user_id AS b, business_id AS i, sum(greatest(coalesce(useful, 0), 0)) AS v
+  FROM r WHERE user_id IS NOT NULL AND business_id IS NOT NULL GROUP BY ALL
+), occ(b, tail, itemset, v) AS (
+  SELECT b, i, [i], v FROM e QUALIFY count(*) OVER (PARTITION BY i) >= 10
+  UNION ALL
+  SELECT o.b, e.i, list_append(o.itemset, e.i), o.v + e.v FROM occ o JOIN e ON e.b = o.b AND e.i > o.tail
+  QUALIFY count(*) OVER (PARTITION BY o.itemset, e.i) >= 10
+)
+SELECT itemset, len(itemset)::INTEGER AS size, count(*) AS support, sum(v)::BIGINT AS votes
+FROM occ GROUP BY itemset HAVING sum(v) * 1000 >= 2 * (SELECT coalesce(sum(v), 0) FROM e)
+"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Statement per job name, at the jobs' default parameters."""
     return {
@@ -592,6 +627,9 @@ def oracle_queries() -> dict[str, str]:
         "frequent_business_sequences": FREQUENT_BUSINESS_SEQUENCES_SQL,
         "coordinated_reviewers": COORDINATED_REVIEWERS_SQL,
         "business_communities": BUSINESS_COMMUNITIES_SQL,
+        "similar_users": SIMILAR_USERS_SQL,
+        "profile_at_review": PROFILE_AT_REVIEW_SQL,
+        "high_utility_itemsets": HIGH_UTILITY_ITEMSETS_SQL,
         "stream_review_pairs": STREAM_REVIEW_PAIRS_SQL,
         "stream_line_ingest": STREAM_LINE_INGEST_SQL,
         "stream_user_baskets": STREAM_USER_BASKETS_SQL,

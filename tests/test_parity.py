@@ -84,6 +84,9 @@ JOBS = {
     "frequent_business_sequences": ij.frequent_business_sequences,
     "coordinated_reviewers": ij.coordinated_reviewers,
     "business_communities": ij.business_communities,
+    "similar_users": ij.similar_users,
+    "profile_at_review": ij.profile_at_review,
+    "high_utility_itemsets": ij.high_utility_itemsets,
 }
 
 SQL = oracle_queries()
