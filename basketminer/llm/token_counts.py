@@ -2,9 +2,9 @@
 
 Byte-level BPE never merges across pre-tokens, so a text's token count is the
 sum over its pre-tokens. Two tiers give each pre-token's length inside the task
-that reads the text: a broadcast table of the corpus's frequent pre-tokens, and
-for the rest a bounded cache in each worker, filled by the tokenizer itself.
-Pre-tokens are never shuffled; only bounded summaries of the frequent ones are.
+that reads the text: a broadcast table of frequent pre-tokens, those that made it into the
+tokenizer's vocabulary, and for the rest a bounded cache in each worker, filled by the
+tokenizer itself and kept from task to task. Pre-tokens are never shuffled.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ import json
 import re
 import sys
 import unicodedata
-from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -26,10 +25,8 @@ from tokenizers import Tokenizer
 PRE_TOKEN = re.compile(r"'(?:[stmd]|re|ve|ll)| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
 _BLOCK_END = re.compile(r"(?<=\S)\s")
 _BLOCK_CHARS = 1 << 18
-#: Entries of the broadcast table, of one task's summary, and of a worker's cache.
-TABLE_SIZE = 1 << 16
-SUMMARY_SIZE = 1 << 14
-CACHE_SIZE = 1 << 18
+#: Entries of a worker's cache besides the table.
+CACHE_SIZE = 1 << 19
 
 
 def _blocks(text: str) -> Iterator[str]:
@@ -68,30 +65,39 @@ def _segments(text: str, special: re.Pattern | None) -> tuple[list[str], int]:
     return parts, len(parts) - 1
 
 
-def frequent_pre_tokens(
-    docs: DataFrame, text_col: str, special: re.Pattern | None, table_size: int = TABLE_SIZE
-) -> list[str]:
-    """The pre-tokens that occur most often, from all texts.
+class Lengths(dict):
+    """Tokens of each pre-token: the broadcast table, then a bounded cache that the tokenizer fills."""
 
-    Each task keeps a bounded summary of its commonest pre-tokens; the
-    summaries are added up. At most ``table_size`` strings reach the driver.
-    """
+    def __init__(self, tokenizer: Tokenizer, table: dict[str, int]):
+        super().__init__(table)
+        self.tokenizer, self.table = tokenizer, table
 
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter[str] = Counter()
-        for batch in batches:
-            for text in batch.column(0):
-                for part in _segments(text.as_py(), special)[0]:
-                    for block in _blocks(part):
-                        seen.update(PRE_TOKEN.findall(block))
-                        if len(seen) > 16 * SUMMARY_SIZE:
-                            seen = Counter(dict(seen.most_common(4 * SUMMARY_SIZE)))
-        top = [(t, n) for t, n in seen.most_common(SUMMARY_SIZE) if len(t) <= 64]
-        yield pa.RecordBatch.from_pydict({"piece": [t for t, _ in top], "n": pa.array([n for _, n in top], pa.int64())})
+    def __missing__(self, piece: str) -> int:
+        if len(self) >= len(self.table) + CACHE_SIZE:
+            self.clear()
+            self.update(self.table)
+        n = len(self.tokenizer.encode(piece, add_special_tokens=False))
+        if len(piece) <= 64:
+            self[piece] = n
+        return n
+
+
+#: The lengths that all tasks of this Python process share, by the tokenizer's file.
+_known: dict[str, Lengths] = {}
 
-    counts = docs.select(text_col).where(F.col(text_col) != "").mapInArrow(summarize, "piece string, n long")
-    top = counts.groupBy("piece").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "piece").limit(table_size)
-    return [r.piece for r in top.select("piece").collect()]
+
+def _known_lengths(tokenizer_json: str, table: dict[str, int]) -> Lengths:
+    if tokenizer_json not in _known:
+        _known.clear()
+        _known[tokenizer_json] = Lengths(Tokenizer.from_str(tokenizer_json), table)
+    return _known[tokenizer_json]
+
+
+def vocabulary_lengths(tokenizer: Tokenizer) -> dict[str, int]:
+    """Tokens of each pre-token in the vocabulary."""
+    pieces = {tokenizer.decode([i]) for i in tokenizer.get_vocab().values()}
+    whole = [p for p in pieces if p.isascii() and PRE_TOKEN.fullmatch(p)]
+    return {p: len(e) for p, e in zip(whole, tokenizer.encode_batch(whole, add_special_tokens=False), strict=True)}
 
 
 def count_tokens(
@@ -111,34 +117,20 @@ def count_tokens(
     """
     strings = _special_strings(tokenizer_json)
     special = re.compile("|".join(map(re.escape, strings))) if strings else None
-    frequent = frequent_pre_tokens(docs, text_col, special)
-    encoded = Tokenizer.from_str(tokenizer_json).encode_batch(frequent, add_special_tokens=False)
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (tokenizer_json, {t: len(e) for t, e in zip(frequent, encoded, strict=True)}, _unsure_signs())
-    )
+    table = vocabulary_lengths(Tokenizer.from_str(tokenizer_json))
+    shared = docs.sparkSession.sparkContext.broadcast((tokenizer_json, table, _unsure_signs()))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spec, table, unsure = shared.value
-        tokenizer, cache = Tokenizer.from_str(spec), {}
+        lengths = _known_lengths(spec, table)
 
         def size(text: str) -> int:
-            nonlocal cache
             parts, total = _segments(text, special)
             for block in (b for p in parts for b in _blocks(p)):
                 if not block.isascii() and not unsure.isdisjoint(block):
-                    total += len(tokenizer.encode(block, add_special_tokens=False))
-                    continue
-                pieces = PRE_TOKEN.findall(block)
-                known = list(map(table.get, pieces))
-                total += sum(filter(None, known))
-                missed = [p for p, n in zip(pieces, known, strict=True) if n is None]
-                new = [p for p in set(missed) if p not in cache]
-                if len(cache) + len(new) > CACHE_SIZE:
-                    cache, new = {}, list(set(missed))
-                if new:
-                    found = tokenizer.encode_batch(new, add_special_tokens=False)
-                    cache.update(zip(new, map(len, found), strict=True))
-                total += sum(map(cache.__getitem__, missed))
+                    total += len(lengths.tokenizer.encode(block, add_special_tokens=False))
+                else:
+                    total += sum(map(lengths.__getitem__, PRE_TOKEN.findall(block)))
             return total
 
         for batch in batches:
