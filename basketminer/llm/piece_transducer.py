@@ -8,8 +8,9 @@ piece before it in place, and infinitely much otherwise. Merging gives one
 result for each prefix of a text, so exactly one path into each position has
 finite weight; the shortest path is the BPE encoding itself.
 
-No piece crosses from a word into the white space after it, so lattices are
-built for one word at a time and kept in a bounded cache in each worker.
+No piece crosses from a word into the white space after it, nor holds two neighbouring
+signs that no piece of the model holds. So lattices are built for one part of a word
+at a time, and their paths are kept in a bounded cache in each worker, from task to task.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +26,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
+from basketminer.llm.documents import free_name
+
 SPACE = "▁"
 _UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 WORD_CACHE = 1 << 19
 PAIR_CACHE = 1 << 18
+ENDING_CACHE = 1 << 18
+#: Signs of a word's ending, at most.
+ENDING = 8
 
 
 class PieceTransducer:
@@ -54,6 +61,7 @@ class PieceTransducer:
         self.ids = normal
         self.scores = {p.piece: p.score for p in proto.pieces if p.type == kinds.NORMAL}
         self._starts = {p[:n] for p in normal for n in range(1, len(p))}
+        self._neighbours = {p[n : n + 2] for p in normal for n in range(len(p) - 1)}
         self.byte_ids = [0] * 256
         self.surface = [b""] * len(proto.pieces)
         for i, p in enumerate(proto.pieces):
@@ -65,6 +73,7 @@ class PieceTransducer:
         self._whole: dict[str, bool] = {}
         self._edges: dict[tuple[str, int], list[tuple[str, float]]] = {}
         self._pairs: dict[tuple[str, str], bool] = {}
+        self._endings: dict[tuple[str, str], bytes | None] = {}
         self._words: dict[str, bytes] = {}
 
     def _merge(self, parts: list[str], stop: int = 1) -> list[str]:
@@ -129,31 +138,73 @@ class PieceTransducer:
                 break
         return found or [word[start]]
 
+    def _id_bytes(self, piece: str) -> bytes:
+        """The ids of a piece as little-endian 32-bit integers; a sign without a piece has those of its bytes."""
+        if (i := self.ids.get(piece)) is not None:
+            return i.to_bytes(4, "little")
+        return b"".join(self.byte_ids[b].to_bytes(4, "little") for b in piece.encode())
+
+    def _ending(self, left: str, rest: str) -> bytes | None:
+        """The path over the last signs of a word after the piece ``left``, or None if there is none.
+
+        Words share their endings, so these are kept as well.
+        """
+        if not rest:
+            return b""
+        if (known := self._endings.get((left, rest), False)) is not False:
+            return known
+        found = None
+        for piece in reversed(self._arcs(rest, 0)):
+            if self._boundary_stays(left, piece) if left else self._stands(piece):
+                if (after := self._ending(piece, rest[len(piece) :])) is not None:
+                    found = self._id_bytes(piece) + after
+                    break
+        if len(self._endings) >= ENDING_CACHE:
+            self._endings.clear()
+        self._endings[left, rest] = found
+        return found
+
     def _shortest_path(self, word: str) -> bytes:
         """Piece ids of one word as little-endian 32-bit integers.
 
         Only one finite path leads into a position, so the search goes depth
         first, and a position that leads nowhere is never entered again.
         """
-        path, ends, ahead, dead = [""], [0], [self._arcs(word, 0)], set()
-        while ends[-1] < len(word):
-            while ahead[-1]:
+        path, ends, ahead, dead = [""], [0], [], set()
+        while True:
+            if len(word) - ends[-1] <= ENDING:
+                if (ending := self._ending(path[-1], word[ends[-1] :])) is not None:
+                    return b"".join(map(self._id_bytes, path[1:])) + ending
+                ahead.append([])
+            else:
+                ahead.append(self._arcs(word, ends[-1]))
+            while True:
+                while not ahead[-1]:
+                    dead.add(ends.pop())
+                    path.pop()
+                    ahead.pop()
                 piece = ahead[-1].pop()
                 end = ends[-1] + len(piece)
-                if end not in dead and (self._boundary_stays(path[-1], piece) if end > len(piece) else self._stands(piece)):
+                if end not in dead and (self._boundary_stays(path[-1], piece) if path[-1] else self._stands(piece)):
                     path.append(piece)
                     ends.append(end)
-                    ahead.append(self._arcs(word, end) if end < len(word) else [])
                     break
-            else:
-                dead.add(ends.pop())
-                path.pop()
-                ahead.pop()
-        ids = self.ids
-        return b"".join(
-            ids[p].to_bytes(4, "little") if p in ids else b"".join(self.byte_ids[b].to_bytes(4, "little") for b in p.encode())
-            for p in path[1:]
-        )
+
+    def _parts(self, word: str) -> list[str]:
+        """A word cut wherever no piece holds the two signs that meet."""
+        cuts = [n for n in range(1, len(word)) if word[n - 1 : n + 1] not in self._neighbours]
+        return [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)], strict=True)] if cuts else [word]
+
+    def _path(self, part: str) -> bytes:
+        """The shortest path of a word or part, kept in the cache unless it is very long."""
+        if (ids := self._words.get(part)) is None:
+            parts = self._parts(part)
+            ids = b"".join(map(self._path, parts)) if len(parts) > 1 else self._shortest_path(part)
+            if len(part) <= 64:
+                if len(self._words) >= WORD_CACHE:
+                    self._words.clear()
+                self._words[part] = ids
+        return ids
 
     def encode(self, text: str) -> np.ndarray:
         """Piece ids of a whole text; none for an empty one."""
@@ -162,15 +213,7 @@ class PieceTransducer:
         words = _UNIT.findall(self.prefix + text.replace(" ", SPACE))
         found = list(map(self._words.get, words))
         if None in found:
-            for k, (word, ids) in enumerate(zip(words, found, strict=True)):
-                if ids is None:
-                    if (ids := self._words.get(word)) is None:
-                        if len(self._words) >= WORD_CACHE:
-                            self._words.clear()
-                        ids = self._shortest_path(word)
-                        if len(word) <= 64:
-                            self._words[word] = ids
-                    found[k] = ids
+            found = [self._path(word) if ids is None else ids for word, ids in zip(words, found, strict=True)]
         return np.frombuffer(b"".join(found), "<i4")
 
     def decode(self, ids: np.ndarray) -> str:
@@ -179,6 +222,12 @@ class PieceTransducer:
         return data.decode(errors="replace")[len(self.prefix) :]
 
 
+@lru_cache(maxsize=1)
+def _worker_transducer(model: bytes) -> PieceTransducer:
+    """The transducer that all tasks of a Python process share."""
+    return PieceTransducer(model)
+
+
 def encode_pieces(docs: DataFrame, model: bytes, text_col: str = "text", prefix: str = "") -> DataFrame:
     """Add the piece ids of each whole text, and whether they decode to it again.
 
@@ -192,7 +241,7 @@ def encode_pieces(docs: DataFrame, model: bytes, text_col: str = "text", prefix:
 
     @F.arrow_udf("struct<ids: array<int>, round_trip: boolean>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        transducer = PieceTransducer(shared.value)
+        transducer = _worker_transducer(shared.value)
         for texts in batches:
             parts, same = [], []
             for item in texts:
@@ -206,10 +255,11 @@ def encode_pieces(docs: DataFrame, model: bytes, text_col: str = "text", prefix:
 
     names = {f"{prefix}{n}" for n in ("piece_ids", "n_pieces", "round_trip")}
     kept = [c for c in docs.columns if c not in names]
-    found = docs.select(*(F.col(f"`{c}`") for c in kept), encode(F.col(text_col)).alias("_pieces"))
+    held = free_name(docs.columns, "_pieces")
+    found = docs.select(*(F.col(f"`{c}`") for c in kept), encode(F.col(text_col)).alias(held))
     return found.select(
         *(F.col(f"`{c}`") for c in kept),
-        F.col("_pieces.ids").alias(f"{prefix}piece_ids"),
-        F.size("_pieces.ids").cast("long").alias(f"{prefix}n_pieces"),
-        F.col("_pieces.round_trip").alias(f"{prefix}round_trip"),
+        F.col(f"{held}.ids").alias(f"{prefix}piece_ids"),
+        F.size(f"{held}.ids").cast("long").alias(f"{prefix}n_pieces"),
+        F.col(f"{held}.round_trip").alias(f"{prefix}round_trip"),
     )
