@@ -47,7 +47,9 @@ NOISE = 32
 LEARNING_RATE = 0.2
 _BATCH = 1024
 _FLUSH = 1 << 18
-_SCORES_AT_ONCE = 1 << 16
+_SCORES_AT_ONCE = 1 << 15
+#: Scores whose exponentials, and sums of them, stay within 32-bit floats.
+_SAFE_SCORE = 70
 #: Units whose parameters travel as one row.
 _BLOCK = 256
 
@@ -217,10 +219,13 @@ class LogBilinear:
     def _log_share(self, guess: np.ndarray, outputs: np.ndarray, chosen: np.ndarray) -> np.ndarray:
         """Log-probability of the chosen one of some output rows, for each predicted vector."""
         own, found = self.rows[outputs, DIMENSIONS:], np.empty(len(guess))
+        vectors, bias = np.ascontiguousarray(own[:, :-1].T), own[:, -1]
         step = max(1, _SCORES_AT_ONCE // len(own))
         for i in range(0, len(guess), step):
-            scores = guess[i : i + step] @ own[:, :-1].T + own[:, -1]
-            scores -= scores.max(1, keepdims=True)
+            scores = guess[i : i + step] @ vectors
+            scores += bias
+            if not -_SAFE_SCORE < scores.min() <= scores.max() < _SAFE_SCORE:
+                scores -= scores.max(1, keepdims=True)
             true = scores[np.arange(len(scores)), chosen[i : i + step]]
             found[i : i + step] = true - np.log(np.exp(scores, out=scores).sum(1))
         return found
