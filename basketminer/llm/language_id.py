@@ -39,6 +39,11 @@ _BYTES_AT_ONCE = 1 << 20
 _PRIMES = np.array([1, 257, 65_599, 16_777_619], np.uint32)
 
 
+def _has_letter(text: str) -> bool:
+    """Whether a text has a letter; the pattern also finds signs such as ² and ½."""
+    return any(sign[0].isalpha() for sign in _LETTER.finditer(text))
+
+
 def features(text: str) -> np.ndarray:
     """Unit-length vector of the square roots of hashed n-gram counts of a whole text."""
     data = np.frombuffer(b" " + re.sub(rb" {2,}", b" ", text.encode().translate(_SIGNS).lower()) + b" ", np.uint8)
@@ -116,7 +121,7 @@ class LanguageModel:
     languages: dict[str, Separator]
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        if not text or not _LETTER.search(text):
+        if not text or not _has_letter(text):
             return UNKNOWN, 0.0
         x = features(text)
         family, sure = self.families.best(x)
@@ -147,7 +152,7 @@ def train_language_model(
     @F.arrow_udf("binary")
     def vector(texts: pa.Array) -> pa.Array:
         found = (t.as_py() for t in texts)
-        return pa.array([features(t).astype(np.float16).tobytes() if _LETTER.search(t) else None for t in found], pa.binary())
+        return pa.array([features(t).astype(np.float16).tobytes() if _has_letter(t) else None for t in found], pa.binary())
 
     rows = (
         labelled.where(draw < share[F.col(lang_col)])

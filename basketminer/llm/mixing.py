@@ -120,7 +120,7 @@ def repeat_by_taken(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     mixed = mix_sources(docs, id_col, text_col, source_col)
     times = F.when(F.col("size") == 0, 1).otherwise(F.round(F.col("taken") / F.col("size"))).cast("int")
-    wanted = mixed.where(F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("_mixed_id")).agg(F.max(times).alias("_times"))
-    met = docs.join(wanted, docs[id_col] == wanted["_mixed_id"], "left")
-    kept = met.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.coalesce("_times", F.lit(1)))))
-    return kept.select(*(F.col(f"`{c}`") for c in docs.columns))
+    wanted = mixed.where(F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("id")).agg(F.max(times).alias("times"))
+    rows = docs.select(F.col(id_col).alias("id"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"))
+    met = rows.join(wanted, "id", "left")
+    return met.select("doc", F.explode(F.array_repeat(F.lit(0), F.coalesce("times", F.lit(1))))).select("doc.*")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from basketminer.llm.piece_transducer import encode_pieces
 from tests.llm.test_text_operators import EN, FR, prose
 
 
@@ -44,3 +47,14 @@ def test_empty_corpus(spark, tmp_path):
         str(tmp_path / "documents.parquet")
     )
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_columns_with_any_name_pass_through(spark):
+    names = ("_copy", "_times", "_mixed_id", "_pieces", "lang_found", "times", "doc")
+    docs = spark.createDataFrame([(i, prose(i, 50), "en", "s", 9) for i in range(12)], "doc_id long, text string, lang string, source string, n_chars long")
+    docs = docs.withColumns({n: F.lit(f"own {n}") for n in names})
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, "")
+        assert all(r[n] == f"own {n}" for r in docs.collect() for n in names), name
+    pieces = encode_pieces(docs, corpus_pipeline.tokenizer_file("piece_bpe_32k.model")).collect()
+    assert pieces and all(r[n] == f"own {n}" for r in pieces for n in names)
