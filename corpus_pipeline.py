@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketminer.llm import language_id, mixing, personal_data
-from basketminer.llm.documents import read_documents
+from basketminer.llm.documents import free_name, read_documents
 from basketminer.llm.piece_transducer import encode_pieces
 from basketminer.llm.queries import tokenizer_file
 from basketminer.llm.simhash import drop_near_duplicates
@@ -28,8 +28,9 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     language = language_id.predict_language(docs, model)["lang"]
-    found = docs.withColumn("lang_found", language).where(F.col("lang_found") != language_id.UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "lang_found")).drop("lang_found")
+    name = free_name(docs.columns, "lang_found")
+    found = docs.withColumn(name, language).where(F.col(name) != language_id.UNKNOWN)
+    return found.withColumn("lang", F.coalesce("lang", name)).drop(name)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
