@@ -25,6 +25,10 @@ from basketminer.operators.mining import (
 from basketminer.session import materialize
 
 
+#: Parts to which the single items of one group are dealt when they are paired.
+SINGLE_PARTS = 32
+
+
 def expand_subsets(
     pairs: DataFrame, n: int = 2, basket_cols: Sequence[str] = ("user_id",), item_col: str = "business_id"
 ) -> DataFrame:
@@ -38,8 +42,10 @@ def expand_subsets(
     keys = list(basket_cols)
     base = materialize(basket_pairs(pairs, keys, item_col))
     occ = base.select(*keys, F.array(ITEM).alias(ITEMSET), F.col(ITEM).alias(TAIL))
-    for _ in range(n - 1):
-        occ = materialize(_extend(occ, base, keys))
+    for size in range(2, n + 1):
+        occ = _extend(occ, base, keys)
+        if size < n:
+            occ = materialize(occ)
     return occ.select(*keys, ITEMSET)
 
 
@@ -101,12 +107,16 @@ def apriori_gen(frequent: DataFrame, n: int, group_cols: Sequence[str] = ()) ->
 
     Two frequent n-sets sharing their first ``n - 1`` items are joined on
     that prefix; each union is kept when every one of its ``n + 1`` subsets
-    is frequent, tested by a semi join and a count.
+    is frequent, tested by a semi join and a count. Single items have no prefix, so
+    they are dealt to parts, each of which meets all items.
     """
     g = list(group_cols)
     level = materialize(frequent.where(F.size(ITEMSET) == n).select(*g, ITEMSET))
     a = level.select(*g, F.slice(ITEMSET, 1, n - 1).alias("prefix"), F.element_at(ITEMSET, n).alias("a_last"), ITEMSET)
     b = level.select(*g, F.slice(ITEMSET, 1, n - 1).alias("prefix"), F.element_at(ITEMSET, n).alias("b_last"))
+    if n == 1:
+        a = a.withColumn("prefix", F.pmod(F.xxhash64("a_last"), F.lit(SINGLE_PARTS)))
+        b = b.withColumn("prefix", F.explode(F.sequence(F.lit(0), F.lit(SINGLE_PARTS - 1))).cast("long"))
     joined = a.join(b, [*g, "prefix"]).where(F.col("a_last") < F.col("b_last"))
     cands = materialize(joined.select(*g, F.array_append(ITEMSET, F.col("b_last")).alias(ITEMSET)))
     if n == 1:

@@ -202,6 +202,7 @@ def mine_itemsets(
     stop_after: int | None = None,
     max_total: int | None = None,
     stored: bool = False,
+    never: DataFrame | None = None,
 ) -> DataFrame | None:
     """Every non-empty itemset held by at least ``min_support`` baskets, per group.
 
@@ -212,7 +213,8 @@ def mine_itemsets(
     would, and a later call with the same store resumes it. With
     ``max_total`` the run gives up and returns ``None`` as soon as more than
     that many itemsets have been found. ``stored`` says that the pairs are
-    distinct, without nulls, and cut from their lineage already.
+    distinct, without nulls, and cut from their lineage already. ``never`` has two
+    columns with items, the lesser first, that no returned set may hold together.
 
     Per level there are two jobs: the level's counts (kept, small) and the
     next occurrence table, written to reliable storage.
@@ -249,6 +251,10 @@ def mine_itemsets(
             ext = None
         else:
             ext = _grow(occ, keys)
+            if never is not None:
+                # Sets with such a pair further in front have gone with earlier levels.
+                low, high = (F.element_at(ITEMSET, -2) == F.col(never.columns[0])), (F.col(TAIL) == F.col(never.columns[1]))
+                ext = ext.join(never, low & high, "left_anti")
             found = _count_level(ext, g, level, min_support)
         found = found.persist(StorageLevel.MEMORY_AND_DISK)
         cached.append(found)
@@ -385,17 +391,23 @@ def mine_around_largest(
     """The result of ``mine_itemsets``, without listing the item pairs of the ``apart`` largest baskets.
 
     An itemset of support ``s`` is held by at least ``s - apart`` of the other
-    baskets. Those are mined at that support, and what they share is counted
-    over all baskets. ``apart`` is lowered to ``s - 1`` where it is above.
+    baskets. Those are mined at that support, which gives exact counts over them, and
+    every basket set aside that holds such a set adds one. ``apart`` is lowered
+    to ``s - 1`` where it is above.
     """
     apart = min(apart, check_support(min_support) - 1)
+    keys = list(basket_cols)
     base = _stored_pairs(pairs, basket_cols, item_col, (), False)
-    largest = base.groupBy(*basket_cols).count().orderBy(F.desc("count"), *basket_cols).limit(apart)
-    rest = materialize(base.join(largest, list(basket_cols), "left_anti"))
+    largest = base.groupBy(*keys).count().orderBy(F.desc("count"), *keys).limit(apart)
+    aside = materialize(base.join(largest, keys, "left_semi"))
+    rest = base.join(aside.select(*keys).distinct(), keys, "left_anti")
     shared = mine_itemsets(rest, min_support - apart, basket_cols=basket_cols, item_col=ITEM, stored=True)
-    return materialize(
-        count_support(base, shared, basket_cols=basket_cols, item_col=ITEM, min_support=min_support, stored=True)
-    )
+    items = shared.select(ITEMSET, SIZE, F.explode(ITEMSET).alias(ITEM))
+    whole = items.join(aside, ITEM).groupBy(ITEMSET, SIZE, *keys).count().where(F.col("count") == F.col(SIZE))
+    more = whole.groupBy(ITEMSET).agg(F.count(F.lit(1)).alias("more"))
+    total = F.col(SUPPORT) + F.coalesce("more", F.lit(0))
+    found = shared.join(more, ITEMSET, "left").select(ITEMSET, SIZE, total.alias(SUPPORT))
+    return materialize(found.where(F.col(SUPPORT) >= min_support))
 
 
 # --------------------------------------------------------------------------------------------

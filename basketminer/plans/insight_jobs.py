@@ -11,12 +11,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketminer.functions.dates import utc_day
 from basketminer.operators import pairs as PR
 from basketminer.operators import summaries as SM
 from basketminer.operators.as_of import join_as_of
 from basketminer.operators.components import connected_components
+from basketminer.operators.contrast import telling_itemsets as _telling
+from basketminer.operators.influence import influence, next_items
 from basketminer.operators.meetings import users_meeting
-from basketminer.operators.mining import ITEM, ITEMSET, SUPPORT, basket_pairs, check_support, count_support, mine_itemsets
+from basketminer.operators.mining import ITEM, ITEMSET, SUPPORT, basket_pairs, check_support, count_support, mine_itemsets, support_for_fraction
+from basketminer.operators.nearest import nearest_alike
 from basketminer.operators.recommend import recommend_items
 from basketminer.operators.sequences import frequent_sequences
 from basketminer.operators.similarity import similar_baskets
@@ -140,3 +144,69 @@ def high_utility_itemsets(spark: SparkSession, tables_dir: str, s: int = 10, f:
     reviews = tables.reviews(spark, tables_dir).select("review_id", "user_id", "business_id", "useful", "ingested_ts")
     votes = R.dedupe_reviews(reviews).select("user_id", "business_id", "useful")
     return _high_utility(votes, f, check_support(s, "s")).withColumnRenamed("worth", "votes")
+
+
+def telling_itemsets(spark: SparkSession, tables_dir: str, cut: float = 3.5, alpha: float = 0.05) -> DataFrame:
+    """Business sets that users with a mean rating below ``cut`` share more often than chance allows."""
+    reviews = tables.reviews(spark, tables_dir).select("review_id", "user_id", "business_id", "stars", "ingested_ts")
+    rated = materialize(R.dedupe_reviews(reviews).dropna(subset=["user_id", "business_id", "stars"]))
+    low = rated.groupBy("user_id").agg(F.avg("stars").alias("mean")).where(F.col("mean") < cut)
+    return _telling(rated, low, alpha).withColumnRenamed("marked_support", "low_support")
+
+
+def mixed_level_itemsets(spark: SparkSession, tables_dir: str, f: float = 0.1) -> DataFrame:
+    """Sets that mix businesses, categories and cities, held by a share ``f`` of all users.
+
+    A user's basket also holds what each reviewed business belongs to. A business and
+    its own category or city say nothing together, so no set holds both.
+    """
+    current = R.latest_businesses(tables.businesses(spark, tables_dir).select("business_id", "categories", "city", "updated_ts"))
+    name = R.normalize_category
+    categories = F.transform(F.split(F.coalesce("categories", F.lit("")), ","), lambda c: F.concat(F.lit("category:"), name(c)))
+    parents = F.array_append(categories, F.concat(F.lit("city:"), name(F.coalesce("city", F.lit("")))))
+    above = current.select("business_id", F.explode(parents).alias("parent")).where(~F.col("parent").isin("category:", "city:"))
+    above = materialize(above.distinct())
+    own = materialize(basket_pairs(tables.reviews(spark, tables_dir)).withColumnRenamed(ITEM, "business_id"))
+    business = F.concat(F.lit("business:"), F.col("business_id"))
+    held = own.select("user_id", business.alias(ITEM)).union(own.join(above, "business_id").select("user_id", F.col("parent").alias(ITEM)))
+    least = support_for_fraction(f, own.select("user_id").distinct().count())
+    common = own.groupBy("business_id").count().where(F.col("count") >= least)
+    never = materialize(above.join(common, "business_id", "left_semi").select(business.alias("low"), F.col("parent").alias("high")))
+    found = mine_itemsets(held, least, item_col=ITEM, never=never)
+    kinds = F.array_distinct(F.transform(ITEMSET, lambda i: F.substring_index(i, ":", 1)))
+    return found.where(F.size(kinds) > 1)
+
+
+def reach_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated users reached by state, category and year, with every subtotal; null stands for all.
+
+    Users are counted by sketches, one for each finest group, and those are merged for the
+    subtotals, since a user may be in many groups. A sketch of 2^14 slots errs by 0.8% as a standard deviation.
+    """
+    current = R.latest_businesses(tables.businesses(spark, tables_dir).select("business_id", "state", "categories", "updated_ts"))
+    names = F.filter(F.transform(F.split(F.coalesce("categories", F.lit("")), ","), R.normalize_category), lambda c: c != "")
+    names = F.array_distinct(F.when(F.size(names) > 0, names).otherwise(F.array(F.lit(""))))
+    placed = current.select("business_id", R.clean_state(F.col("state")).alias("state"), names.alias("names"))
+    year = F.year(utc_day(F.col("review_ts"))).alias("year")
+    reviews = tables.reviews(spark, tables_dir).select("user_id", "business_id", year).dropna(subset=["user_id", "business_id"])
+    met = reviews.distinct().join(placed, "business_id")
+    finest = met.select("state", F.explode("names").alias("category"), "year", "user_id")
+    sketches = materialize(finest.groupBy("state", "category", "year").agg(F.hll_sketch_agg("user_id", 14).alias("users")))
+    merged = sketches.cube("state", "category", "year").agg(F.hll_union_agg("users").alias("users"))
+    users = F.hll_sketch_estimate("users").cast("double")
+    return merged.where("users IS NOT NULL").select("state", "category", "year", users.alias("approx_users"))
+
+
+def business_influence(spark: SparkSession, tables_dir: str, d: float = 0.85) -> DataFrame:
+    """Every business by how strongly it leads users on to others, directly and over several steps."""
+    reviews = tables.reviews(spark, tables_dir).select("user_id", "business_id", "review_ts").dropna(subset=["user_id", "business_id"])
+    return influence(reviews.select("business_id"), next_items(reviews), d).withColumnRenamed("item", "business_id")
+
+
+def nearby_rivals(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """For every business, the ``n`` nearest others that share a category with it."""
+    profiles = tables.businesses(spark, tables_dir).select("business_id", "latitude", "longitude", "categories", "updated_ts")
+    current = materialize(R.latest_businesses(profiles))
+    tags = R.business_categories(current, latest=False)
+    found = nearest_alike(current.select("business_id", "latitude", "longitude"), tags, n)
+    return found.select(F.col("id").alias("business_id"), "rank", F.col("other").alias("rival_id"), "distance_km")

@@ -76,8 +76,9 @@ def frequent_itemsets_transposed(spark: SparkSession, tables_dir: str, s: int =
 
 def frequent_itemsets_large_baskets(spark: SparkSession, tables_dir: str, k: int = 5, s: int = 10) -> DataFrame:
     """Sets of businesses that at least ``s`` users with more than ``k`` businesses share."""
-    check_support(s, "s")
-    return mine_itemsets(keep_large_baskets(_pairs(spark, tables_dir), k), s)
+    pairs = materialize(basket_pairs(_pairs(spark, tables_dir)))
+    large = pairs.groupBy("user_id").count().where(F.col("count") > k)
+    return mine_itemsets(pairs.join(large, "user_id", "left_semi"), check_support(s, "s"), item_col=ITEM, stored=True)
 
 
 def line_frequent_itemsets(spark: SparkSession, tables_dir: str, s: int = 10) -> DataFrame:

@@ -553,6 +553,41 @@ FROM occ GROUP BY itemset HAVING sum(v) * 1000 >= 2 * (SELECT coalesce(sum(v), 0
 """
 
 
+# All mixed sets at a tenth of the baskets, those with a business and its own parent taken out at the end.
+MIXED_LEVEL_ITEMSETS_SQL = """
+WITH RECURSIVE b AS (
+  SELECT * FROM businesses QUALIFY row_number() OVER (PARTITION BY business_id ORDER BY updated_ts DESC) = 1
+), p AS (
+  SELECT DISTINCT 'business:' || business_id AS i, kind || lower(trim(regexp_replace(name, '\\s+', ' ', 'g'))) AS parent
+  FROM (SELECT business_id, 'category:' AS kind, unnest(string_split(categories, ',')) AS name FROM b
+        UNION ALL SELECT business_id, 'city:', city FROM b) WHERE trim(regexp_replace(name, '\\s+', ' ', 'g')) <> ''
+), own AS (
+  SELECT DISTINCT user_id AS b, 'business:' || business_id AS i FROM reviews WHERE user_id IS NOT NULL AND business_id IS NOT NULL
+), e AS (SELECT b, i FROM own UNION SELECT b, parent FROM own JOIN p USING (i)
+), th AS (SELECT count(DISTINCT b) AS n FROM own
+), occ(b, tail, itemset) AS (
+  SELECT b, i, [i] FROM e QUALIFY 10 * count(*) OVER (PARTITION BY i) >= (SELECT n FROM th)
+  UNION ALL
+  SELECT o.b, e.i, list_append(o.itemset, e.i) FROM occ o JOIN e ON e.b = o.b AND e.i > o.tail
+  QUALIFY 10 * count(*) OVER (PARTITION BY o.itemset, e.i) >= (SELECT n FROM th)
+), s AS (SELECT itemset, len(itemset)::INTEGER AS size, count(*) AS support FROM occ GROUP BY itemset)
+SELECT * FROM s WHERE len(list_distinct(list_transform(itemset, lambda i: string_split(i, ':')[1]))) > 1
+AND NOT EXISTS (SELECT 1 FROM p WHERE list_contains(s.itemset, p.i) AND list_contains(s.itemset, p.parent))
+"""
+
+# Exact numbers of users; the job's estimates are compared with them.
+EXACT_REACH_CUBE_SQL = """
+WITH b AS (
+  SELECT * FROM businesses QUALIFY row_number() OVER (PARTITION BY business_id ORDER BY updated_ts DESC) = 1
+), c AS (
+  SELECT business_id, upper(trim(state)) AS state, list_filter(list_transform(string_split(coalesce(categories, ''), ','),
+    lambda n: lower(trim(regexp_replace(n, '\\s+', ' ', 'g')))), lambda n: n <> '') AS names FROM b
+), d AS (SELECT business_id, state, unnest(CASE WHEN len(names) > 0 THEN names ELSE [''] END) AS category FROM c)
+SELECT state, category, year(review_ts)::INTEGER AS year, count(DISTINCT user_id)::DOUBLE AS users
+FROM reviews JOIN d USING (business_id) WHERE user_id IS NOT NULL GROUP BY CUBE (state, category, year(review_ts))
+"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Statement per job name, at the jobs' default parameters."""
     return {
@@ -630,6 +665,7 @@ def oracle_queries() -> dict[str, str]:
         "similar_users": SIMILAR_USERS_SQL,
         "profile_at_review": PROFILE_AT_REVIEW_SQL,
         "high_utility_itemsets": HIGH_UTILITY_ITEMSETS_SQL,
+        "mixed_level_itemsets": MIXED_LEVEL_ITEMSETS_SQL,
         "stream_review_pairs": STREAM_REVIEW_PAIRS_SQL,
         "stream_line_ingest": STREAM_LINE_INGEST_SQL,
         "stream_user_baskets": STREAM_USER_BASKETS_SQL,

@@ -87,6 +87,7 @@ JOBS = {
     "similar_users": ij.similar_users,
     "profile_at_review": ij.profile_at_review,
     "high_utility_itemsets": ij.high_utility_itemsets,
+    "mixed_level_itemsets": ij.mixed_level_itemsets,
 }
 
 SQL = oracle_queries()
