@@ -588,6 +588,19 @@ FROM reviews JOIN d USING (business_id) WHERE user_id IS NOT NULL GROUP BY CUBE
 """
 
 
+STREAM_REVIEW_TRIPS_SQL = """
+WITH r AS (
+  SELECT DISTINCT user_id, business_id, review_id, review_ts FROM reviews
+  WHERE user_id IS NOT NULL AND business_id IS NOT NULL AND ingested_ts <= review_ts + INTERVAL 2 DAY
+), m AS (
+  SELECT *, CASE WHEN review_ts <= lag(review_ts) OVER (PARTITION BY user_id ORDER BY review_ts) + INTERVAL 6 HOUR THEN 0 ELSE 1 END AS b FROM r
+), t AS (SELECT *, sum(b) OVER (PARTITION BY user_id ORDER BY review_ts) AS trip FROM m)
+SELECT user_id, min(review_ts) AS trip_start, max(review_ts) AS trip_end, count(DISTINCT review_id) AS n_reviews,
+  list_sort(list(DISTINCT business_id)) AS businesses
+FROM t GROUP BY user_id, trip
+"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Statement per job name, at the jobs' default parameters."""
     return {
@@ -672,4 +685,5 @@ def oracle_queries() -> dict[str, str]:
         "stream_item_support": ITEM_SUPPORT_SQL,
         "stream_daily_pair_support": STREAM_DAILY_PAIR_SUPPORT_SQL,
         "late_review_audit": LATE_REVIEW_AUDIT_SQL,
+        "stream_review_trips": STREAM_REVIEW_TRIPS_SQL,
     }
