@@ -33,6 +33,8 @@ UNKNOWN = "und"
 FEATURES = 1 << 12
 #: Labelled texts of one language that training reads at most, about.
 SAMPLE_PER_LANGUAGE = 1500
+#: Labelled texts of all languages together that training reads at most, about; their vectors take 8 KB each.
+MAX_SAMPLE = 30_000
 _LETTER = re.compile(r"[^\W\d_]")
 _SIGNS = bytes(c if chr(c).isalpha() or c > 127 else 32 for c in range(128)) + bytes(range(128, 256))
 _BYTES_AT_ONCE = 1 << 20
@@ -135,9 +137,11 @@ def train_language_model(
     text_col: str = "text",
     lang_col: str = "lang",
     per_language: int = SAMPLE_PER_LANGUAGE,
+    max_sample: int = MAX_SAMPLE,
 ) -> LanguageModel | None:
     """Fit the separators on about ``per_language`` labelled texts of each language.
 
+    With many languages each has fewer, so that all together stay near ``max_sample``.
     The sample is drawn by a hash of the id, so it doesn't depend on row order.
     Texts without a letter teach nothing. Returns None if no row is labelled.
     """
@@ -146,6 +150,7 @@ def train_language_model(
     sizes = {r[0]: r[1] for r in labelled.groupBy(lang_col).count().collect()}
     if not sizes:
         return None
+    per_language = min(per_language, max_sample / len(sizes))
     share = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, per_language / n))))
     draw = F.pmod(F.xxhash64(F.coalesce(F.col(id_col).cast("string"), F.col(text_col))), F.lit(1 << 30)) / float(1 << 30)
 
