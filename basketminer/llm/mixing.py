@@ -2,11 +2,12 @@
 
 Each source gets a target number of words. Complete passes over the source come
 first; the rest is filled from one more pass in the order of Efraimidis and
-Spirakis: each document draws a uniform u from its id and has the key
-u ^ (1 / quality), and the greatest keys are taken first.
+Spirakis: each document draws a uniform u from its id and has the exponential
+key -ln(u) / quality, and the smallest keys are taken first.
 
-No source is sorted as a whole. Keys are dealt to equal bins, the bins' sizes are
-summed, and only the documents of the bin where the target falls are sorted.
+No source is sorted as a whole. Keys are dealt to bins by their logarithm, the
+bins' sizes are summed, and only the documents of the bin where the target falls
+are sorted.
 Everything is built from SQL functions.
 """
 
@@ -22,7 +23,8 @@ WEIGHTS = (5, 2, 1)
 #: The mix's size as a share of all words, and the most that a source may repeat.
 TOTAL_SHARE = 1.5
 MOST_PASSES = 2
-BINS = 1 << 12
+#: Bins per unit of a key's logarithm. Each holds at most 1 / (e * BINS) of the documents of any one quality.
+BINS = 1 << 10
 
 
 def quality(text: Column) -> Column:
@@ -31,6 +33,20 @@ def quality(text: Column) -> Column:
     return F.coalesce(F.greatest(F.lit(0.05), 1 - 5 * symbols / F.greatest(F.char_length(text), F.lit(1))), F.lit(1.0))
 
 
+def sampling_key(draw: Column, weight: Column) -> Column:
+    """Exponential key of a document for a uniform draw between 0 and 1: good texts tend to have small ones."""
+    return -F.ln(draw) / weight
+
+
+def key_bin(key: Column) -> Column:
+    """Bin of a key, in the order of keys.
+
+    A quality only shifts the logarithm of a key, so sources of poor texts
+    spread over as many bins as others.
+    """
+    return F.floor(F.ln(key) * BINS)
+
+
 def source_targets(
     sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = TOTAL_SHARE, passes: int = MOST_PASSES
 ) -> DataFrame:
@@ -79,8 +95,8 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             F.col(id_col).alias("id"),
             F.col(source_col).alias("source"),
             F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("size"),
-            F.pow(draw, 1 / quality(text)).alias("key"),
-        ).withColumn("bin", F.floor((1 - F.col("key")) * BINS))
+            sampling_key(draw, quality(text)).alias("key"),
+        ).withColumn("bin", key_bin(F.col("key")))
     )
     bins = own.groupBy("source", "bin").agg(F.sum("size").alias("bin_size"))
     sizes = bins.groupBy("source").agg(F.sum("bin_size").alias("source_size"))
@@ -99,7 +115,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     ).select("row", "id", "size", "key", "d.source", "d.bin", "bin_size", "before", "source_size", "target", "passes", "rest")
     split = (F.col("before") < F.col("rest")) & (F.col("before") + F.col("bin_size") > F.col("rest"))
     whole = met.where(~split).withColumn("extra", F.when(F.col("before") < F.col("rest"), F.col("size")).otherwise(0))
-    inside = Window.partitionBy("source", "bin").orderBy(F.desc("key"), "id", "size", "row")
+    inside = Window.partitionBy("source", "bin").orderBy("key", "id", "size", "row")
     reached = F.col("before") + F.sum("size").over(inside) - F.col("size")
     part = met.where(split).withColumn("extra", F.greatest(F.lit(0), F.least(F.col("size"), F.col("rest") - reached)))
     return whole.unionByName(part).select(
