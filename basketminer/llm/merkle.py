@@ -1,9 +1,11 @@
 """Document fingerprints as Merkle trees: passages, paragraphs, sections, and a root.
 
 A paragraph is a line, a section the paragraphs between blank lines, and a
-passage up to ``PASSAGE_CHARS`` characters of a paragraph. Each node is the hash
-of its children's hashes, so equal roots mean equal texts, and an edit changes
-only the branch above it. A fingerprint is one string,
+passage a few words of a paragraph: it ends after a word that ends in a, e or o,
+after a full-width stop or comma, or after ``MOST_PASSAGE`` characters. The text
+itself thus decides where passages end, and those behind an inserted word stay as
+they were. Each node is the hash of its children's hashes, so equal roots mean
+equal texts, and an edit changes only the branch above it. A fingerprint is one string,
 ``root:sections:passages``: 16 hex digits for the root and each section
 (comma-separated), 8 for each passage, with a full stop between paragraphs.
 
@@ -17,7 +19,9 @@ from pyspark.sql import functions as F
 
 from basketminer.llm.documents import free_name
 
-PASSAGE_CHARS = 32
+MOST_PASSAGE = 64
+#: The vowels are Latin and Cyrillic.
+PASSAGE = rf"(?s).{{0,{MOST_PASSAGE - 2}}}?(?:[aeoаео]\s|[。，、])|.{{1,{MOST_PASSAGE}}}"
 #: Id ranges that neighbours are searched in; the first ids of all ranges are broadcast.
 MAX_RANGES = 1 << 16
 ROWS_PER_RANGE = 2000
@@ -28,7 +32,7 @@ def fingerprint(text: Column) -> Column:
     paragraphs = F.transform(
         F.split(F.coalesce(text, F.lit("")), "\n"),
         lambda p: F.transform(
-            F.regexp_extract_all(p, F.lit(f"(?s).{{1,{PASSAGE_CHARS}}}"), 0), lambda x: F.lpad(F.hex(F.xxhash64(x)), 16, "0")
+            F.regexp_extract_all(p, F.lit(PASSAGE), 0), lambda x: F.lpad(F.hex(F.xxhash64(x)), 16, "0")
         ),
     )
     nodes = F.array_join(F.transform(paragraphs, lambda p: F.array_join(p, "")), ".")
@@ -74,6 +78,25 @@ def changed_paragraphs(a: Column, b: Column) -> Column:
     return F.when(root(a) != root(b), F.filter(places, lambda i: i.isNotNull()))
 
 
+def id_ranges(docs: DataFrame, id_col: str) -> Column:
+    """Number of the id range of a row, ascending with the id; -1 for a null id.
+
+    Ranges are cut at quantiles of the ids, so each holds about as many rows,
+    however the ids are spread.
+    """
+    ident = F.col(id_col).cast("double")
+    ranges = max(1, min(MAX_RANGES, docs.count() // ROWS_PER_RANGE))
+    shares = [i / ranges for i in range(1, ranges)]
+    cuts = docs.agg(F.percentile_approx(ident, shares, max(10_000, 4 * ranges))).first()[0] if shares else None
+    if not cuts:
+        return F.when(ident.isNull(), -1).otherwise(0)
+    bounds = F.split(F.lit(",".join(map(repr, sorted(set(cuts))))), ",").cast("array<double>")
+    # Binary search for the number of bounds up to the id.
+    steps = F.array(*(F.lit(1 << b) for b in reversed(range(len(cuts).bit_length()))))
+    place = F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(bounds, at + step - 1) <= ident, at + step).otherwise(at))
+    return F.when(ident.isNull(), -1).otherwise(place)
+
+
 def with_next_text(docs: DataFrame, id_col: str, carried: list[str]) -> DataFrame:
     """Add ``next_<column>`` for each carried column: its value in the next row by descending id.
 
@@ -84,10 +107,7 @@ def with_next_text(docs: DataFrame, id_col: str, carried: list[str]) -> DataFram
     a whole.
     """
     ident = F.col(id_col)
-    low, high, n = docs.agg(F.min(ident), F.max(ident), F.count("*")).first()
-    ranges = max(1, min(MAX_RANGES, n // ROWS_PER_RANGE))
-    width = max(1.0, (float(high or 0) - float(low or 0)) / ranges)
-    place = F.coalesce(F.floor((ident.cast("double") - float(low or 0)) / width), F.lit(-1)).cast("long")
+    place = id_ranges(docs, id_col)
     at, guest, to, top = (free_name(docs.columns, c) for c in ("_range", "_guest", "_to", "_top"))
     # The head of each range follows the tail of the range above it; the first head follows the last tail.
     tops = docs.groupBy(place.alias(at)).agg(F.max(ident).alias(top))
