@@ -17,9 +17,10 @@ from basketminer.operators import summaries as SM
 from basketminer.operators.as_of import join_as_of
 from basketminer.operators.components import connected_components
 from basketminer.operators.contrast import telling_itemsets as _telling
+from basketminer.operators.dense import dense_blocks
 from basketminer.operators.influence import influence, next_items
 from basketminer.operators.meetings import users_meeting
-from basketminer.operators.mining import ITEM, ITEMSET, SUPPORT, basket_pairs, check_support, count_support, mine_itemsets, support_for_fraction
+from basketminer.operators.mining import ITEM, ITEMSET, SIZE, SUPPORT, basket_pairs, check_support, count_support, mine_itemsets, support_for_fraction
 from basketminer.operators.nearest import nearest_alike
 from basketminer.operators.recommend import recommend_items
 from basketminer.operators.sequences import frequent_sequences
@@ -210,3 +211,36 @@ def nearby_rivals(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame
     tags = R.business_categories(current, latest=False)
     found = nearest_alike(current.select("business_id", "latitude", "longitude"), tags, n)
     return found.select(F.col("id").alias("business_id"), "rank", F.col("other").alias("rival_id"), "distance_km")
+
+
+def dense_review_blocks(spark: SparkSession, tables_dir: str, b: int = 3) -> DataFrame:
+    """Up to ``b`` groups of users and businesses with unusually many reviews among themselves, a sign of bought ones."""
+    found = dense_blocks(tables.reviews(spark, tables_dir).select("user_id", "business_id"), b)
+    kind = F.when(F.col("is_item"), "business").otherwise("user")
+    return found.select("block", kind.alias("kind"), F.col("id").alias("member_id"), "density")
+
+
+def segment_itemsets(spark: SparkSession, tables_dir: str, s: int = 5, g: float = 2) -> DataFrame:
+    """Business sets that a user segment shares at least ``g`` times as often as all other users do.
+
+    A segment is a home city and a signup year (UTC). Users without either are in no segment, but count
+    among the others. A set must be held by at least ``s`` users of the segment.
+    """
+    check_support(s, "s")
+    segment = ["home_city", "signup_year"]
+    users = tables.users(spark, tables_dir).select(
+        "user_id",
+        F.upper(F.regexp_replace("home_city", r"^\s+|\s+$", "")).alias("home_city"),
+        F.year(utc_day(F.col("signup_ts"))).alias("signup_year"),
+    )
+    pairs = materialize(basket_pairs(tables.reviews(spark, tables_dir)))
+    placed = users.where("home_city <> '' AND signup_year IS NOT NULL")
+    in_segments = materialize(pairs.join(placed, "user_id").select(*segment, "user_id", ITEM))
+    sets = materialize(mine_itemsets(in_segments, s, item_col=ITEM, group_cols=segment, stored=True))
+    everywhere = count_support(pairs, sets.select(ITEMSET).distinct(), item_col=ITEM, stored=True)
+    baskets = in_segments.groupBy(*segment).agg(F.count_distinct("user_id").alias("baskets"))
+    others = F.lit(pairs.select("user_id").distinct().count()) - F.col("baskets")
+    other_share = F.when(others > 0, (F.col("all_support") - F.col(SUPPORT)) / others).otherwise(0.0)
+    met = sets.join(everywhere.select(ITEMSET, F.col(SUPPORT).alias("all_support")), ITEMSET).join(baskets, segment)
+    shares = met.withColumns({"share": F.col(SUPPORT) / F.col("baskets"), "other_share": other_share})
+    return shares.where(F.col("share") >= g * F.col("other_share")).select(*segment, ITEMSET, SIZE, SUPPORT, "share", "other_share")

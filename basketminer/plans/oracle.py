@@ -601,6 +601,35 @@ FROM t GROUP BY user_id, trip
 """
 
 
+SEGMENT_USERS = """
+SELECT user_id, upper(regexp_replace(home_city, '^\\s+|\\s+$', '', 'g')) AS home_city,
+  year(timezone('UTC', signup_ts))::INTEGER AS signup_year
+FROM users WHERE signup_ts IS NOT NULL AND regexp_matches(home_city, '\\S')
+"""
+
+SEGMENT_PAIRS = (
+    "SELECT home_city || chr(1) || signup_year AS g, user_id AS b, business_id AS i "
+    f"FROM ({DISTINCT_PAIRS}) JOIN ({SEGMENT_USERS}) USING (user_id)"
+)
+
+SEGMENT_ITEMSETS_SQL = f"""
+WITH sets AS MATERIALIZED ({itemsets_sql(SEGMENT_PAIRS, "5")}),
+baskets AS MATERIALIZED ({BASKET_LISTS.format(pairs=REVIEW_PAIRS_SQL)}),
+sizes AS (SELECT g, count(DISTINCT b) AS n FROM ({SEGMENT_PAIRS}) GROUP BY g),
+held AS (
+  SELECT itemset, count(*) AS n FROM (SELECT DISTINCT itemset FROM sets) JOIN baskets ON list_has_all(held, itemset)
+  GROUP BY itemset
+), shares AS (
+  SELECT s.*, s.support / z.n AS share,
+    coalesce((h.n - s.support) / nullif((SELECT count(*) FROM baskets) - z.n, 0), 0) AS other_share
+  FROM sets s JOIN sizes z ON z.g = s.g JOIN held h ON h.itemset = s.itemset
+)
+SELECT split_part(g, chr(1), 1) AS home_city, split_part(g, chr(1), 2)::INTEGER AS signup_year,
+  itemset, size, support, share, other_share
+FROM shares WHERE share >= 2 * other_share
+"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Statement per job name, at the jobs' default parameters."""
     return {
@@ -679,6 +708,7 @@ def oracle_queries() -> dict[str, str]:
         "profile_at_review": PROFILE_AT_REVIEW_SQL,
         "high_utility_itemsets": HIGH_UTILITY_ITEMSETS_SQL,
         "mixed_level_itemsets": MIXED_LEVEL_ITEMSETS_SQL,
+        "segment_itemsets": SEGMENT_ITEMSETS_SQL,
         "stream_review_pairs": STREAM_REVIEW_PAIRS_SQL,
         "stream_line_ingest": STREAM_LINE_INGEST_SQL,
         "stream_user_baskets": STREAM_USER_BASKETS_SQL,

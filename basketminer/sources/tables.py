@@ -57,10 +57,20 @@ REVIEW_LINES_SCHEMA = T.StructType(
     ]
 )
 
+USERS_SCHEMA = T.StructType(
+    [
+        T.StructField("user_id", T.StringType()),
+        T.StructField("home_city", T.StringType()),
+        T.StructField("home_state", T.StringType()),
+        T.StructField("signup_ts", T.TimestampType()),
+    ]
+)
+
 SCHEMAS = {
     "reviews": REVIEWS_SCHEMA,
     "businesses": BUSINESSES_SCHEMA,
     "review_lines": REVIEW_LINES_SCHEMA,
+    "users": USERS_SCHEMA,
 }
 
 
@@ -81,5 +91,9 @@ def businesses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "businesses")
 
 
+def users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "users")
+
+
 def review_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "review_lines")

@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 
 DATA_DIR = os.environ["TEST_DATA_DIR"]
 
-TABLES = ("reviews", "businesses", "review_lines")
+TABLES = ("reviews", "businesses", "review_lines", "users")
 
 
 def tables_dir(name: str) -> str:

@@ -88,6 +88,7 @@ JOBS = {
     "profile_at_review": ij.profile_at_review,
     "high_utility_itemsets": ij.high_utility_itemsets,
     "mixed_level_itemsets": ij.mixed_level_itemsets,
+    "segment_itemsets": ij.segment_itemsets,
 }
 
 SQL = oracle_queries()
