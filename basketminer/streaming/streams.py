@@ -4,7 +4,8 @@ Every job reads a file stream with a declared schema, keeps its progress and
 state in a checkpoint folder, and writes through ``foreachBatch`` into
 ``<table>/batch_id=<n>`` with overwrite, so a micro-batch replayed after a
 restart replaces its own output instead of adding to it: nothing is lost or
-repeated. Each ``run_*`` function starts the query and returns it; callers
+repeated. Results that every batch replaces are published as a whole, so
+readers never meet a missing or partial table. Each ``run_*`` function starts the query and returns it; callers
 wait on it (``trigger(availableNow=True)`` processes what has arrived and
 stops).
 """
@@ -23,6 +24,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from basketminer.functions.dates import utc_day, utc_day_end
 from basketminer.operators.mining import mine_itemsets
 from basketminer.sources import lines as L
+from basketminer.sources.published import publish
 from basketminer.sources.tables import REVIEW_LINES_SCHEMA, REVIEWS_SCHEMA
 
 
@@ -140,15 +142,12 @@ def run_line_ingest(
 # ------------------------------------------------------------------------------------------
 
 
-def _replace(table: str):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
-
-    return handle
+BASKET_SCHEMA = "user_id string, items array<string>, n_items int, last_ingested_ts timestamp"
+ITEM_SUPPORT_SCHEMA = "business_id string, support bigint"
 
 
 def run_user_baskets(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Each user's set of reviewed businesses and latest counted arrival, kept in streaming state."""
+    """Each user's set of reviewed businesses and latest counted arrival, kept in streaming state and published in ``table``."""
     kept = stream.where(F.col("user_id").isNotNull() & F.col("business_id").isNotNull())
     baskets = kept.groupBy("user_id").agg(
         F.collect_set("business_id").alias("_items"), F.max("ingested_ts").alias("last_ingested_ts")
@@ -159,16 +158,16 @@ def run_user_baskets(stream: DataFrame, table: str, checkpoint: str, available_n
         F.size("_items").alias("n_items"),
         "last_ingested_ts",
     )
-    writer = shaped.writeStream.outputMode("complete").foreachBatch(_replace(table))
+    writer = shaped.writeStream.outputMode("complete").foreachBatch(lambda df, _: publish(df, table))
     return _start(writer, checkpoint, available_now)
 
 
 def run_item_support(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Running number of distinct reviewers per business: pairs de-duplicated in state, then counted."""
+    """Running number of distinct reviewers per business: pairs de-duplicated in state, then counted and published."""
     kept = stream.where(F.col("user_id").isNotNull() & F.col("business_id").isNotNull())
     distinct_pairs = kept.select("business_id", "user_id").dropDuplicates(["business_id", "user_id"])
     counts = distinct_pairs.groupBy("business_id").agg(F.count(F.lit(1)).alias("support"))
-    writer = counts.writeStream.outputMode("complete").foreachBatch(_replace(table))
+    writer = counts.writeStream.outputMode("complete").foreachBatch(lambda df, _: publish(df, table))
     return _start(writer, checkpoint, available_now)
 
 
@@ -295,10 +294,13 @@ class DailyPairSupport:
 # ------------------------------------------------------------------------------------------
 
 
+ITEMSET_SCHEMA = "itemset array<string>, size int, support bigint"
+
+
 def run_frequent_itemsets(
     stream: DataFrame, root: str, checkpoint: str, min_support: int = 20, available_now: bool = True
 ) -> StreamingQuery:
-    """Accumulate distinct pairs and replace ``root/result`` with a fresh mining after each trigger."""
+    """Accumulate distinct pairs and publish a fresh mining in ``root/result`` after each trigger."""
     spark = stream.sparkSession
     pairs_table = f"{root}/pairs"
 
@@ -306,8 +308,7 @@ def run_frequent_itemsets(
         kept = batch.where(F.col("user_id").isNotNull() & F.col("business_id").isNotNull())
         _write_batch(kept.select("user_id", "business_id").distinct(), pairs_table, batch_id)
         accumulated = spark.read.parquet(pairs_table).drop("batch_id")
-        mined = mine_itemsets(accumulated, min_support)
-        mined.write.mode("overwrite").parquet(f"{root}/result")
+        publish(mine_itemsets(accumulated, min_support), f"{root}/result")
 
     writer = stream.writeStream.foreachBatch(handle)
     return _start(writer, checkpoint, available_now)

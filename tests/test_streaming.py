@@ -4,6 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
+from basketminer.sources import published
+from basketminer.sources.published import read_published
 from basketminer.streaming import streams as S
 from basketminer.sources.tables import REVIEW_LINES_SCHEMA, REVIEWS_SCHEMA
 
@@ -78,3 +83,87 @@ def test_each_file_ingested_once(spark, tmp_path):
     assert pairs == [("u1", "b1"), ("u3", "b3")]
     skipped = {r["file_name"]: r["n_skipped"] for r in spark.read.parquet(f"{out}/s").collect()}
     assert skipped == {"one.csv": 1, "two.csv": 0}
+
+
+def daily(spark, src, out):
+    job = S.DailyPairSupport(spark, f"{out}/t", min_support=1)
+    job.run(S.review_stream(spark, src), f"{out}/c").awaitTermination()
+    return job
+
+
+def closed_days(spark, out):
+    job = S.DailyPairSupport(spark, f"{out}/t", min_support=1)
+    job.close_remaining()
+    return job.result().unionByName(job.late(), allowMissingColumns=True)
+
+
+#: How to run each job over arrived files, and how to read its result.
+JOBS = {
+    "review pairs": (
+        lambda spark, src, out: S.run_review_pairs(S.review_stream(spark, src), f"{out}/t", f"{out}/c").awaitTermination(),
+        lambda spark, out: S.read_table(spark, f"{out}/t", S.REVIEW_PAIR_SCHEMA),
+    ),
+    "user baskets": (
+        lambda spark, src, out: S.run_user_baskets(S.review_stream(spark, src), f"{out}/t", f"{out}/c").awaitTermination(),
+        lambda spark, out: read_published(spark, f"{out}/t", S.BASKET_SCHEMA),
+    ),
+    "item support": (
+        lambda spark, src, out: S.run_item_support(S.review_stream(spark, src), f"{out}/t", f"{out}/c").awaitTermination(),
+        lambda spark, out: read_published(spark, f"{out}/t", S.ITEM_SUPPORT_SCHEMA),
+    ),
+    "daily pairs": (daily, closed_days),
+    "frequent itemsets": (
+        lambda spark, src, out: S.run_frequent_itemsets(S.review_stream(spark, src), f"{out}/t", f"{out}/c", 2).awaitTermination(),
+        lambda spark, out: read_published(spark, f"{out}/t/result", S.ITEMSET_SCHEMA),
+    ),
+}
+
+
+def stop_at(call: int, function):
+    """``function``, which does its work and then fails at the given call, counted from 1."""
+    calls = []
+
+    def stopping(*args):
+        function(*args)
+        calls.append(1)
+        if len(calls) == call:
+            raise RuntimeError("stopped by the test")
+
+    return stopping
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_stopped_job_goes_on_without_loss_or_repeats(spark, tmp_path, monkeypatch, name):
+    run, result = JOBS[name]
+    src = str(tmp_path / "src")
+    users = [[review(f"{d}{u}{b}", u, b, d, d) for u in ("u1", "u2") for b in ("x", f"y{d}", "z")] for d in (1, 5, 9)]
+    users[2] += [review("1u1x", "u1", "x", 1, 9), review("late", "u3", "x", 1, 9)]
+    write_arrivals(spark, src, users)
+    run(spark, src, str(tmp_path / "whole"))
+    want = sorted(map(str, result(spark, str(tmp_path / "whole")).collect()))
+    out = str(tmp_path / "stopped")
+    with monkeypatch.context() as m, pytest.raises(StreamingQueryException):
+        # The daily job writes several tables for each batch.
+        m.setattr(S, "_write_batch", stop_at(6 if name == "daily pairs" else 2, S._write_batch))
+        m.setattr(published, "_mark", stop_at(2, published._mark))
+        run(spark, src, out)
+    run(spark, src, out)
+    assert want and sorted(map(str, result(spark, out).collect())) == want
+
+
+def test_published_table_stays_whole_while_an_update_runs(spark, tmp_path, monkeypatch):
+    path, schema = str(tmp_path / "t"), "id bigint"
+    assert read_published(spark, path, schema).count() == 0
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    for n in (1, 2, 3):
+        with monkeypatch.context() as m, pytest.raises(KeyboardInterrupt):
+            m.setattr(published, "_mark", stop)
+            published.publish(spark.range(100), path)
+        assert read_published(spark, path, schema).count() == n - 1
+        opened = read_published(spark, path, schema)
+        published.publish(spark.range(n), path)
+        assert opened.count() == n - 1
+        assert read_published(spark, path, schema).count() == n
