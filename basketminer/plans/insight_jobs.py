@@ -22,11 +22,12 @@ from basketminer.operators.influence import influence, next_items
 from basketminer.operators.meetings import users_meeting
 from basketminer.operators.mining import ITEM, ITEMSET, SIZE, SUPPORT, basket_pairs, check_support, count_support, mine_itemsets, support_for_fraction
 from basketminer.operators.nearest import nearest_alike
+from basketminer.operators.next_item import rank_latest
 from basketminer.operators.recommend import recommend_items
 from basketminer.operators.sequences import frequent_sequences
 from basketminer.operators.similarity import similar_baskets
 from basketminer.operators.utility import high_utility_itemsets as _high_utility
-from basketminer.session import materialize
+from basketminer.session import materialize, work_path
 from basketminer.sources import reviews as R
 from basketminer.sources import tables
 
@@ -244,3 +245,15 @@ def segment_itemsets(spark: SparkSession, tables_dir: str, s: int = 5, g: float
     met = sets.join(everywhere.select(ITEMSET, F.col(SUPPORT).alias("all_support")), ITEMSET).join(baskets, segment)
     shares = met.withColumns({"share": F.col(SUPPORT) / F.col("baskets"), "other_share": other_share})
     return shares.where(F.col("share") >= g * F.col("other_share")).select(*segment, ITEMSET, SIZE, SUPPORT, "share", "other_share")
+
+
+def next_business_backtest(spark: SparkSession, tables_dir: str, n: int = 10, model_path: str | None = None) -> DataFrame:
+    """Every user's latest discovery with its ranks among what the user didn't know: by popularity, and as learned.
+
+    Ranks beyond ``n`` are null, so the share of ranks that aren't says how often a list of ``n`` businesses is right.
+    The learned links are kept in ``model_path`` for ``next_item.score_next``.
+    """
+    events = tables.reviews(spark, tables_dir).select("user_id", "business_id", "review_ts")
+    found = rank_latest(events, model_path or work_path(spark, "next-business"))
+    ranks = [F.when(F.col(c) <= n, F.col(c)).cast("int").alias(c) for c in ("popularity_rank", "learned_rank")]
+    return found.select(F.col("basket").alias("user_id"), F.col("item").alias("held_out"), *ranks)
