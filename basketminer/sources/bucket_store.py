@@ -86,3 +86,29 @@ def merge_table(
     written = _write_parts(combine(batch.unionByName(stored)), path, key, buckets)
     _publish(spark, path, now.version + 1, buckets, [p for p in now.parts if p.bucket not in touched] + written)
     return read_table(spark, path, batch.schema)
+
+
+def erase_rows(spark: SparkSession, path: str, key: str, schema: T.StructType, gone: DataFrame) -> None:
+    """Take the rows that match a row of ``gone`` out of the table; nulls match nothing.
+
+    Only the buckets that hold such rows are written anew. The erased rows are still in
+    the folders that ``replaced_parts`` lists.
+    """
+    now, on = _current(spark, path), gone.columns
+    matching = _read_parts(spark, path, now.parts, schema).join(gone, on, "left_semi")
+    touched = {r[0] for r in matching.select(_bucket(key, now.buckets or 1)).distinct().collect()}
+    if touched:
+        kept = _read_parts(spark, path, [p for p in now.parts if p.bucket in touched], schema).join(gone, on, "left_anti")
+        written = _write_parts(kept, path, key, now.buckets)
+        _publish(spark, path, now.version + 1, now.buckets, [p for p in now.parts if p.bucket not in touched] + written)
+
+
+def replaced_parts(spark: SparkSession, path: str) -> DataFrame:
+    """(path): the folders whose rows a later write replaced. Their owner may remove them once no reader needs them."""
+    now = _current(spark, path)
+    place = F.concat(F.lit(f"{path}/"), "part.folder", F.lit(f"/{BUCKET}="), "part.bucket").alias("path")
+    current = spark.createDataFrame([(f"{path}/{p.folder}/{BUCKET}={p.bucket}",) for p in now.parts], "path string")
+    if not now.version:
+        return current
+    written = spark.read.schema(_MANIFEST).parquet(f"{path}/manifest").select(F.explode("parts").alias("part"))
+    return written.select(place).distinct().join(current, "path", "left_anti")
