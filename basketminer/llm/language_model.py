@@ -176,19 +176,23 @@ class LogBilinear:
     def train(self, chunks: Iterable[np.ndarray]) -> np.ndarray:
         """One pass of Adagrad over texts, given as units that start with two begins; returns how often each row was read."""
         random, reach = np.random.default_rng(13), np.cumsum(self.shares)
-        past, read = np.full(self.rows.shape, 1e-2, np.float32), np.zeros(len(self.rows))
+        read = np.zeros(len(self.rows))
         log_noise = np.log(NOISE * np.maximum(self.output_shares, 1e-30)).astype(np.float32)
-        context, output = slice(0, DIMENSIONS), slice(DIMENSIONS, None)
+        # Context and token vectors are held apart here, so that fetching one doesn't fetch the other.
+        contexts, outputs = (np.ascontiguousarray(part) for part in (self.rows[:, :DIMENSIONS], self.rows[:, DIMENSIONS:]))
+        scale = self.rows[-1, :-1].reshape(2, DIMENSIONS).copy()
+        past = {id(table): np.full_like(table, 1e-2) for table in (contexts, outputs, scale)}
 
-        def climb(rows: list[np.ndarray], columns: slice, gradients: list[np.ndarray], n: int) -> None:
+        def climb(table: np.ndarray, rows: list[np.ndarray], gradients: list[np.ndarray], n: int) -> None:
             at, which = np.unique(np.concatenate(rows), return_inverse=True)
             parts = np.concatenate(gradients)
             width = parts.shape[1]
             cells = (which[:, None] * width + np.arange(width)).ravel()
-            gradient = np.bincount(cells, parts.ravel(), len(at) * width).reshape(-1, width) / math.sqrt(n)
-            sums = past[at, columns] + gradient**2
-            past[at, columns] = sums
-            self.rows[at, columns] += LEARNING_RATE * gradient / np.sqrt(sums)
+            gradient = np.bincount(cells, parts.ravel(), len(at) * width).reshape(-1, width).astype(np.float32)
+            gradient /= math.sqrt(n)
+            sums = past[id(table)].take(at, 0) + gradient**2
+            past[id(table)][at] = sums
+            table[at] = table.take(at, 0) + LEARNING_RATE * gradient / np.sqrt(sums)
 
         for chunk in chunks:
             places = np.flatnonzero(chunk != BEGIN)
@@ -198,33 +202,39 @@ class LogBilinear:
             for at in np.array_split(places, max(1, len(places) // _BATCH)):
                 if not len(at):
                     continue
-                first, second, unit = chunk[at - 2], chunk[at - 1], chunk[at]
+                before, unit = (chunk[at - 2], chunk[at - 1]), chunk[at]
+                vectors = [contexts.take(c, 0) for c in before]
                 drawn = np.searchsorted(reach, random.random(NOISE) * reach[-1], side="right")
-                guess, pull, rows, gradients = self.predicted(first, second), 0, [], []
+                guess, pull, rows, gradients = scale[0] * vectors[0] + scale[1] * vectors[1], 0, [], []
                 # NCE: tell the true unit, and the true group, from NOISE draws, which the whole batch shares.
                 for true, noise in ((unit, drawn), (self.units + self.group[unit], self.units + self.group[drawn])):
-                    own, other = self.rows[true, output], self.rows[noise, output]
-                    up = 1 / (1 + np.exp((guess * own[:, :-1]).sum(1) + own[:, -1] - log_noise[true]))
-                    down = -1 / (1 + np.exp(-(guess @ other[:, :-1].T + other[:, -1] - log_noise[noise])))
+                    own, other = outputs.take(true, 0), outputs.take(noise, 0)
+                    up = 1 / (1 + np.exp(np.einsum("ij,ij->i", guess, own[:, :-1]) + own[:, -1] - log_noise[true]))
+                    down = guess @ -other[:, :-1].T
+                    down -= other[:, -1] - log_noise[noise]
+                    down = np.divide(-1, np.add(np.exp(down, out=down), 1, out=down), out=down)
                     pull = pull + up[:, None] * own[:, :-1] + down @ other[:, :-1]
                     rows += [true, noise]
                     gradients += [np.column_stack((up[:, None] * guess, up)), np.column_stack((down.T @ guess, down.sum(0)))]
-                scale = self.rows[-1, :-1].reshape(2, DIMENSIONS).copy()
-                turn = [(pull * self.rows[c, context]).sum(0) for c in (first, second)]
-                climb(rows, output, gradients, len(at))
-                climb([first, second], context, [scale[0] * pull, scale[1] * pull], len(at))
-                climb([np.array([len(self.rows) - 1])], slice(0, -1), [np.concatenate(turn)[None]], len(at))
+                turn = np.concatenate([np.einsum("ij,ij->j", pull, v)[None] for v in vectors])
+                climb(outputs, rows, gradients, len(at))
+                climb(contexts, list(before), [scale[0] * pull, scale[1] * pull], len(at))
+                climb(scale, [np.arange(2)], [turn], len(at))
+        self.rows[:] = np.column_stack((contexts, outputs))
+        self.rows[-1, :-1] = scale.ravel()
         return read
 
     def _log_share(self, guess: np.ndarray, outputs: np.ndarray, chosen: np.ndarray) -> np.ndarray:
         """Log-probability of the chosen one of some output rows, for each predicted vector."""
         own, found = self.rows[outputs, DIMENSIONS:], np.empty(len(guess))
-        vectors, bias = np.ascontiguousarray(own[:, :-1].T), own[:, -1]
+        # The bias is the weight of one more dimension, in which every guess is 1.
+        guess, vectors = np.column_stack((guess, np.ones(len(guess), np.float32))), np.ascontiguousarray(own.T)
+        # No score is beyond this, so most need no look at their sizes.
+        bound = (np.linalg.norm(guess[:, :-1], axis=1).max(initial=0) * np.linalg.norm(own[:, :-1], axis=1) + np.abs(own[:, -1])).max()
         step = max(1, _SCORES_AT_ONCE // len(own))
         for i in range(0, len(guess), step):
             scores = guess[i : i + step] @ vectors
-            scores += bias
-            if not -_SAFE_SCORE < scores.min() <= scores.max() < _SAFE_SCORE:
+            if bound >= _SAFE_SCORE and not -_SAFE_SCORE < scores.min() <= scores.max() < _SAFE_SCORE:
                 scores -= scores.max(1, keepdims=True)
             true = scores[np.arange(len(scores)), chosen[i : i + step]]
             found[i : i + step] = true - np.log(np.exp(scores, out=scores).sum(1))
