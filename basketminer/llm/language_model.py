@@ -46,6 +46,8 @@ DIMENSIONS = 16
 NOISE = 32
 LEARNING_RATE = 0.2
 _BATCH = 1024
+#: Rows of a matrix product in training. Larger ones wake more BLAS threads, which cost more time than they save.
+_PRODUCT_ROWS = 500
 _FLUSH = 1 << 18
 _SCORES_AT_ONCE = 1 << 15
 #: Scores whose exponentials, and sums of them, stay within 32-bit floats.
@@ -204,18 +206,20 @@ class LogBilinear:
                     continue
                 before, unit = (chunk[at - 2], chunk[at - 1]), chunk[at]
                 vectors = [contexts.take(c, 0) for c in before]
+                pieces = [slice(i, i + _PRODUCT_ROWS) for i in range(0, len(at), _PRODUCT_ROWS)]
                 drawn = np.searchsorted(reach, random.random(NOISE) * reach[-1], side="right")
                 guess, pull, rows, gradients = scale[0] * vectors[0] + scale[1] * vectors[1], 0, [], []
                 # NCE: tell the true unit, and the true group, from NOISE draws, which the whole batch shares.
                 for true, noise in ((unit, drawn), (self.units + self.group[unit], self.units + self.group[drawn])):
                     own, other = outputs.take(true, 0), outputs.take(noise, 0)
                     up = 1 / (1 + np.exp(np.einsum("ij,ij->i", guess, own[:, :-1]) + own[:, -1] - log_noise[true]))
-                    down = guess @ -other[:, :-1].T
+                    down = np.concatenate([guess[p] @ -other[:, :-1].T for p in pieces])
                     down -= other[:, -1] - log_noise[noise]
                     down = np.divide(-1, np.add(np.exp(down, out=down), 1, out=down), out=down)
-                    pull = pull + up[:, None] * own[:, :-1] + down @ other[:, :-1]
+                    pull = pull + up[:, None] * own[:, :-1] + np.concatenate([down[p] @ other[:, :-1] for p in pieces])
                     rows += [true, noise]
-                    gradients += [np.column_stack((up[:, None] * guess, up)), np.column_stack((down.T @ guess, down.sum(0)))]
+                    drift = sum(down[p].T @ guess[p] for p in pieces)
+                    gradients += [np.column_stack((up[:, None] * guess, up)), np.column_stack((drift, down.sum(0)))]
                 turn = np.concatenate([np.einsum("ij,ij->j", pull, v)[None] for v in vectors])
                 climb(outputs, rows, gradients, len(at))
                 climb(contexts, list(before), [scale[0] * pull, scale[1] * pull], len(at))
