@@ -115,8 +115,8 @@ def apriori_gen(frequent: DataFrame, n: int, group_cols: Sequence[str] = ()) ->
     a = level.select(*g, F.slice(ITEMSET, 1, n - 1).alias("prefix"), F.element_at(ITEMSET, n).alias("a_last"), ITEMSET)
     b = level.select(*g, F.slice(ITEMSET, 1, n - 1).alias("prefix"), F.element_at(ITEMSET, n).alias("b_last"))
     if n == 1:
-        a = a.withColumn("prefix", F.pmod(F.xxhash64("a_last"), F.lit(SINGLE_PARTS)))
-        b = b.withColumn("prefix", F.explode(F.sequence(F.lit(0), F.lit(SINGLE_PARTS - 1))).cast("long"))
+        a = a.withColumn("prefix", F.pmod(F.xxhash64("a_last"), F.lit(SINGLE_PARTS)).cast("int"))
+        b = b.withColumn("prefix", F.explode(F.sequence(F.lit(0), F.lit(SINGLE_PARTS - 1))))
     joined = a.join(b, [*g, "prefix"]).where(F.col("a_last") < F.col("b_last"))
     cands = materialize(joined.select(*g, F.array_append(ITEMSET, F.col("b_last")).alias(ITEMSET)))
     if n == 1:
