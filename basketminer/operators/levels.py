@@ -105,39 +105,35 @@ def trim_baskets(
 def apriori_gen(frequent: DataFrame, n: int, group_cols: Sequence[str] = ()) -> DataFrame:
     """Candidate (n+1)-itemsets all of whose n-subsets are in ``frequent`` (its n-itemsets).
 
-    Two frequent n-sets sharing their first ``n - 1`` items are joined on
-    that prefix; each union is kept when every one of its ``n + 1`` subsets
-    is frequent, tested by a semi join and a count. Single items have no prefix, so
-    they are dealt to parts, each of which meets all items.
+    The items of each set are put in order from the one in the fewest sets to the one
+    in the most. Two sets that share their first ``n - 1`` items are joined on those, so an
+    item that is frequent with very many others isn't paired with all of them at once.
+    A union is kept when its other ``n - 1`` subsets are frequent too, tested by a semi join and
+    a count. Single items have no such prefix, so they are dealt to parts, each of which meets all items.
     """
     g = list(group_cols)
     level = materialize(frequent.where(F.size(ITEMSET) == n).select(*g, ITEMSET))
-    a = level.select(*g, F.slice(ITEMSET, 1, n - 1).alias("prefix"), F.element_at(ITEMSET, n).alias("a_last"), ITEMSET)
-    b = level.select(*g, F.slice(ITEMSET, 1, n - 1).alias("prefix"), F.element_at(ITEMSET, n).alias("b_last"))
     if n == 1:
-        a = a.withColumn("prefix", F.pmod(F.xxhash64("a_last"), F.lit(SINGLE_PARTS)).cast("int"))
-        b = b.withColumn("prefix", F.explode(F.sequence(F.lit(0), F.lit(SINGLE_PARTS - 1))))
+        a = level.select(*g, ITEMSET, F.pmod(F.xxhash64(ITEMSET), F.lit(SINGLE_PARTS)).cast("int").alias("part"))
+        b = level.select(*g, F.col(ITEMSET)[0].alias("other"), F.explode(F.sequence(F.lit(0), F.lit(SINGLE_PARTS - 1))).alias("part"))
+        both = a.join(b, [*g, "part"]).where(F.col(ITEMSET)[0] < F.col("other"))
+        return both.select(*g, F.array_append(ITEMSET, F.col("other")).alias(ITEMSET))
+    items = level.select(*g, ITEMSET, F.explode(ITEMSET).alias(ITEM))
+    common = items.groupBy(*g, ITEM).agg(F.count(F.lit(1)).alias("n_sets"))
+    order = F.array_sort(F.collect_list(F.struct("n_sets", ITEM)))
+    ordered = materialize(items.join(common, [*g, ITEM]).groupBy(*g, ITEMSET).agg(order.alias("order")))
+    prefix = F.slice(f"order.{ITEM}", 1, n - 1).alias("prefix")
+    a = ordered.select(*g, prefix, F.element_at("order", n).alias("a_last"))
+    b = ordered.select(*g, prefix, F.element_at("order", n).alias("b_last"))
     joined = a.join(b, [*g, "prefix"]).where(F.col("a_last") < F.col("b_last"))
-    cands = materialize(joined.select(*g, F.array_append(ITEMSET, F.col("b_last")).alias(ITEMSET)))
-    if n == 1:
-        return cands
-    subsets = cands.select(
-        *g,
-        ITEMSET,
-        F.explode(
-            F.transform(
-                F.sequence(F.lit(1), F.lit(n + 1)),
-                lambda i: F.filter(F.col(ITEMSET), lambda x, j: j + 1 != i),
-            )
-        ).alias("subset"),
-    )
+    lasts = F.array(F.col(f"a_last.{ITEM}"), F.col(f"b_last.{ITEM}"))
+    others = F.transform("prefix", lambda x: F.array_sort(F.concat(F.array_remove("prefix", x), lasts)))
+    subsets = joined.select(*g, F.array_sort(F.concat("prefix", lasts)).alias(ITEMSET), F.explode(others).alias("subset"))
     present = subsets.join(level.withColumnRenamed(ITEMSET, "subset"), [*g, "subset"], "left_semi")
-    return (
-        present.groupBy(*g, ITEMSET)
-        .agg(F.count(F.lit(1)).alias("n_found"))
-        .where(F.col("n_found") == n + 1)
-        .select(*g, ITEMSET)
-    )
+    if n == 2:
+        return present.select(*g, ITEMSET)
+    found = present.groupBy(*g, ITEMSET).agg(F.count(F.lit(1)).alias("n_found"))
+    return found.where(F.col("n_found") == n - 1).select(*g, ITEMSET)
 
 
 def prune_candidates(

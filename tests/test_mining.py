@@ -226,6 +226,20 @@ def test_resume_after_stop_equals_one_run(spark, tmp_path):
     assert levels == sorted(set(levels))
 
 
+def test_candidates_from_an_item_that_is_frequent_with_very_many(spark):
+    # Made up for the test: "a" is in 20,000 pairs, whose unions would be 200 million.
+    star = spark.range(20_000).select(F.array(F.lit("a"), F.format_string("b%05d", "id")).alias("itemset"))
+    corner = spark.createDataFrame([(["b00007", "b00009"],)], "itemset array<string>")
+    assert [r.itemset for r in apriori_gen(star.union(corner), 2).collect()] == [["a", "b00007", "b00009"]]
+
+
+def test_candidates_need_every_subset(spark):
+    sets = [s for s in itertools.combinations("abcdef", 3) if s not in {("a", "b", "c"), ("c", "e", "f")}]
+    frequent = spark.createDataFrame([(list(s),) for s in sets], "itemset array<string>")
+    got = sorted(tuple(r.itemset) for r in apriori_gen(frequent, 3).collect())
+    assert got == [s for s in itertools.combinations("abcdef", 4) if all(p in sets for p in itertools.combinations(s, 3))]
+
+
 baskets_strategy = st.dictionaries(
     st.sampled_from([f"u{i}" for i in range(12)]),
     st.lists(st.sampled_from(["a", "b", "c", "d", "e", "10", "9"]), min_size=1, max_size=6),
