@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,6 +55,25 @@ def test_sampled_itemsets_are_exact_and_complete_enough(spark, folder):
     assert len(got) >= 0.9 * len(truth)
 
 
+@pytest.mark.parametrize("fraction", [0.3, 1.0])
+def test_sampled_itemsets_are_whole_with_and_without_misses(spark, monkeypatch, fraction):
+    from basketminer.operators import sampling
+
+    # Made up for the test: 3,000 items that three users each hold; their pairs would be 4.5 million.
+    rows = [(f"{u}{n // 3}", f"i{n:04d}") for n in range(3000) for u in "abc"]
+    pairs = spark.createDataFrame(rows, "user_id string, business_id string")
+    counted, count = [], sampling.count_support
+    monkeypatch.setattr(sampling, "count_support", lambda p, c, **k: counted.append(c.count()) or count(p, c, **k))
+    got = {tuple(r.itemset): r.support for r in sampling.sample_then_verify(pairs, 3, fraction).collect()}
+    sets = [s for n in range(0, 3000, 3) for s in powerset([f"i{m:04d}" for m in range(n, n + 3)])]
+    assert got == dict.fromkeys(sets, 3)
+    assert sum(counted) <= len(sets)
+
+
+def powerset(items):
+    return [s for k in range(1, len(items) + 1) for s in itertools.combinations(items, k)]
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_assign_chunks_stable_and_complete(spark, folder):
     path = tables_dir(folder)
