@@ -14,6 +14,80 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import pandas as pd
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
+
+from basketminer.functions.dates import utc_day, utc_day_end
+from basketminer.operators.mining import mine_itemsets
+from basketminer.sources import lines as L
+from basketminer.sources.published import publish
+from basketminer.sources.tables import REVIEW_LINES_SCHEMA, REVIEWS_SCHEMA
+
+
+#: Exported files that one micro-batch takes at most: many are small, and each batch has a fixed cost.
+LINE_FILES_AT_ONCE = 1000
+
+
+def _file_stream(spark: SparkSession, schema: StructType, source_dir: str, files_per_trigger: int | None) -> DataFrame:
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(source_dir)
+
+
+def review_stream(spark: SparkSession, source_dir: str, files_per_trigger: int | None = 1) -> DataFrame:
+    """Review records arriving as Parquet files in ``source_dir``; ``None`` takes all that have arrived at once."""
+    return _file_stream(spark, REVIEWS_SCHEMA, source_dir, files_per_trigger)
+
+
+def line_stream(spark: SparkSession, source_dir: str, files_per_trigger: int | None = LINE_FILES_AT_ONCE) -> DataFrame:
+    """Raw pair lines arriving as one Parquet file per exported file."""
+    return _file_stream(spark, REVIEW_LINES_SCHEMA, source_dir, files_per_trigger)
+
+
+def _write_batch(df: DataFrame, table: str, batch_id: int) -> None:
+    df.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+
+
+def read_table(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """Everything a job wrote to ``table`` so far (empty with ``schema`` before the first batch)."""
+    try:
+        return spark.read.parquet(table).drop("batch_id")
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = writer.option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
+
+
+# ------------------------------------------------------------------------------------------
+# First delivery of each review
+# ------------------------------------------------------------------------------------------
+
+"""Streaming ingestion of reviews and exported pair files.
+
+Every job reads a file stream with a declared schema, keeps its progress and
+state in a checkpoint folder, and writes through ``foreachBatch`` into
+``<table>/batch_id=<n>`` with overwrite, so a micro-batch replayed after a
+restart replaces its own output instead of adding to it: nothing is lost or
+repeated. Results that every batch replaces are published as a whole, so
+readers never meet a missing or partial table. Each ``run_*`` function starts the query and returns it; callers
+wait on it (``trigger(availableNow=True)`` processes what has arrived and
+stops).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession

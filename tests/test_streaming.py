@@ -85,6 +85,15 @@ def test_each_file_ingested_once(spark, tmp_path):
     assert skipped == {"one.csv": 1, "two.csv": 0}
 
 
+def test_many_small_files_share_a_batch(spark, tmp_path):
+    # Made up for the test: 40 exported files of one line each.
+    lines = spark.range(40).selectExpr("id", "'f' || id", "1", "'u' || id || ',b'").toDF(*REVIEW_LINES_SCHEMA.names)
+    lines.withColumn("line_no", lines.line_no.cast("int")).repartition(40, "line_id").write.partitionBy("file_name").parquet(f"{tmp_path}/in")
+    S.run_line_ingest(S.line_stream(spark, f"{tmp_path}/in"), f"{tmp_path}/t", f"{tmp_path}/s", f"{tmp_path}/c").awaitTermination()
+    got = spark.read.parquet(f"{tmp_path}/t")
+    assert (got.count(), got.select("batch_id").distinct().count()) == (40, 1)
+
+
 def daily(spark, src, out):
     job = S.DailyPairSupport(spark, f"{out}/t", min_support=1)
     job.run(S.review_stream(spark, src), f"{out}/c").awaitTermination()
