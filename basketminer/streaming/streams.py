@@ -12,14 +12,10 @@ stops).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from basketminer.functions.dates import utc_day, utc_day_end
@@ -68,78 +64,6 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
-# ------------------------------------------------------------------------------------------
-# First delivery of each review
-# ------------------------------------------------------------------------------------------
-
-"""Streaming ingestion of reviews and exported pair files.
-
-Every job reads a file stream with a declared schema, keeps its progress and
-state in a checkpoint folder, and writes through ``foreachBatch`` into
-``<table>/batch_id=<n>`` with overwrite, so a micro-batch replayed after a
-restart replaces its own output instead of adding to it: nothing is lost or
-repeated. Results that every batch replaces are published as a whole, so
-readers never meet a missing or partial table. Each ``run_*`` function starts the query and returns it; callers
-wait on it (``trigger(availableNow=True)`` processes what has arrived and
-stops).
-"""
-
-from __future__ import annotations
-
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from basketminer.functions.dates import utc_day, utc_day_end
-from basketminer.operators.mining import mine_itemsets
-from basketminer.sources import lines as L
-from basketminer.sources.published import publish
-from basketminer.sources.tables import REVIEW_LINES_SCHEMA, REVIEWS_SCHEMA
-
-
-def review_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """Review records arriving as Parquet files in ``source_dir``."""
-    return (
-        spark.readStream.schema(REVIEWS_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("recursiveFileLookup", "true")
-        .parquet(source_dir)
-    )
-
-
-def line_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """Raw pair lines arriving as one Parquet file per exported file."""
-    return (
-        spark.readStream.schema(REVIEW_LINES_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("recursiveFileLookup", "true")
-        .parquet(source_dir)
-    )
-
-
-def _write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
-
-
-def read_table(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    """Everything a job wrote to ``table`` so far (empty with ``schema`` before the first batch)."""
-    try:
-        return spark.read.parquet(table).drop("batch_id")
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
-def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = writer.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
-
-
 # ------------------------------------------------------------------------------------------
 # First delivery of each review
 # ------------------------------------------------------------------------------------------
@@ -147,37 +71,26 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
 REVIEW_PAIR_SCHEMA = "review_id string, user_id string, business_id string, first_ingested_ts timestamp"
 
 
-def _first_delivery(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit a review's earliest row the first time the review is seen; later rows add nothing."""
-    frames = list(batches)
-    if state.exists:
-        return
-    rows = pd.concat(frames, ignore_index=True)
-    first = rows.loc[[rows["ingested_ts"].idxmin()]]
-    state.update((True,))
-    if first["user_id"].isna().any() or first["business_id"].isna().any():
-        return
-    yield pd.DataFrame(
-        {
-            "review_id": first["review_id"].values,
-            "user_id": first["user_id"].values,
-            "business_id": first["business_id"].values,
-            "first_ingested_ts": first["ingested_ts"].values,
-        }
-    )
-
-
 def run_review_pairs(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append one (review_id, user_id, business_id, first_ingested_ts) row per review to ``table``.
 
-    The state per review_id records that it was seen, so redeliveries and
-    edits in later micro-batches add nothing; within a micro-batch the row
-    with the smallest ingested_ts wins.
+    The state per review_id holds its first row and the times of the first and
+    the latest micro-batch that had it. Where these differ, the review was written
+    before, so redeliveries and edits in later micro-batches add nothing; within a
+    micro-batch the row with the smallest ingested_ts wins.
     """
-    firsts = stream.select("review_id", "user_id", "business_id", "ingested_ts").groupBy("review_id").applyInPandasWithState(
-        _first_delivery, REVIEW_PAIR_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout
+    # The current time is that of the micro-batch, also when the batch is run again after a stop.
+    rows = stream.select("review_id", "user_id", "business_id", "ingested_ts", F.current_timestamp().alias("batch_ts"))
+    seen = rows.groupBy("review_id").agg(
+        F.min(F.struct("ingested_ts", "user_id", "business_id")).alias("row"),
+        F.min("batch_ts").alias("first_batch"),
+        F.max("batch_ts").alias("last_batch"),
+    )
+    new = seen.where(F.col("first_batch") == F.col("last_batch")).select(
+        "review_id", "row.user_id", "row.business_id", F.col("row.ingested_ts").alias("first_ingested_ts")
     )
-    writer = firsts.writeStream.outputMode("append").foreachBatch(lambda df, bid: _write_batch(df, table, bid))
+    firsts = new.where(F.col("user_id").isNotNull() & F.col("business_id").isNotNull())
+    writer = firsts.writeStream.outputMode("update").foreachBatch(lambda df, bid: _write_batch(df, table, bid))
     return _start(writer, checkpoint, available_now)
 
 

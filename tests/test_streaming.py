@@ -94,6 +94,13 @@ def test_many_small_files_share_a_batch(spark, tmp_path):
     assert (got.count(), got.select("batch_id").distinct().count()) == (40, 1)
 
 
+def test_first_deliveries_are_found_without_python_state(spark, tmp_path):
+    write_arrivals(spark, str(tmp_path / "in"), [[review("r1", "u1", "b1", 1, 1)]])
+    q = S.run_review_pairs(S.review_stream(spark, str(tmp_path / "in")), str(tmp_path / "t"), str(tmp_path / "c"))
+    q.awaitTermination()
+    assert [o["operatorName"] for o in q.lastProgress["stateOperators"]] == ["stateStoreSave"]
+
+
 def daily(spark, src, out):
     job = S.DailyPairSupport(spark, f"{out}/t", min_support=1)
     job.run(S.review_stream(spark, src), f"{out}/c").awaitTermination()
