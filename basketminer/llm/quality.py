@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 from basketminer.llm.documents import words
 
 BUCKETS = 1 << 13
-#: Trusted texts that the target multinomial is counted on, at most, unless the caller says otherwise.
-MAX_TRUSTED = 1 << 16
 #: N-grams of no weight added to every text, so that short texts stay near zero.
 PRIOR_GRAMS = 50
 #: Weight of the corpus in the trusted multinomial, and of equal shares in the corpus's, as parts of their counts.
@@ -70,11 +68,10 @@ def _buckets(words: Column) -> Column:
     return F.concat(one, two)
 
 
-def _trusted_ids(trusted: DataFrame, most: int) -> DataFrame:
-    """The distinct ids of trusted documents, at most ``most`` of them, chosen by a hash of the id."""
+def _trusted_ids(trusted: DataFrame) -> DataFrame:
+    """The distinct ids of all trusted documents, sent to the tasks that read the texts, so that no text is shuffled."""
     name = trusted.columns[0]
-    chosen = trusted.where(F.col(name).isNotNull()).distinct().orderBy(F.xxhash64(name), name).limit(most)
-    return F.broadcast(chosen.select(F.col(name).alias("trusted_id")))
+    return F.broadcast(trusted.select(F.col(name).alias("trusted_id")).where(F.col("trusted_id").isNotNull()).distinct())
 
 
 def gram_weights(own: DataFrame, trusted: DataFrame) -> list[float]:
@@ -113,13 +110,10 @@ def least_score(texts: DataFrame, trusted: DataFrame, likeness: Column) -> float
     return scores.agg(F.coalesce(2 * low - middle, F.lit(0.0))).first()[0]
 
 
-def score_quality(
-    docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_trusted: int = MAX_TRUSTED
-) -> DataFrame:
+def score_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Apply the quality rules to every whole text.
 
-    ``trusted`` holds the ids of trusted documents in its first column; at most
-    ``max_trusted`` of them are used, chosen by a hash of the id.
+    ``trusted`` holds the ids of trusted documents in its first column; all of them are used.
 
     Returns one row per input row: the id, n_words, word_chars (code points in
     words), n_symbols, n_dup_lines (lines equal to an earlier one),
@@ -128,7 +122,7 @@ def score_quality(
     fail. Without trusted documents every score is zero. Repeated rows and null
     ids are kept.
     """
-    chosen = _trusted_ids(trusted, max_trusted)
+    chosen = _trusted_ids(trusted)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     weights = gram_weights(texts.select("id", words(F.col("text")).alias("words")), chosen)
     ratios = F.split(F.lit(",".join(f"{w:.5f}" for w in weights)), ",").cast("array<double>")
