@@ -190,4 +190,5 @@ def predict_language(docs: DataFrame, model: LanguageModel | None, text_col: str
         langs, scores = [f[0] for f in found], [float(f[1]) for f in found]
         return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
 
-    return identify(F.col(text_col))
+    # Else a filter on the result would predict every text a second time.
+    return identify.asNondeterministic()(F.col(text_col))

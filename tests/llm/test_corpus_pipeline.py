@@ -58,3 +58,10 @@ def test_columns_with_any_name_pass_through(spark):
         assert all(r[n] == f"own {n}" for r in docs.collect() for n in names), name
     pieces = encode_pieces(docs, corpus_pipeline.tokenizer_file("piece_bpe_32k.model")).collect()
     assert pieces and all(r[n] == f"own {n}" for r in pieces for n in names)
+
+
+def test_each_language_is_predicted_once(spark, tmp_path, capsys):
+    rows = [(i, prose(i, 60, EN if i % 2 else FR), "en" if i % 2 else "fr", "s", 1) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    corpus_pipeline.identify_languages(spark, docs, str(tmp_path)).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
