@@ -326,3 +326,16 @@ def test_one_very_large_basket(spark, apart):
     baskets = {"all": items} | {f"u{n}": items[n % 7 : n % 7 + 4] for n in range(20)}
     got = as_dict(M.mine_around_largest(pairs_of(spark, baskets), 4, apart))
     assert got == brute_force({b: [i for i in held if i < "i012"] for b, held in baskets.items()}, 4)
+
+
+@pytest.mark.parametrize("apart", [1, 2])
+def test_one_very_large_basket_in_a_chunk(spark, apart):
+    # Made up for the test: the largest basket alone has 4.5 million pairs of items.
+    items = [f"i{n:04d}" for n in range(3000)]
+    baskets = {"all": items} | {f"u{n}": items[n % 7 : n % 7 + 4] for n in range(20)}
+    pairs = pairs_of(spark, baskets)
+    few = {b: [i for i in held if i < "i0012"] for b, held in baskets.items()}
+    frequent, candidates = M.son_frequent_itemsets(pairs, 6, 2, apart=apart)
+    assert as_dict(frequent) == brute_force(few, 6)
+    plain = M.son_candidates(pairs_of(spark, few), 6, 2)
+    assert sorted(r.itemset for r in candidates.collect()) == sorted(r.itemset for r in plain.collect())
