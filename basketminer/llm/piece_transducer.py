@@ -10,7 +10,7 @@ finite weight; the shortest path is the BPE encoding itself.
 
 No piece crosses from a word into the white space after it, nor holds two neighbouring
 signs that no piece of the model holds. So lattices are built for one part of a word
-at a time, and their paths are kept in a bounded cache in each worker, from task to task.
+at a time, and their paths are kept in a bounded cache in each worker, from task to task of one encoding.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -38,9 +37,10 @@ ENDING = 8
 
 
 class PieceTransducer:
-    """Encoder and decoder compiled from the bytes of a SentencePiece BPE model."""
+    """Encoder and decoder compiled from the bytes of a SentencePiece BPE model; a pickled copy starts with empty caches."""
 
     def __init__(self, model: bytes):
+        self.model = model
         proto = sentencepiece_model_pb2.ModelProto()
         proto.ParseFromString(model)
         kinds = sentencepiece_model_pb2.ModelProto.SentencePiece.Type
@@ -76,6 +76,9 @@ class PieceTransducer:
         self._endings: dict[tuple[str, str], bytes | None] = {}
         self._words: dict[str, bytes] = {}
 
+    def __reduce__(self) -> tuple[type[PieceTransducer], tuple[bytes]]:
+        return PieceTransducer, (self.model,)
+
     def _merge(self, parts: list[str], stop: int = 1) -> list[str]:
         """BPE merging of a short run, down to ``stop`` parts: the best-scored neighbours first, the leftmost of equals."""
         scores = self.scores
@@ -222,12 +225,6 @@ class PieceTransducer:
         return data.decode(errors="replace")[len(self.prefix) :]
 
 
-@lru_cache(maxsize=1)
-def _worker_transducer(model: bytes) -> PieceTransducer:
-    """The transducer that all tasks of a Python process share."""
-    return PieceTransducer(model)
-
-
 def encode_pieces(docs: DataFrame, model: bytes, text_col: str = "text", prefix: str = "") -> DataFrame:
     """Add the piece ids of each whole text, and whether they decode to it again.
 
@@ -237,11 +234,12 @@ def encode_pieces(docs: DataFrame, model: bytes, text_col: str = "text", prefix:
     replaced. Null and empty texts have no pieces. The marker character for
     white space (U+2581) inside a text decodes to a blank, as in the library.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    # A worker drops what was broadcast, and with it these caches, when it turns to other work.
+    shared = docs.sparkSession.sparkContext.broadcast(PieceTransducer(model))
 
     @F.arrow_udf("struct<ids: array<int>, round_trip: boolean>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        transducer = _worker_transducer(shared.value)
+        transducer = shared.value
         for texts in batches:
             parts, same = [], []
             for item in texts:
