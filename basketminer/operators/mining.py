@@ -534,6 +534,10 @@ def son_frequent_itemsets(
 # --------------------------------------------------------------------------------------------
 
 
+#: Pairs of basket and item whose trees one task of FP-growth builds, about.
+PAIRS_PER_TREE = 50_000
+
+
 def fpgrowth_itemsets(
     pairs: DataFrame,
     min_support: int,
@@ -544,7 +548,8 @@ def fpgrowth_itemsets(
     """Frequent itemsets with Spark MLlib's parallel FP-growth.
 
     FP-growth takes a fraction; ``(s - 0.5) / N`` turns the absolute support
-    into one that neither rounds up past ``s`` nor admits ``s - 1``.
+    into one that neither rounds up past ``s`` nor admits ``s - 1``. A task
+    builds its trees in memory, so there are as many tasks as the pairs need.
     """
     from pyspark.ml.fpm import FPGrowth
 
@@ -553,10 +558,12 @@ def fpgrowth_itemsets(
     base = basket_pairs(pairs, basket_cols, item_col)
     baskets = base.groupBy(*basket_cols).agg(F.collect_list(ITEM).alias("items"))
     baskets = materialize(baskets)
-    n = baskets.count()
+    n, n_pairs = baskets.agg(F.count(F.lit(1)), F.sum(F.size("items"))).first()
     if n == 0 or min_support > n:
         return _empty_itemsets(spark)
-    model = FPGrowth(itemsCol="items", minSupport=(min_support - 0.5) / n, minConfidence=1.0).fit(baskets)
+    tasks = math.ceil(n_pairs / PAIRS_PER_TREE)
+    growth = FPGrowth(itemsCol="items", minSupport=(min_support - 0.5) / n, minConfidence=1.0, numPartitions=tasks)
+    model = growth.fit(baskets.repartition(tasks))
     out = model.freqItemsets.select(
         F.array_sort("items").alias(ITEMSET),
         F.size("items").cast("int").alias(SIZE),
