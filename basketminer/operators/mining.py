@@ -1,9 +1,11 @@
 """Exact frequent-itemset mining as Spark jobs.
 
 The miner is level-wise (Apriori). Level ``k`` is held as an *occurrence*
-table: one row per basket and frequent k-itemset it holds, with the set's
-last item as ``tail``. Level ``k+1`` is found by joining occurrences to each
-other on the basket and the first ``k-1`` items, keeping greater tails, and
+table: one row per basket and frequent k-itemset it holds. Frequent sets are
+numbered, and a row has three numbers: that of the set, of the set's first
+``k-1`` items (``prefix_id``) and of its last one (``tail``). So rows stay small
+however long the items' names and the sets are. Level ``k+1`` is found by joining
+occurrences to each other on the basket and the prefix, keeping greater tails, and
 counting the joined sets with a grouped aggregate. So both parts of a set are
 frequent, and a large basket is spread over many keys. Every step
 is an equi-join or a hash aggregate with map-side partial counts, so a hot
@@ -43,6 +45,8 @@ ITEMSET = "itemset"
 SIZE = "size"
 SUPPORT = "support"
 TAIL = "tail"
+SET = "set_id"
+PREFIX = "prefix_id"
 CHUNK = "chunk_id"
 
 
@@ -91,13 +95,6 @@ def _empty_itemsets(spark: SparkSession, group_fields: Sequence[T.StructField] =
     return spark.createDataFrame([], schema)
 
 
-def _count_level(occ: DataFrame, group_cols: Sequence[str], level: int, min_support: int) -> DataFrame:
-    counted = occ.groupBy(*group_cols, ITEMSET).agg(F.count(F.lit(1)).alias(SUPPORT))
-    return counted.where(F.col(SUPPORT) >= min_support).select(
-        *group_cols, ITEMSET, F.lit(level).cast("int").alias(SIZE), SUPPORT
-    )
-
-
 def _extend(occ: DataFrame, items_at: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Occurrences of k-sets joined to their basket's items greater than the tail: (k+1)-set occurrences."""
     o = occ.alias("o")
@@ -111,18 +108,35 @@ def _extend(occ: DataFrame, items_at: DataFrame, keys: Sequence[str]) -> DataFra
 
 
 def _grow(occ: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join a basket's k-sets that differ in the last item only: its (k+1)-set occurrences."""
-    prefix = F.slice(ITEMSET, 1, F.size(ITEMSET) - 1)
-    o = occ.withColumn("_prefix", prefix).alias("o")
-    p = occ.select(*keys, prefix.alias("_prefix"), TAIL).alias("p")
-    cond = [F.col(f"o.{k}") == F.col(f"p.{k}") for k in [*keys, "_prefix"]] + [F.col(f"p.{TAIL}") > F.col(f"o.{TAIL}")]
+    """Join a basket's k-sets that differ in the last item only: its (k+1)-sets, each as the k-set before its tail, that one's tail, and its own."""
+    o = occ.alias("o")
+    p = occ.select(*keys, PREFIX, TAIL).alias("p")
+    cond = [F.col(f"o.{k}") == F.col(f"p.{k}") for k in [*keys, PREFIX]] + [F.col(f"p.{TAIL}") > F.col(f"o.{TAIL}")]
     return o.join(p, cond, "inner").select(
         *[F.col(f"o.{k}").alias(k) for k in keys],
-        F.array_append(F.col(f"o.{ITEMSET}"), F.col(f"p.{TAIL}")).alias(ITEMSET),
+        F.col(f"o.{SET}").alias(PREFIX),
+        F.col(f"o.{TAIL}").alias("before_tail"),
         F.col(f"p.{TAIL}").alias(TAIL),
     )
 
 
+def _count_level(grown: DataFrame, shorter: DataFrame, singles: DataFrame, g: Sequence[str], level: int, min_support: int) -> DataFrame:
+    """The grown sets held by at least ``min_support`` baskets, with their items from the frequent sets one shorter."""
+    counted = grown.groupBy(PREFIX, TAIL).agg(F.count(F.lit(1)).alias(SUPPORT)).where(F.col(SUPPORT) >= min_support)
+    firsts = shorter.select(*g, F.col(SET).alias(PREFIX), F.col(ITEMSET).alias("firsts"))
+    lasts = singles.select(F.col(SET).alias(TAIL), F.col(ITEMSET).alias("lasts"))
+    itemset = F.array_sort(F.concat("firsts", "lasts")).alias(ITEMSET)
+    return counted.join(firsts, PREFIX).join(lasts, TAIL).select(*g, itemset, F.lit(level).cast("int").alias(SIZE), SUPPORT, PREFIX, TAIL)
+
+
+def _numbered_pairs(never: DataFrame, singles: DataFrame, g: Sequence[str]) -> DataFrame:
+    """Pairs of items as the numbers of their single-item sets, the lesser first."""
+    low = singles.select(*g, F.col(ITEMSET)[0].alias("low"), F.col(SET).alias("a"))
+    high = singles.select(*g, F.col(ITEMSET)[0].alias("high"), F.col(SET).alias("b"))
+    both = never.toDF("low", "high").join(low, "low").join(high, ["high", *g])
+    return both.select(F.least("a", "b").alias("before_tail"), F.greatest("a", "b").alias(TAIL))
+
+
 def _add_baskets(found: DataFrame, more: DataFrame, group_cols: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """Itemsets whose support also counts the baskets of ``more`` that hold them."""
     g = list(group_cols)
@@ -130,7 +144,7 @@ def _add_baskets(found: DataFrame, more: DataFrame, group_cols: Sequence[str], k
     held = items.join(more, [*g, ITEM]).groupBy(ITEMSET, SIZE, *keys).count().where(F.col("count") == F.col(SIZE))
     added = held.groupBy(*g, ITEMSET).agg(F.count(F.lit(1)).alias("more"))
     total = F.col(SUPPORT) + F.coalesce("more", F.lit(0))
-    return found.join(added, [*g, ITEMSET], "left").select(*g, ITEMSET, SIZE, total.alias(SUPPORT))
+    return found.join(added, [*g, ITEMSET], "left").withColumn(SUPPORT, total).drop("more")
 
 
 class LevelStore:
@@ -245,7 +259,7 @@ def mine_itemsets(
     level = 1
     occ = None
     if store is not None:
-        store.claim(min_support=min_support, baskets=keys, item=item_col, max_size=max_size)
+        store.claim(min_support=min_support, baskets=keys, item=item_col, max_size=max_size, numbered=True)
     if store is not None and store.finished_levels() > 0:
         done = store.finished_levels()
         levels = [store.frequent(k) for k in range(1, done + 1)]
@@ -262,17 +276,17 @@ def mine_itemsets(
             found = counted.where(F.col(SUPPORT) >= min_support - apart).select(
                 *g, F.array(ITEM).alias(ITEMSET), F.lit(1).alias(SIZE), SUPPORT
             )
-            ext = None
+            grown = None
         else:
-            ext = _grow(occ, keys)
+            grown = _grow(occ, keys)
             if never is not None:
                 # Sets with such a pair further in front have gone with earlier levels.
-                low, high = (F.element_at(ITEMSET, -2) == F.col(never.columns[0])), (F.col(TAIL) == F.col(never.columns[1]))
-                ext = ext.join(never, low & high, "left_anti")
-            found = _count_level(ext, g, level, min_support - apart)
+                grown = grown.join(_numbered_pairs(never, levels[0], g), ["before_tail", TAIL], "left_anti")
+            found = _count_level(grown, levels[-1], levels[0], g, level, min_support - apart)
         if aside is not None:
             found = _add_baskets(found, aside, g, keys).where(F.col(SUPPORT) >= min_support)
-        found = found.persist(StorageLevel.MEMORY_AND_DISK)
+        # Stored before they are used, the numbers stay the same when a lost task is run again.
+        found = materialize(found.withColumn(SET, F.monotonically_increasing_id())).persist(StorageLevel.MEMORY_AND_DISK)
         cached.append(found)
         n_found = found.count()
         last = n_found == 0
@@ -282,11 +296,11 @@ def mine_itemsets(
             return None
         if not last:
             if level == 1:
-                items_at = base.join(found.select(*g, F.col(ITEMSET)[0].alias(ITEM)), [*g, ITEM], "left_semi")
+                items_at = base.join(found.select(*g, F.col(ITEMSET)[0].alias(ITEM), SET), [*g, ITEM])
                 # Short lineage (checkpointed pairs, cached counts): no cut needed yet.
-                occ = items_at.select(*keys, F.array(ITEM).alias(ITEMSET), F.col(ITEM).alias(TAIL))
+                occ = items_at.select(*keys, F.lit(0).cast("long").alias(PREFIX), SET, F.col(SET).alias(TAIL))
             else:
-                occ = materialize(ext.join(found.select(*g, ITEMSET), [*g, ITEMSET], "left_semi"))
+                occ = materialize(grown.join(found.select(PREFIX, TAIL, SET), [PREFIX, TAIL]).select(*keys, PREFIX, SET, TAIL))
         if store is not None:
             store.save(level, found, occ, last=last)
             found.unpersist()

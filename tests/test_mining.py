@@ -339,3 +339,20 @@ def test_one_very_large_basket_in_a_chunk(spark, apart):
     assert as_dict(frequent) == brute_force(few, 6)
     plain = M.son_candidates(pairs_of(spark, few), 6, 2)
     assert sorted(r.itemset for r in candidates.collect()) == sorted(r.itemset for r in plain.collect())
+
+
+def test_occurrences_hold_numbers_instead_of_items(spark, tmp_path):
+    """Rows that are sent between tasks at each level don't grow with the sets or with the items' names."""
+    rows = [(f"u{u}", f"a business with a long name {i}") for u in range(4) for i in range(4)]
+    store = M.LevelStore(spark, str(tmp_path / "levels"))
+    found = M.mine_itemsets(spark.createDataFrame(rows, "user_id string, business_id string"), 3, store=store)
+    assert found.count() == 15
+    for level in (1, 2, 3):
+        assert dict(store.occurrences(level).dtypes) == {"user_id": "string", M.PREFIX: "bigint", M.SET: "bigint", M.TAIL: "bigint"}
+
+
+def test_fpgrowth_has_as_many_tasks_as_its_pairs_need(spark, monkeypatch):
+    monkeypatch.setattr(M, "PAIRS_PER_TREE", 10)
+    rows = [(f"u{u}", f"b{(u + k) % 9}") for u in range(20) for k in range(4)]
+    found = M.fpgrowth_itemsets(spark.createDataFrame(rows, "user_id string, business_id string"), 2)
+    assert found.rdd.getNumPartitions() == 8
