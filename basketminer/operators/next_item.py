@@ -18,6 +18,8 @@ from basketminer.session import materialize
 LINKS = 50
 #: Weights are whole numbers in this unit, so that sums never depend on the order of rows.
 UNIT = 1_000_000_000
+#: Links that one task sums up, at most about, so that they fit its memory.
+LINKS_PER_TASK = 2_000_000
 
 
 def order_of_items(events: DataFrame) -> DataFrame:
@@ -43,14 +45,17 @@ def learn_links(ordered: DataFrame, links: int = LINKS) -> DataFrame:
     return kept.join(baskets, "item").select("item", "next_item", weight)
 
 
-def score_next(held: DataFrame, model: DataFrame) -> DataFrame:
+def score_next(held: DataFrame, model: DataFrame, tasks: int | None = None) -> DataFrame:
     """(basket, item, score) of the items that links lead to and that the basket lacks.
 
-    ``held`` has distinct ``(basket, item)`` rows.
+    ``held`` has distinct ``(basket, item)`` rows. With ``tasks``, the baskets are dealt to that many.
     """
-    led = held.select("basket", "item").join(model, "item")
-    scored = led.groupBy("basket", F.col("next_item").alias("item")).agg(F.sum("weight").alias("score"))
-    return scored.join(held.select("basket", "item"), ["basket", "item"], "left_anti")
+    led = held.select("basket", "item").join(model, "item").select("basket", F.col("next_item").alias("item"), "weight")
+    # A row without a weight says that the basket holds the item.
+    rows = led.unionByName(held.select("basket", "item", F.lit(None).cast("long").alias("weight")))
+    rows = rows.repartition(tasks, "basket") if tasks else rows
+    scored = rows.groupBy("basket", "item").agg(F.sum("weight").alias("score"), F.count_if(F.col("weight").isNull()).alias("held"))
+    return scored.where("held = 0").drop("held")
 
 
 def rank_latest(events: DataFrame, model_path: str, links: int = LINKS) -> DataFrame:
@@ -69,20 +74,31 @@ def rank_latest(events: DataFrame, model_path: str, links: int = LINKS) -> DataF
 
     counts = marked.groupBy("item").agg(F.count_if(F.col("is_latest").isNull()).alias("baskets"))
     popular = materialize(with_position(counts, [F.desc("baskets"), "item"], "popularity").select("item", "popularity"))
-    held_out = marked.where("is_latest").join(popular, "item").select("basket", F.col("item").alias("latest"), F.col("popularity").alias("own"))
-
-    ahead = F.count_if(F.col("popularity") < F.col("own"))
-    known = training.join(popular, "item").join(held_out, "basket").groupBy("basket").agg(ahead.alias("known_ahead"))
-    scored = materialize(score_next(training, model).join(popular, "item"))
-    own_score = scored.select("basket", F.col("item").alias("latest"), F.col("score").alias("own_score"))
-    asked = materialize(held_out.join(known, "basket").join(own_score, ["basket", "latest"], "left").fillna(0, ["own_score"]))
-    better = (F.col("score") > F.col("own_score")) | ((F.col("score") == F.col("own_score")) & (F.col("popularity") < F.col("own")))
-    led = scored.join(asked, "basket").groupBy("basket").agg(F.count_if(better).alias("better"), ahead.alias("led_ahead"))
+    # From here on, places stand for baskets and popularities for items: each basket meets many items, and numbers are short.
+    held_out = marked.where("is_latest").join(popular, "item").select(
+        F.col("basket").alias("name"), F.col("item").alias("latest"), F.col("place").alias("basket"), F.col("popularity").alias("own")
+    )
+    owners = held_out.select(F.col("name").alias("basket"), "own", F.col("basket").alias("number"))
+    known = training.join(popular, "item").join(owners, "basket")
+    known = materialize(known.select(F.col("number").alias("basket"), F.col("popularity").alias("item"), "own"))
+    nexts = popular.toDF("next_item", "next_popularity")
+    numbered = model.join(popular, "item").join(nexts, "next_item")
+    numbered = materialize(numbered.select(F.col("popularity").alias("item"), F.col("next_popularity").alias("next_item"), "weight"))
+
+    known_ahead = known.groupBy("basket").agg(F.count_if(F.col("item") < F.col("own")).alias("known_ahead"))
+    to_own = known.join(numbered.withColumnRenamed("next_item", "own"), ["item", "own"])
+    own_score = to_own.groupBy("basket").agg(F.sum("weight").alias("own_score"))
+    asked = materialize(held_out.join(known_ahead, "basket").join(own_score, "basket", "left").fillna(0, ["own_score"]))
+    ahead = F.col("item") < F.col("own")
+    better = (F.col("score") > F.col("own_score")) | ((F.col("score") == F.col("own_score")) & ahead)
+    tasks = known.count() * links // LINKS_PER_TASK + 1
+    compared = score_next(known, numbered, tasks).join(asked.select("basket", "own", "own_score"), "basket")
+    led = compared.groupBy("basket").agg(F.count_if(better).alias("better"), F.count_if(ahead).alias("led_ahead"))
 
     by_popularity = F.col("own") - F.col("known_ahead")
     ranked = asked.join(led, "basket", "left").fillna(0, ["better", "led_ahead"])
     # An item that no link leads to comes after all that have one, by popularity.
     unlinked = F.when(F.col("own_score") == 0, by_popularity - 1 - F.col("led_ahead")).otherwise(0)
     return ranked.select(
-        "basket", F.col("latest").alias("item"), by_popularity.alias("popularity_rank"), (1 + F.col("better") + unlinked).alias("learned_rank")
+        F.col("name").alias("basket"), F.col("latest").alias("item"), by_popularity.alias("popularity_rank"), (1 + F.col("better") + unlinked).alias("learned_rank")
     )

@@ -8,6 +8,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from basketminer.operators import next_item
 from basketminer.operators.next_item import UNIT, rank_latest
 from basketminer.plans.insight_jobs import next_business_backtest
 
@@ -66,3 +67,18 @@ def test_learned_ranks_beat_popularity(spark):
     found = next_business_backtest(spark, tables_dir("sf0.1"))
     users, popular, learned = found.agg(F.count("*"), F.count("popularity_rank"), F.count("learned_rank")).first()
     assert users >= 5000 and learned >= 1.2 * popular
+
+
+def test_scoring_carries_numbers_not_names(spark, tmp_path, monkeypatch):
+    """Each basket meets many items, so names would make up most of what is sent between tasks."""
+    start, seen, score = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc), [], next_item.score_next
+
+    def watched(held, model, tasks):
+        seen.extend([dict(held.dtypes), dict(model.dtypes), tasks])
+        return score(held, model, tasks)
+
+    monkeypatch.setattr(next_item, "score_next", watched)
+    monkeypatch.setattr(next_item, "LINKS_PER_TASK", 100)
+    rows = [(f"u{u}", f"i{(u + k) % 7}", start + dt.timedelta(days=k)) for u in range(9) for k in range(4)]
+    rank_latest(spark.createDataFrame(rows, EVENTS), str(tmp_path / "model")).collect()
+    assert {seen[0]["basket"], seen[0]["item"], *seen[1].values()} == {"bigint"} and seen[2] == 27 * 50 // 100 + 1
