@@ -351,6 +351,24 @@ def test_occurrences_hold_numbers_instead_of_items(spark, tmp_path):
         assert dict(store.occurrences(level).dtypes) == {"user_id": "string", M.PREFIX: "bigint", M.SET: "bigint", M.TAIL: "bigint"}
 
 
+def test_levels_grow_from_numbers_that_are_shuffled_once(spark, monkeypatch):
+    # Made up for the test: four users who share four businesses, so mining takes five levels.
+    rows = [(f"user-{u}", f"b{n}") for u in range(4) for n in range(4)]
+    grown, grow = [], M._grow
+    monkeypatch.setattr(M, "_grow", lambda occ, keys: grown.append((occ, grow(occ, keys))) or grown[-1][1])
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        assert M.mine_itemsets(spark.createDataFrame(rows, "user_id string, business_id string"), 3).count() == 15
+        assert {kind for occ, _ in grown for _, kind in occ.dtypes} == {"bigint"}
+        assert grown[0][1].count() == 4 * 6
+        sets = grown[0][1]
+        sets.collect()
+        assert "ReusedExchange" in sets._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+
+
 def test_fpgrowth_has_as_many_tasks_as_its_pairs_need(spark, monkeypatch):
     monkeypatch.setattr(M, "PAIRS_PER_TREE", 10)
     rows = [(f"u{u}", f"b{(u + k) % 9}") for u in range(20) for k in range(4)]
