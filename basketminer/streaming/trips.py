@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,12 +19,17 @@ def _micros(span: dt.timedelta) -> int:
     return span // dt.timedelta(microseconds=1)
 
 
-def join_trips(rows: DataFrame, gap: dt.timedelta) -> DataFrame:
-    """One row for each trip of reviews that follow one another by at most ``gap``; repeated rows change nothing."""
+def mark_trips(rows: DataFrame, gap: dt.timedelta) -> DataFrame:
+    """The rows with the number of their ``trip`` among the user's: reviews that follow one another by at most ``gap`` share one."""
     in_time = Window.partitionBy("user_id").orderBy("review_ts")
     at = F.unix_micros("review_ts")
     begins = F.coalesce(at - F.lag(at).over(in_time) > _micros(gap), F.lit(True)).cast("int")
-    marked = rows.withColumn("begins", begins).withColumn("trip", F.sum("begins").over(in_time.rangeBetween(Window.unboundedPreceding, 0)))
+    so_far = in_time.rangeBetween(Window.unboundedPreceding, 0)
+    return rows.withColumn("begins", begins).withColumn("trip", F.sum("begins").over(so_far)).drop("begins")
+
+
+def join_trips(marked: DataFrame) -> DataFrame:
+    """One row for each marked trip; repeated rows change nothing."""
     trips = marked.groupBy("user_id", "trip").agg(
         F.min("review_ts").alias("trip_start"),
         F.max("review_ts").alias("trip_end"),
@@ -69,21 +74,22 @@ class ReviewTrips:
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         """Take in one batch; its clock is written last and marks it as finished."""
         last, clock = self._last(before=batch_id) or (None, None)
-        newest = batch.agg(F.max(F.unix_micros("ingested_ts"))).first()[0]
-        clock = max((c for c in (clock, newest) if c is not None), default=None)
-        rows = batch.where("user_id IS NOT NULL AND business_id IS NOT NULL AND review_ts IS NOT NULL")
-        S._write_batch(rows.where(self._is_late()), f"{self.root}/late", batch_id)
-        counted = rows.where(~self._is_late()).select("user_id", "business_id", "review_id", "review_ts")
-        counted = self._open_rows(last).unionByName(counted).distinct().persist()
-        trips = join_trips(counted, self.gap)
-        closed = trips.where(F.unix_micros("trip_end") + _micros(self.gap + self.lateness) < F.lit(clock)).persist()
-        S._write_batch(closed, f"{self.root}/trips", batch_id)
-        ended = closed.select("user_id", "trip_start", "trip_end").alias("t")
-        within = (F.col("r.user_id") == F.col("t.user_id")) & F.col("r.review_ts").between(F.col("t.trip_start"), F.col("t.trip_end"))
-        S._write_batch(counted.alias("r").join(ended, within, "left_anti"), f"{self.root}/open", batch_id)
+        # Each use of a batch reads it again with all its columns, so the newest arrival is found while late rows are written.
+        arrived = Observation()
+        seen = batch.observe(arrived, F.max(F.unix_micros("ingested_ts")).alias("newest"))
+        usable = "user_id IS NOT NULL AND business_id IS NOT NULL AND review_ts IS NOT NULL"
+        S._write_batch(seen.where(usable).where(self._is_late()), f"{self.root}/late", batch_id)
+        clock = max((c for c in (clock, arrived.get["newest"]) if c is not None), default=None)
+        counted = batch.where(usable).where(~self._is_late()).select("user_id", "business_id", "review_id", "review_ts")
+        # Dealt by user once, for the removal of repeated rows as well as for the trips.
+        rows = self._open_rows(last).unionByName(counted).repartition("user_id").distinct()
+        trip_end = F.max("review_ts").over(Window.partitionBy("user_id", "trip"))
+        closed = F.coalesce(F.unix_micros(trip_end) + _micros(self.gap + self.lateness) < F.lit(clock), F.lit(False))
+        marked = mark_trips(rows, self.gap).withColumn("closed", closed).persist()
+        S._write_batch(join_trips(marked.where("closed")), f"{self.root}/trips", batch_id)
+        S._write_batch(marked.where("NOT closed").drop("trip", "closed"), f"{self.root}/open", batch_id)
         S._write_batch(self.spark.createDataFrame([(clock,)], "clock bigint"), f"{self.root}/clock", batch_id)
-        closed.unpersist()
-        counted.unpersist()
+        marked.unpersist()
 
     def run(self, stream: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         return S._start(stream.writeStream.foreachBatch(self.handle), checkpoint, available_now)
@@ -94,7 +100,7 @@ class ReviewTrips:
         if last is None:
             return self.spark.createDataFrame([], TRIPS)
         closed = self.spark.read.parquet(f"{self.root}/trips").where(F.col("batch_id") <= last[0]).drop("batch_id")
-        return closed.unionByName(join_trips(self._open_rows(last[0]), self.gap))
+        return closed.unionByName(join_trips(mark_trips(self._open_rows(last[0]), self.gap)))
 
     def late(self) -> DataFrame:
         """The reviews that arrived too late to be counted."""

@@ -61,3 +61,18 @@ def test_each_trip_comes_once(spark, tmp_path, monkeypatch, stopped_at):
     since = lambda t: (t.astimezone(dt.timezone.utc) - START).total_seconds() / 3600
     assert sorted((u, since(a), since(b), n, items) for u, a, b, n, items in found) == sorted(TRIPS)
     assert sorted(r.review_id for r in job.late().collect()) == ["f", "l"]
+
+
+def test_a_batch_is_dealt_to_tasks_once(spark, tmp_path, monkeypatch):
+    rows = [(r, u, b, 5, 0, hours(t), hours(i), "") for r, u, b, t, i in ARRIVALS[2]]
+    spark.createDataFrame(rows, REVIEWS_SCHEMA).write.parquet(f"{tmp_path}/in/n=0")
+    plans, write = {}, S._write_batch
+
+    def keep_plan(df, table, batch_id):
+        plans[table.rsplit("/", 1)[1]] = df._jdf.queryExecution().executedPlan().toString()
+        write(df, table, batch_id)
+
+    monkeypatch.setattr(S, "_write_batch", keep_plan)
+    ReviewTrips(spark, f"{tmp_path}/tables").run(S.review_stream(spark, f"{tmp_path}/in"), f"{tmp_path}/checkpoint").awaitTermination()
+    marked = plans["trips"].split("InMemoryRelation", 1)[1]
+    assert marked.count("Exchange ") == 1 and "Join" not in plans["open"]
