@@ -290,12 +290,13 @@ def run_frequent_itemsets(
     """Accumulate distinct pairs and publish a fresh mining in ``root/result`` after each trigger."""
     spark = stream.sparkSession
     pairs_table = f"{root}/pairs"
+    # Selected on the stream, as a batch is read with all the columns that the stream has.
+    pairs = stream.where(F.col("user_id").isNotNull() & F.col("business_id").isNotNull()).select("user_id", "business_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        kept = batch.where(F.col("user_id").isNotNull() & F.col("business_id").isNotNull())
-        _write_batch(kept.select("user_id", "business_id").distinct(), pairs_table, batch_id)
+        _write_batch(batch.distinct(), pairs_table, batch_id)
         accumulated = spark.read.parquet(pairs_table).drop("batch_id")
         publish(mine_itemsets(accumulated, min_support), f"{root}/result")
 
-    writer = stream.writeStream.foreachBatch(handle)
+    writer = pairs.writeStream.foreachBatch(handle)
     return _start(writer, checkpoint, available_now)

@@ -101,6 +101,14 @@ def test_first_deliveries_are_found_without_python_state(spark, tmp_path):
     assert [o["operatorName"] for o in q.lastProgress["stateOperators"]] == ["stateStoreSave"]
 
 
+def test_frequent_sets_read_the_pairs_only(spark, tmp_path, capsys):
+    write_arrivals(spark, str(tmp_path / "in"), [[review("r1", "u1", "b1", 1, 1), review("r2", None, "b1", 1, 1)]])
+    q = S.run_frequent_itemsets(S.review_stream(spark, str(tmp_path / "in")), str(tmp_path / "t"), str(tmp_path / "c"), 1)
+    q.awaitTermination()
+    q.explain()
+    assert "ReadSchema: struct<user_id:string,business_id:string>" in capsys.readouterr().out
+
+
 def daily(spark, src, out):
     job = S.DailyPairSupport(spark, f"{out}/t", min_support=1)
     job.run(S.review_stream(spark, src), f"{out}/c").awaitTermination()
